@@ -1,0 +1,60 @@
+"""Each job against its reference SQL on DuckDB, over the sf0.01 tables and the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from coldtrace.plans import bi, dashboard, marts
+from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
+
+CASES = [
+    ("refresh_device_statistics", marts.refresh_device_statistics, marts.DEVICE_STATISTICS_SQL),
+    ("refresh_spoilage_results", marts.refresh_spoilage_results, marts.SPOILAGE_RESULTS_SQL),
+    ("device_extremes", marts.device_extremes, marts.DEVICE_EXTREMES_SQL),
+    ("temp_std_dev", marts.temp_std_dev, marts.TEMP_STD_DEV_SQL),
+    ("spoilage_results_detailed", marts.spoilage_results_detailed, marts.SPOILAGE_RESULTS_DETAILED_SQL),
+    ("total_financial_risk", bi.total_financial_risk, bi.TOTAL_FINANCIAL_RISK_SQL),
+    ("spoiled_count", bi.spoiled_count, bi.SPOILED_COUNT_SQL),
+    ("safe_count", bi.safe_count, bi.SAFE_COUNT_SQL),
+    ("spoilage_rate", bi.spoilage_rate, bi.SPOILAGE_RATE_SQL),
+    ("spoilage_rate_alert", bi.spoilage_rate_alert, bi.SPOILAGE_RATE_ALERT_SQL),
+    ("avg_temp_variance", bi.avg_temp_variance, bi.AVG_TEMP_VARIANCE_SQL),
+    ("truck_temp_variance", bi.truck_temp_variance, bi.TRUCK_TEMP_VARIANCE_SQL),
+    ("kpi_card", bi.kpi_card, bi.KPI_CARD_SQL),
+    ("risk_level", bi.risk_level, bi.RISK_LEVEL_SQL),
+    ("risk_tier_counts", bi.risk_tier_counts, bi.RISK_TIER_COUNTS_SQL),
+    ("device_summary", bi.device_summary, bi.DEVICE_SUMMARY_SQL),
+    ("map_points", bi.map_points, bi.MAP_POINTS_SQL),
+    ("fleet_status_color", bi.fleet_status_color, bi.FLEET_STATUS_COLOR_SQL),
+    ("filter_by_status", bi.filter_by_status, bi.FILTER_BY_STATUS_SQL),
+    ("clean_for_marts", dashboard.clean_for_marts, dashboard.CLEAN_FOR_MARTS_SQL),
+    ("clean_for_dashboard", dashboard.clean_for_dashboard, dashboard.CLEAN_FOR_DASHBOARD_SQL),
+    ("sync_delay", dashboard.sync_delay, dashboard.SYNC_DELAY_SQL),
+    ("alert_rows", dashboard.alert_rows, dashboard.ALERT_ROWS_SQL),
+    ("alert_log", dashboard.alert_log, dashboard.ALERT_LOG_SQL),
+    ("temperature_timeline", dashboard.temperature_timeline, dashboard.TEMPERATURE_TIMELINE_SQL),
+    ("truck_detail", dashboard.truck_detail, dashboard.TRUCK_DETAIL_SQL),
+    ("fleet_overview", dashboard.fleet_overview, dashboard.FLEET_OVERVIEW_SQL),
+    ("sync_health", dashboard.sync_health, dashboard.SYNC_HEALTH_SQL),
+    ("road_surface_mix", dashboard.road_surface_mix, dashboard.ROAD_SURFACE_MIX_SQL),
+    ("financial_impact", dashboard.financial_impact, dashboard.FINANCIAL_IMPACT_SQL),
+    ("routing_advice", dashboard.routing_advice, dashboard.ROUTING_ADVICE_SQL),
+    ("read_location_log", dashboard.read_location_log, dashboard.READ_LOCATION_LOG_SQL),
+    ("latest_positions", dashboard.latest_positions, dashboard.LATEST_POSITIONS_SQL),
+    ("latest_readings", dashboard.latest_readings, dashboard.LATEST_READINGS_SQL),
+    ("fleet_map", dashboard.fleet_map, dashboard.FLEET_MAP_SQL),
+    ("gps_ticker", dashboard.gps_ticker, dashboard.GPS_TICKER_SQL),
+]
+
+ORDERED = {"alert_log"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    tables = os.path.join(data_root, folder)
+    actual = spark_rows(job(spark, tables))
+    expected = duck_rows(duck_connect(tables), sql)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
