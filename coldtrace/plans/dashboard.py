@@ -10,7 +10,7 @@ from coldtrace.sources.tables import read_table
 
 SELECTED_TRUCK = "truck_01"
 
-_TEMP = "CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END"
+_TEMP = "CASE WHEN lower(temp_c::VARCHAR) LIKE '%nan' THEN NULL ELSE temp_c END"
 _EXACT_SHOCK = "coalesce(ml_shock_prediction IN ('true', 'TRUE', '1'), false)"
 _EXACT_SPOIL = "coalesce(ml_spoilage_risk IN ('true', 'TRUE', '1'), false)"
 _LENIENT_SHOCK = "coalesce(contains(lower(ml_shock_prediction), 'true'), false)"

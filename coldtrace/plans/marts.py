@@ -10,7 +10,7 @@ from coldtrace.sinks.files import replace_table
 from coldtrace.sources.tables import read_table
 
 # Shared SQL fragments: NaN temperature as null and the lenient shock flag.
-_TEMP = "CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END"
+_TEMP = "CASE WHEN lower(temp_c::VARCHAR) LIKE '%nan' THEN NULL ELSE temp_c END"
 _LENIENT_SHOCK = "coalesce(contains(lower(ml_shock_prediction), 'true'), false)"
 
 DEVICE_STATISTICS_SQL = f"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from coldtrace.plans import bi, dashboard, marts
+from coldtrace.plans import bi, dashboard, edge, marts
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
 CASES = [
@@ -58,3 +58,28 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+
+
+EDGE_CASES = [
+    ("score_shock", edge.score_shock, edge.SCORE_SHOCK_SQL),
+    ("classify_road", edge.classify_road, edge.CLASSIFY_ROAD_SQL),
+    ("detect_spoilage", edge.detect_spoilage, edge.DETECT_SPOILAGE_SQL),
+    ("motion_features", edge.motion_features, edge.MOTION_FEATURES_SQL),
+    ("motion_state", edge.motion_state, edge.MOTION_STATE_SQL),
+    ("frozen_cargo_risk", edge.frozen_cargo_risk, edge.FROZEN_CARGO_RISK_SQL),
+    ("shock_latch", edge.shock_latch, edge.SHOCK_LATCH_SQL),
+    ("reading_status", edge.reading_status, edge.READING_STATUS_SQL),
+    ("throttle_readings", edge.throttle_readings, edge.THROTTLE_READINGS_SQL),
+    ("edge_publish_readings", edge.edge_publish_readings, edge.EDGE_PUBLISH_READINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", EDGE_CASES, ids=[c[0] for c in EDGE_CASES])
+def test_edge_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    tables = os.path.join(data_root, folder)
+    actual = spark_rows(job(spark, tables))
+    expected = duck_rows(duck_connect(tables), sql)
+    assert_same_rows(actual, expected)
