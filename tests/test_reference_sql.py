@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from coldtrace.plans import bi, dashboard, edge, marts
+from coldtrace.plans import bi, bridge, dashboard, edge, marts, worker
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
 CASES = [
@@ -83,3 +83,39 @@ def test_edge_job_matches_reference_sql(spark, data_root, folder, name, job, sql
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
     assert_same_rows(actual, expected)
+
+
+BRIDGE_CASES = [
+    ("read_messages", bridge.read_messages, bridge.READ_MESSAGES_SQL),
+    ("parse_messages", bridge.parse_messages, bridge.PARSE_MESSAGES_SQL),
+    ("bridge_ingest_messages", bridge.bridge_ingest_messages, bridge.BRIDGE_INGEST_MESSAGES_SQL),
+    ("extract_telemetry_lenient", bridge.extract_telemetry_lenient, bridge.EXTRACT_TELEMETRY_LENIENT_SQL),
+    ("bridge_location_feed", bridge.bridge_location_feed, bridge.BRIDGE_LOCATION_FEED_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", BRIDGE_CASES, ids=[c[0] for c in BRIDGE_CASES])
+def test_bridge_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    tables = os.path.join(data_root, folder)
+    actual = spark_rows(job(spark, tables))
+    expected = duck_rows(duck_connect(tables), sql)
+    assert_same_rows(actual, expected)
+
+
+def test_staging_quarantine_matches_reference_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        actual = spark_rows(worker.read_staging_with_quarantine(spark, tables))
+        expected = duck_rows(duck_connect(tables), worker.READ_STAGING_WITH_QUARANTINE_SQL)
+        assert_same_rows(actual, expected)
+
+
+def test_ingested_rows_match_reference_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        stored = worker.ingest_staging_files(spark, tables, processed_at="2026-12-01T00:00:00.000000")
+        assert stored.select("processed_at").distinct().collect()[0][0] == "2026-12-01T00:00:00.000000"
+        actual = spark_rows(stored.drop("processed_at"))
+        expected = duck_rows(duck_connect(tables), worker.STAGED_ROWS_SQL)
+        assert_same_rows(actual, expected)
