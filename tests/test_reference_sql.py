@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from coldtrace.plans import bi, bridge, dashboard, edge, marts, worker
+from coldtrace.plans import bi, bridge, dashboard, edge, forecast, marts, worker
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
 CASES = [
@@ -119,3 +119,20 @@ def test_ingested_rows_match_reference_sql(spark, data_root):
         actual = spark_rows(stored.drop("processed_at"))
         expected = duck_rows(duck_connect(tables), worker.STAGED_ROWS_SQL)
         assert_same_rows(actual, expected)
+
+
+FORECAST_CASES = [
+    ("temperature_trend", forecast.temperature_trend, forecast.TEMPERATURE_TREND_SQL),
+    ("device_temperature_trend", forecast.device_temperature_trend, forecast.DEVICE_TEMPERATURE_TREND_SQL),
+    ("forecast_grid", forecast.forecast_grid, forecast.FORECAST_GRID_SQL),
+    ("temperature_forecast", forecast.temperature_forecast, forecast.TEMPERATURE_FORECAST_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", FORECAST_CASES, ids=[c[0] for c in FORECAST_CASES])
+def test_forecast_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    tables = os.path.join(data_root, folder)
+    actual = spark_rows(job(spark, tables))
+    expected = duck_rows(duck_connect(tables), sql)
+    assert_same_rows(actual, expected, rel=1e-6)
