@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrace.operators import cleaning, dashboard, latest
+from coldtrace.operators.views import refresh_views
+from coldtrace.session import new_run_dir
 from coldtrace.sources.location import read_location_log as location_with_time
 from coldtrace.sources.tables import read_table
 
@@ -209,3 +211,9 @@ def fleet_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gps_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticker text of each truck's latest coordinates."""
     return latest.gps_ticker(read_table(spark, tables_dir, "location_log"))
+
+
+def fleet_dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute every dashboard view from telemetry and the position log; (view, row_count) per stored view."""
+    target = out_dir or new_run_dir(spark, "dashboard_refresh")
+    return refresh_views(_telemetry(spark, tables_dir), read_table(spark, tables_dir, "location_log"), target)
