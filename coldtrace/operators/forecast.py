@@ -79,3 +79,34 @@ def temperature_forecast(t: DataFrame, hours: int = HORIZON_HOURS, step_seconds:
         centre.alias("fit"),
         F.when(band, centre - half).alias("lwr"),
         F.when(band, centre + half).alias("upr"))
+
+
+BREACH_TEMP = 8.0
+# Crossing times beyond this many epoch seconds do not fit a timestamp.
+_MAX_EPOCH_SECONDS = 9.2e12
+BREACHED, RISING, STABLE = "BREACHED", "RISING", "STABLE"
+
+
+def breach_forecast(t: DataFrame, limit: float = BREACH_TEMP, by: str = "device_id") -> DataFrame:
+    """When each truck's fitted temperature line reaches ``limit``.
+
+    Per truck: the fit at its latest device time; BREACHED when that fit is
+    above ``limit``; else RISING with the crossing time ``x* = mean_x + (limit -
+    mean_y) / slope`` when the slope is positive; else STABLE. Computed from
+    the centred sums, one aggregation per truck.
+    """
+    stats = _fit_columns(regression_stats(t.where(F.col(by).isNotNull()), [by])).where(F.col("n") > 0)
+    last_x = F.col("last_timestamp").cast("double")
+    fit_last = F.col("mean_y") + F.col("slope") * (last_x - F.col("mean_x"))
+    crossing = F.col("mean_x") + (F.lit(limit) - F.col("mean_y")) / F.col("slope")
+    rising = (F.col("slope") > 0) & (fit_last <= F.lit(limit))
+    return stats.select(
+        by,
+        F.col("n").cast("long").alias("n"),
+        "slope",
+        fit_last.alias("fit_at_last"),
+        F.when(rising & (crossing < F.lit(_MAX_EPOCH_SECONDS)),
+               F.timestamp_micros(F.floor(crossing * F.lit(1e6)))).alias("breach_time"),
+        F.when(rising, (crossing - last_x) / F.lit(3600.0)).alias("hours_to_breach"),
+        F.when(fit_last > F.lit(limit), F.lit(BREACHED)).when(rising, F.lit(RISING))
+         .otherwise(F.lit(STABLE)).alias("status"))

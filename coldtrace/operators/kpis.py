@@ -2,8 +2,9 @@
 
 Every measure here reads ``spoilage_results`` and/or ``device_statistics``
 (one row per truck), so it costs one small aggregation after the per-truck
-refresh. When both tables come from the same aggregation, the join on
-``device_id`` reuses its hash partitioning and adds no shuffle.
+refresh. Measures that need both take a per-truck frame with the columns of
+both tables: ``coldtrace.operators.marts.device_tables`` builds it from
+telemetry in one aggregation, ``related_statistics`` joins stored tables.
 """
 
 from __future__ import annotations
@@ -30,10 +31,9 @@ def related_statistics(spoil: DataFrame, stats: DataFrame) -> DataFrame:
                       "device_id", "left")
 
 
-def device_summary(spoil: DataFrame, stats: DataFrame) -> DataFrame:
+def device_summary(trucks: DataFrame) -> DataFrame:
     """Per-truck summary: status, reason, mean temperature and loss."""
-    return related_statistics(spoil, stats).select("device_id", "status", "spoilage_reason", "avg_temp",
-                                                   "financial_loss")
+    return trucks.select("device_id", "status", "spoilage_reason", "avg_temp", "financial_loss")
 
 
 def map_color(status, avg_temp):
@@ -43,23 +43,24 @@ def map_color(status, avg_temp):
              .otherwise(F.lit(COLOR_SAFE)))
 
 
-def map_points(spoil: DataFrame, stats: DataFrame) -> DataFrame:
+def map_points(trucks: DataFrame) -> DataFrame:
     """One map point per truck at its mean position, coloured by verdict and mean temperature."""
-    j = related_statistics(spoil, stats)
-    return j.select("device_id", "avg_latitude", "avg_longitude", "status", "reading_count", "avg_temp",
+    return trucks.select("device_id", "avg_latitude", "avg_longitude", "status", "reading_count", "avg_temp",
                     "financial_loss", map_color(F.col("status"), F.col("avg_temp")).alias("color"))
 
 
-def risk_level(detailed: DataFrame, stats: DataFrame) -> DataFrame:
-    """CRITICAL (spoiled by both rules), HIGH (spoiled), MEDIUM (mean > 6.0) or LOW; first match wins."""
-    j = related_statistics(detailed, stats)
+def risk_level(trucks: DataFrame) -> DataFrame:
+    """CRITICAL (spoiled by both rules), HIGH (spoiled), MEDIUM (mean > 6.0) or LOW; first match wins.
+
+    ``trucks`` holds the detailed verdict (reason naming the rules) and ``avg_temp``.
+    """
     reason = F.lower(F.col("spoilage_reason"))
     spoiled = F.col("status") == F.lit(SPOILED)
     tier = (F.when(spoiled & reason.contains("temperature") & reason.contains("shock"), F.lit(RISK_TIERS[0]))
              .when(spoiled, F.lit(RISK_TIERS[1]))
              .when(F.col("avg_temp") > F.lit(WARM_AVG_TEMP), F.lit(RISK_TIERS[2]))
              .otherwise(F.lit(RISK_TIERS[3])))
-    return j.select("device_id", tier.alias("risk_level"))
+    return trucks.select("device_id", tier.alias("risk_level"))
 
 
 def risk_tier_counts(levels: DataFrame) -> DataFrame:
@@ -123,11 +124,10 @@ def truck_temp_variance(stats: DataFrame, device_id: str | None = None) -> DataF
     return rows.select("device_id", F.col("temp_variance"))
 
 
-def kpi_card(spoil: DataFrame, stats: DataFrame) -> DataFrame:
+def kpi_card(trucks: DataFrame) -> DataFrame:
     """The KPI row: loss, spoiled and safe trucks, spoilage rate and mean variance."""
-    j = related_statistics(spoil, stats)
-    c = _status_counts(j)
-    return j.agg(F.coalesce(c["loss"], F.lit(0.0)).alias("total_financial_risk"),
+    c = _status_counts(trucks)
+    return trucks.agg(F.coalesce(c["loss"], F.lit(0.0)).alias("total_financial_risk"),
                  c["spoiled"].alias("spoiled_trucks"),
                  c["safe"].alias("safe_trucks"),
                  _rate(c["spoiled"], c["all"]).alias("spoilage_rate_pct"),

@@ -43,55 +43,60 @@ def device_aggregates(t: DataFrame, max_safe_temp: float = MAX_SAFE_TEMP) -> Dat
                   F.max("ingested_at").alias("last_seen")))
 
 
-def statistics_from_aggregates(agg: DataFrame) -> DataFrame:
-    """device_statistics columns; missing means and variances are filled with 0.0."""
+_STAT_COLUMNS = ("reading_count", "avg_temp", "temp_variance", "shock_events", "avg_latitude", "avg_longitude",
+                 "last_seen")
+_VERDICT_COLUMNS = ("max_temp", "total_shocks", "spoilage_reason", "status", "financial_loss")
+
+
+def _stat_exprs() -> dict:
     zero = F.lit(0.0)
-    return agg.select(
-        "device_id",
-        "reading_count",
-        F.coalesce("_avg_temp", zero).alias("avg_temp"),
-        F.coalesce("_var_temp", zero).alias("temp_variance"),
-        F.col("total_shocks").alias("shock_events"),
-        F.coalesce("_avg_lat", zero).alias("avg_latitude"),
-        F.coalesce("_avg_lon", zero).alias("avg_longitude"),
-        "last_seen",
-    )
+    return {
+        "reading_count": F.col("reading_count"),
+        "avg_temp": F.coalesce("_avg_temp", zero),
+        "temp_variance": F.coalesce("_var_temp", zero),
+        "shock_events": F.col("total_shocks"),
+        "avg_latitude": F.coalesce("_avg_lat", zero),
+        "avg_longitude": F.coalesce("_avg_lon", zero),
+        "last_seen": F.col("last_seen"),
+    }
+
+
+def _verdict_exprs(detailed: bool, max_safe_temp: float, loss: float) -> dict:
+    temp_breach = F.coalesce(F.col("max_temp") > F.lit(max_safe_temp), F.lit(False))
+    shocked = F.col("total_shocks") > 0
+    spoiled = temp_breach | shocked
+    if detailed:
+        reason = F.concat_ws(", ", F.when(temp_breach, F.lit(TEMPERATURE_BREACH)), F.when(shocked, F.lit(SHOCK_EVENT)))
+    else:
+        reason = F.lit(CRITICAL_BREACH)
+    return {
+        "max_temp": F.col("max_temp"),
+        "total_shocks": F.col("total_shocks"),
+        "spoilage_reason": F.when(spoiled, reason).otherwise(F.lit(NO_REASON)),
+        "status": F.when(spoiled, F.lit(SPOILED)).otherwise(F.lit(SAFE)),
+        "financial_loss": F.when(spoiled, F.lit(loss)).otherwise(F.lit(0.0)),
+        "spoilage_count": F.col("spoilage_count"),
+    }
 
 
-def _spoiled(max_safe_temp: float):
-    return (F.col("max_temp") > F.lit(max_safe_temp)) | (F.col("total_shocks") > 0)
+def statistics_from_aggregates(agg: DataFrame) -> DataFrame:
+    """device_statistics columns; missing means and variances are filled with 0.0."""
+    e = _stat_exprs()
+    return agg.select("device_id", *[e[c].alias(c) for c in _STAT_COLUMNS])
 
 
 def spoilage_from_aggregates(agg: DataFrame, max_safe_temp: float = MAX_SAFE_TEMP,
                              loss: float = LOSS_PER_SPOILED_TRUCK) -> DataFrame:
-    """spoilage_results: SPOILED when max_temp > 8.0 or any shock, else SAFE."""
-    spoiled = F.coalesce(_spoiled(max_safe_temp), F.lit(False))
-    return agg.select(
-        "device_id",
-        "max_temp",
-        "total_shocks",
-        F.when(spoiled, F.lit(CRITICAL_BREACH)).otherwise(F.lit(NO_REASON)).alias("spoilage_reason"),
-        F.when(spoiled, F.lit(SPOILED)).otherwise(F.lit(SAFE)).alias("status"),
-        F.when(spoiled, F.lit(loss)).otherwise(F.lit(0.0)).alias("financial_loss"),
-    )
+    """spoilage_results: SPOILED ('Critical Breach', loss) when max_temp > 8.0 or any shock, else SAFE."""
+    e = _verdict_exprs(False, max_safe_temp, loss)
+    return agg.select("device_id", *[e[c].alias(c) for c in _VERDICT_COLUMNS])
 
 
 def detailed_from_aggregates(agg: DataFrame, max_safe_temp: float = MAX_SAFE_TEMP,
                              loss: float = LOSS_PER_SPOILED_TRUCK) -> DataFrame:
     """Spoilage verdict naming the rules that fired, plus the count of triggering readings."""
-    temp_breach = F.coalesce(F.col("max_temp") > F.lit(max_safe_temp), F.lit(False))
-    shock = F.col("total_shocks") > 0
-    reason = F.concat_ws(", ", F.when(temp_breach, F.lit(TEMPERATURE_BREACH)), F.when(shock, F.lit(SHOCK_EVENT)))
-    spoiled = temp_breach | shock
-    return agg.select(
-        "device_id",
-        "max_temp",
-        "total_shocks",
-        F.when(spoiled, reason).otherwise(F.lit(NO_REASON)).alias("spoilage_reason"),
-        F.when(spoiled, F.lit(SPOILED)).otherwise(F.lit(SAFE)).alias("status"),
-        F.when(spoiled, F.lit(loss)).otherwise(F.lit(0.0)).alias("financial_loss"),
-        "spoilage_count",
-    )
+    e = _verdict_exprs(True, max_safe_temp, loss)
+    return agg.select("device_id", *[e[c].alias(c) for c in _VERDICT_COLUMNS + ("spoilage_count",)])
 
 
 def device_statistics(t: DataFrame) -> DataFrame:
@@ -119,6 +124,22 @@ def temp_std_dev(t: DataFrame) -> DataFrame:
 
 
 def device_marts(t: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both per-truck tables from one aggregation (persist the result to share it)."""
+    """Both per-truck tables as separate frames over one aggregation (to store them)."""
     agg = device_aggregates(t)
     return statistics_from_aggregates(agg), spoilage_from_aggregates(agg)
+
+
+def device_tables(t: DataFrame, detailed: bool = False, max_safe_temp: float = MAX_SAFE_TEMP,
+                  loss: float = LOSS_PER_SPOILED_TRUCK) -> DataFrame:
+    """Both per-truck tables side by side, one row per truck, from a single aggregation.
+
+    This is the one-to-one join of ``spoilage_results`` (or its detailed form)
+    with ``device_statistics``, computed without a join: both are projections
+    of the same aggregate row, so telemetry is scanned and shuffled once.
+    """
+    agg = device_aggregates(t, max_safe_temp)
+    verdict = _verdict_exprs(detailed, max_safe_temp, loss)
+    verdict_cols = _VERDICT_COLUMNS + (("spoilage_count",) if detailed else ())
+    stats = _stat_exprs()
+    return agg.select("device_id", *[verdict[c].alias(c) for c in verdict_cols],
+                      *[stats[c].alias(c) for c in _STAT_COLUMNS])

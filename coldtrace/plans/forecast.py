@@ -67,3 +67,21 @@ def forecast_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-hour fleet temperature projection with its 95% confidence band."""
     return forecast.temperature_forecast(read_table(spark, tables_dir, "telemetry"))
+
+
+DEVICE_BREACH_FORECAST_SQL = f"""
+WITH s AS (SELECT device_id, {_STATS}, max("timestamp") AS last_ts FROM telemetry WHERE device_id IS NOT NULL
+           GROUP BY device_id),
+f AS (SELECT *, {_FIT} AS b FROM s WHERE n > 0),
+g AS (SELECT *, my + b * (last_ts::DOUBLE - mx) AS fit_last, mx + (8.0 - my) / b AS cross_x FROM f)
+SELECT device_id, n, b AS slope, fit_last AS fit_at_last,
+       CASE WHEN b > 0 AND fit_last <= 8.0 AND cross_x < 9.2e12 THEN make_timestamp(floor(cross_x * 1e6)::BIGINT) END
+           AS breach_time,
+       CASE WHEN b > 0 AND fit_last <= 8.0 THEN (cross_x - last_ts::DOUBLE) / 3600.0 END AS hours_to_breach,
+       CASE WHEN fit_last > 8.0 THEN 'BREACHED' WHEN b > 0 AND fit_last <= 8.0 THEN 'RISING' ELSE 'STABLE' END AS status
+FROM g"""
+
+
+def device_breach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per truck: the fitted temperature at its latest device time and when the line reaches 8 C."""
+    return forecast.breach_forecast(read_table(spark, tables_dir, "telemetry"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.session import new_run_dir
 from coldtrace.sinks.files import append_lake, append_master_log, append_telemetry, export_documents
-from coldtrace.sources.staging import parse_staging_lines
+from coldtrace.sources.staging import parse_staging_lines, rejects_summary
 from coldtrace.sources.tables import read_table
 
 # A staged field, by position, in DuckDB: numbers must parse whole, empty is null.
@@ -42,6 +42,16 @@ SELECT file_name, line_no,
        CASE WHEN len(f) <> 10 OR {_FAILS} THEN line END AS corrupt_record
 FROM l"""
 
+STAGING_REJECTS_SUMMARY_SQL = f"""
+WITH q AS ({READ_STAGING_WITH_QUARANTINE_SQL})
+SELECT file_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE corrupt_record IS NOT NULL)::BIGINT AS quarantined,
+       count(*) FILTER (WHERE corrupt_record IS NOT NULL AND len(string_split(corrupt_record, ',')) <> 10)::BIGINT
+           AS wrong_field_count,
+       count(*) FILTER (WHERE corrupt_record IS NOT NULL AND len(string_split(corrupt_record, ',')) = 10)::BIGINT
+           AS unparsable_fields
+FROM q GROUP BY file_name"""
+
 # Everything but the batch time, whose value is chosen at run time.
 STAGED_ROWS_SQL = f"""
 WITH l AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM staging_lines WHERE length(line) > 0)
@@ -107,3 +117,8 @@ def ingest_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     batch = stamp_processed_at(parse_staging_lines(lines), stamp)
     target = out_dir or new_run_dir(spark, "worker")
     return fan_out(batch, target, stamp)
+
+
+def staging_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging file: lines read, lines quarantined, and how many for each reason."""
+    return rejects_summary(read_table(spark, tables_dir, "staging_lines"))

@@ -54,15 +54,35 @@ def export_documents(batch: DataFrame, path: str) -> None:
     batch.write.mode("append").option("ignoreNullFields", False).json(path)
 
 
-def append_lake(batch: DataFrame, path: str) -> None:
-    """Append the ten staging columns to a lake partitioned by ``device_id``.
+# Target rows per lake file when a truck's batch is split across files.
+LAKE_ROWS_PER_FILE = 5_000_000
 
-    ``rebalance`` on the partition column keeps each truck's rows in few files,
-    and adaptive execution splits the partition of a truck that holds a large
-    share of the rows instead of writing it from one task.
+
+def lake_layout(batch: DataFrame, rows_per_file: int = LAKE_ROWS_PER_FILE) -> DataFrame:
+    """The ten staging columns, hash-partitioned by (device_id, salt) for a device-partitioned write.
+
+    Each truck gets ``ceil(rows / rows_per_file)`` salt values, from a per-truck
+    count that combines map-side; rows are spread over them by row id, so a
+    truck holding a large share of the batch is written by several tasks while
+    a small truck stays in one file. Repeated rows get different ids and are
+    spread too. The per-truck counts are one row per truck; adaptive execution
+    broadcasts them when small and falls back to a shuffle join otherwise.
     """
-    (batch.select(*STAGING_COLUMNS).hint("rebalance", "device_id")
-          .write.mode("append").partitionBy("device_id").parquet(path))
+    cols = [F.col(c) for c in STAGING_COLUMNS]
+    rows = batch.select(*cols).withColumn("_row", F.monotonically_increasing_id())
+    counts = rows.groupBy(F.col("device_id").alias("_device")).agg(F.count(F.lit(1)).alias("_n"))
+    salted = rows.join(counts, rows["device_id"].eqNullSafe(counts["_device"])).drop("_device")
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
+    parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (salted.withColumn("_salt", F.pmod(F.col("_row"), buckets))
+                  .repartition(parts, "device_id", "_salt")
+                  .drop("_row", "_n", "_salt"))
+
+
+def append_lake(batch: DataFrame, path: str, mode: str = "append",
+                rows_per_file: int = LAKE_ROWS_PER_FILE) -> None:
+    """Append the ten staging columns to a lake partitioned by ``device_id`` (see ``lake_layout``)."""
+    lake_layout(batch, rows_per_file).write.mode(mode).partitionBy("device_id").parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

@@ -64,3 +64,15 @@ def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staged CSV files with the CSV source (headerless, permissive, positional)."""
     return (spark.read.schema(STAGING).option("header", False).option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def rejects_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per staging file: non-empty lines, quarantined lines and why (field count or unparsable field)."""
+    parsed = parse_staging_lines(lines, line_col, with_corrupt_record=True, keep=["file_name"])
+    bad = F.col("corrupt_record").isNotNull()
+    wrong_count = F.size(F.split(F.col("corrupt_record"), ",", -1)) != F.lit(STAGING_FIELD_COUNT)
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(bad).alias("quarantined"),
+        F.count_if(bad & wrong_count).alias("wrong_field_count"),
+        F.count_if(bad & ~wrong_count).alias("unparsable_fields"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.plans.worker import batch_time_text, stamp_processed_at
-from coldtrace.schemas import STAGING_COLUMNS, STAGING_LINES, TELEMETRY
+from coldtrace.schemas import STAGING_LINES, TELEMETRY
 from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import export_documents
+from coldtrace.sinks.files import append_lake, export_documents
 from coldtrace.sources.staging import parse_staging_lines
 from coldtrace.streaming.common import WORKER_TRIGGER, batch_folder, read_batches, run_to_end, start, table_stream
 
@@ -31,9 +31,7 @@ def fan_out_batch(out_dir: str):
             ("master_log", lambda: stored.write.mode("overwrite").option("header", True)
                 .csv(batch_folder(f"{out_dir}/master_log", batch_id))),
             ("documents", lambda: export_documents(stored, batch_folder(f"{out_dir}/documents", batch_id))),
-            ("lake", lambda: stored.select(*STAGING_COLUMNS).hint("rebalance", "device_id")
-                .write.mode("overwrite").partitionBy("device_id")
-                .parquet(batch_folder(f"{out_dir}/lake", batch_id))),
+            ("lake", lambda: append_lake(stored, batch_folder(f"{out_dir}/lake", batch_id), mode="overwrite")),
         )
         for name, sink in sinks:
             try:

@@ -48,7 +48,7 @@ def _key(v):
     return (2, 0.0, str(v))
 
 
-def _cell_equal(a, b, rel: float) -> bool:
+def _cell_equal(a, b, rel: float, time_tol: float = 0.0) -> bool:
     a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
     if a_null or b_null:
@@ -59,11 +59,13 @@ def _cell_equal(a, b, rel: float) -> bool:
         return bool(a) == bool(b)
     if isinstance(a, (np.integer, int)) and isinstance(b, (np.integer, int)):
         return int(a) == int(b)
-    return pd.Timestamp(a) == pd.Timestamp(b) if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp) else a == b
+    if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+        return abs((pd.Timestamp(a) - pd.Timestamp(b)).total_seconds()) <= time_tol
+    return a == b
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
-                     ordered: bool = False) -> None:
+                     ordered: bool = False, time_tol: float = 0.0) -> None:
     """Equal as multisets of rows (or as sequences with ``ordered``), floats within ``rel``."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -76,7 +78,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
         e_rows.sort(key=lambda r: tuple(_key(v) for v in r))
     for i, (ra, re_) in enumerate(zip(a_rows, e_rows)):
         for col, va, ve in zip(actual.columns, ra, re_):
-            assert _cell_equal(va, ve, rel), f"row {i} column {col}: {va!r} != {ve!r}\n{ra}\n{re_}"
+            assert _cell_equal(va, ve, rel, time_tol), f"row {i} column {col}: {va!r} != {ve!r}\n{ra}\n{re_}"
 
 
 def spark_rows(df) -> pd.DataFrame:

@@ -53,8 +53,7 @@ def test_spoilage_verdict_thresholds(spark):
 def test_risk_tiers_at_the_mean_temperature_line(spark):
     rows = [("low", 6.0, "false", "false", 1), ("medium", 6.01, "false", "false", 1),
             ("high", 9.0, "false", "false", 1), ("critical", 9.0, "true", "false", 1)]
-    agg = marts.device_aggregates(telemetry(spark, rows))
-    levels = kpis.risk_level(marts.detailed_from_aggregates(agg), marts.statistics_from_aggregates(agg))
+    levels = kpis.risk_level(marts.device_tables(telemetry(spark, rows), detailed=True))
     got = {r["device_id"]: r["risk_level"] for r in levels.collect()}
     assert got == {"low": "LOW", "medium": "MEDIUM", "high": "HIGH", "critical": "CRITICAL"}
     counts = {r["risk_level"]: r["trucks"] for r in kpis.risk_tier_counts(levels).collect()}
@@ -243,3 +242,16 @@ def test_sample_log_figures(spark):
     assert math.isclose(f[12]["fit"], -7372.795871, abs_tol=1e-4)
     assert math.isclose(f[12]["lwr"], -17738.062682, abs_tol=1e-3)
     assert math.isclose(f[12]["upr"], 2992.470941, abs_tol=1e-3)
+
+
+def test_joining_stored_tables_equals_the_single_aggregation(spark, data_root):
+    import os
+
+    from coldtrace.sources.tables import read_table
+    from tests.compare import assert_same_rows
+
+    t = read_table(spark, os.path.join(data_root, "odd"), "telemetry")
+    stats, spoil = marts.device_marts(t)
+    joined = kpis.related_statistics(spoil, stats)
+    direct = marts.device_tables(t)
+    assert_same_rows(joined.select(*direct.columns).toPandas(), direct.toPandas())

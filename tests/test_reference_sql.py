@@ -126,6 +126,8 @@ FORECAST_CASES = [
     ("device_temperature_trend", forecast.device_temperature_trend, forecast.DEVICE_TEMPERATURE_TREND_SQL),
     ("forecast_grid", forecast.forecast_grid, forecast.FORECAST_GRID_SQL),
     ("temperature_forecast", forecast.temperature_forecast, forecast.TEMPERATURE_FORECAST_SQL),
+    ("device_breach_forecast", forecast.device_breach_forecast, forecast.DEVICE_BREACH_FORECAST_SQL),
+    ("staging_rejects_summary", worker.staging_rejects_summary, worker.STAGING_REJECTS_SUMMARY_SQL),
 ]
 
 
@@ -135,4 +137,5 @@ def test_forecast_job_matches_reference_sql(spark, data_root, folder, name, job,
     tables = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
-    assert_same_rows(actual, expected, rel=1e-6)
+    # A crossing time divides by a nearly flat slope: allow a millisecond between engines.
+    assert_same_rows(actual, expected, rel=1e-6, time_tol=1e-3)
