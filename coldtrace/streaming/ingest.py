@@ -43,6 +43,14 @@ def fan_out_batch(out_dir: str):
     return write
 
 
+def staged_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of staged CSV files as lines: (file_name, line). Each file arrives whole in one batch."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+
+
 def start_ingest(lines: DataFrame, out_dir: str, trigger: str | None = WORKER_TRIGGER):
     """Start the worker over a stream of staged lines (``file_name, line_no, line``)."""
     writer = (lines.writeStream.foreachBatch(fan_out_batch(out_dir))
