@@ -132,3 +132,16 @@ def test_stream_dashboard_refreshes_every_view(spark, data_root, tmp):
     assert counts["fleet_overview"] == 1 and counts["temperature_forecast"] == 13
     assert counts["alert_log"] == 10
     assert F is not None
+
+
+def test_failed_sink_fails_the_batch_after_trying_the_others(spark, data_root, tmp):
+    lines = read_table(spark, os.path.join(data_root, "odd"), "staging_lines").limit(50)
+    out = os.path.join(tmp, "out")
+    os.makedirs(out)
+    # Occupy the documents folder with a plain file so that sink cannot write.
+    with open(os.path.join(out, "documents"), "w") as f:
+        f.write("not a folder")
+    with pytest.raises(Exception, match="documents"):
+        ingest.fan_out_batch(out)(lines, 0)
+    assert spark.read.parquet(os.path.join(out, "lake", "batch_id=0")).count() == 50
+    assert spark.read.option("header", True).csv(os.path.join(out, "master_log", "batch_id=0")).count() == 50
