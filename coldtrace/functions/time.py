@@ -45,9 +45,9 @@ def uptime_to_epoch(uptime_ms: Column | str, base: int = FIRMWARE_EPOCH_BASE) ->
 
 
 def utc_text_time(c: Column | str) -> Column:
-    """Read 'YYYY-MM-DDTHH:MM:SS[.f][Z]' as a UTC timestamp; null if not of that form."""
+    """Read 'YYYY-MM-DDTHH:MM:SS[.f][Z]' as a UTC instant (whatever the session time zone); null if not of that form."""
     col = _col(c)
-    return F.when(col.rlike(_UTC_TEXT), F.regexp_replace(col, "Z$", "").try_cast("timestamp"))
+    return F.when(col.rlike(_UTC_TEXT), F.concat(F.regexp_replace(col, "Z$", ""), F.lit("Z")).try_cast("timestamp"))
 
 
 def rfc3339_or_epoch_time(c: Column | str) -> Column:
@@ -63,9 +63,24 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def utc_micros_text(ts: Column | str, zulu: bool = True) -> Column:
-    """A timestamp as 'YYYY-MM-DDTHH:MM:SS.ffffff', with a 'Z' suffix unless ``zulu`` is off.
+    """A timestamp as UTC text 'YYYY-MM-DDTHH:MM:SS.ffffff', with a 'Z' suffix unless ``zulu`` is off.
 
-    Assumes the session time zone is UTC, as ``coldtrace.session`` sets it.
+    Built from the instant's epoch microseconds with integer arithmetic, so
+    the text is UTC whatever the session time zone (no daylight-saving gaps).
     """
-    pattern = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" + ("'Z'" if zulu else "")
-    return F.date_format(_col(ts), pattern)
+    micros = F.unix_micros(_col(ts))
+    day_us, hour_us, minute_us, second_us = 86_400_000_000, 3_600_000_000, 60_000_000, 1_000_000
+    day = F.floor(micros / F.lit(day_us))
+    rem = micros - day * F.lit(day_us)
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
+    parts = [F.date_from_unix_date(day.cast("int")).cast("string"), F.lit("T"),
+             two(F.floor(rem / F.lit(hour_us))), F.lit(":"),
+             two(F.floor((rem % F.lit(hour_us)) / F.lit(minute_us))), F.lit(":"),
+             two(F.floor((rem % F.lit(minute_us)) / F.lit(second_us))), F.lit("."),
+             F.lpad((rem % F.lit(second_us)).cast("string"), 6, "0")]
+    if zulu:
+        parts.append(F.lit("Z"))
+    return F.concat(*parts)

@@ -134,11 +134,29 @@ def kpi_card(trucks: DataFrame) -> DataFrame:
                  F.avg("temp_variance").alias("avg_temp_variance"))
 
 
-def fleet_status_color(spoil: DataFrame) -> DataFrame:
-    """Red if every selected truck is spoiled, green if every one is safe, grey if mixed or empty."""
-    chosen = selected_value(F.col("status"))
-    return spoil.agg(chosen.alias("selected_status")).select(
+def status_color(spoil: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Status colour of each selection (group of ``by``, or all trucks).
+
+    Red if every selected truck is spoiled, green if every one is safe, grey
+    if both occur or the selection is empty.
+    """
+    grouped = spoil.groupBy(*by) if by else spoil.groupBy()
+    return grouped.agg(selected_value(F.col("status")).alias("selected_status")).select(
+        *(by or []),
         "selected_status",
         F.when(F.col("selected_status") == F.lit(SPOILED), F.lit(COLOR_SPOILED))
          .when(F.col("selected_status") == F.lit(SAFE), F.lit(COLOR_SAFE))
          .otherwise(F.lit(COLOR_MIXED)).alias("color"))
+
+
+def fleet_status_color(spoil: DataFrame) -> DataFrame:
+    """Status colour with the whole fleet selected."""
+    return status_color(spoil)
+
+
+def group_map_color(trucks: DataFrame, by: list[str]) -> DataFrame:
+    """Map colour of each group of trucks: red when the group's single status is SPOILED,
+    else orange when the mean of the trucks' mean temperatures is above 6.0, else green."""
+    agg = trucks.groupBy(*by).agg(selected_value(F.col("status")).alias("_status"),
+                                  F.avg("avg_temp").alias("_avg_temp"))
+    return agg.select(*by, map_color(F.col("_status"), F.col("_avg_temp")).alias("color"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtrace.functions.time import utc_micros_text
 from coldtrace.schemas import STAGING_COLUMNS
 
 
@@ -24,7 +25,7 @@ def write_staging(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Staging log: the ten bridge columns as headerless CSV."""
     cols = ["device_id", "temp_c", "humidity", "is_shock", "road_surface", "is_spoil",
             "latitude", "longitude", "timestamp", "ingested_at"]
-    out = rows.select(*cols).withColumn("ingested_at", F.date_format("ingested_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
+    out = rows.select(*cols).withColumn("ingested_at", utc_micros_text("ingested_at"))
     _csv_text(out).write.mode(mode).option("header", False).csv(path)
 
 

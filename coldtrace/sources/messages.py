@@ -25,6 +25,11 @@ def read_message_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is exactly one JSON value, with ``_json`` (variant) and is_object."""
+    """Messages whose payload is exactly one JSON value, with ``_json`` (variant) and is_object.
+
+    Objects with a repeated key are valid JSON (the last value wins), so the
+    session is set to accept them.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.withColumn("_json", strict_json("payload"))
     return parsed.where(F.col("_json").isNotNull()).withColumn("is_object", is_object(F.col("_json")))

@@ -255,3 +255,14 @@ def test_joining_stored_tables_equals_the_single_aggregation(spark, data_root):
     joined = kpis.related_statistics(spoil, stats)
     direct = marts.device_tables(t)
     assert_same_rows(joined.select(*direct.columns).toPandas(), direct.toPandas())
+
+
+def test_colours_by_group(spark):
+    rows = [("a1", 9.0, "false", "false", 1), ("a2", 9.5, "false", "false", 1),
+            ("b1", 7.0, "false", "false", 1), ("b2", 6.5, "false", "false", 1),
+            ("c1", 9.0, "false", "false", 1), ("c2", 1.0, "false", "false", 1)]
+    trucks = marts.device_tables(telemetry(spark, rows)).withColumn("fleet", F.substring("device_id", 1, 1))
+    status = {r["fleet"]: r["color"] for r in kpis.status_color(trucks, ["fleet"]).collect()}
+    assert status == {"a": "#E74C3C", "b": "#27AE60", "c": "#95A5A6"}
+    mapped = {r["fleet"]: r["color"] for r in kpis.group_map_color(trucks, ["fleet"]).collect()}
+    assert mapped == {"a": "#E74C3C", "b": "#F39C12", "c": "#27AE60"}
