@@ -64,7 +64,13 @@ def temperature_forecast(t: DataFrame, hours: int = HORIZON_HOURS, step_seconds:
     The one-row regression summary is expanded into the grid in place (no
     join); fit is null when Sxx = 0, the bounds are null below 3 observations.
     """
-    fit = _fit_columns(regression_stats(t)).where(F.col("last_timestamp").isNotNull())
+    return forecast_from_stats(regression_stats(t), hours, step_seconds, level)
+
+
+def forecast_from_stats(stats: DataFrame, hours: int = HORIZON_HOURS, step_seconds: int = STEP_SECONDS,
+                        level: float = CONFIDENCE) -> DataFrame:
+    """The forecast grid from a one-row regression summary (see ``regression_stats``)."""
+    fit = _fit_columns(stats).where(F.col("last_timestamp").isNotNull())
     steps = hours * 3600 // step_seconds
     grid = fit.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(steps))))
     x = (F.col("last_timestamp") + F.col("k") * F.lit(step_seconds)).cast("double")
@@ -80,7 +86,6 @@ def temperature_forecast(t: DataFrame, hours: int = HORIZON_HOURS, step_seconds:
         F.when(band, centre - half).alias("lwr"),
         F.when(band, centre + half).alias("upr"))
 
-
 BREACH_TEMP = 8.0
 # Crossing times beyond this many epoch seconds do not fit a timestamp.
 _MAX_EPOCH_SECONDS = 9.2e12

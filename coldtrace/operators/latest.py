@@ -53,7 +53,11 @@ def fleet_map(locations: DataFrame, t: DataFrame) -> DataFrame:
     pairs are regenerated per position row. A truck without readings keeps one
     row with a null colour.
     """
-    readings = latest_readings(t)
+    return fleet_map_from_readings(locations, latest_readings(t))
+
+
+def fleet_map_from_readings(locations: DataFrame, readings: DataFrame) -> DataFrame:
+    """``fleet_map`` with each truck's latest readings already at hand."""
     alert = exact_flag("ml_shock_prediction") | exact_flag("ml_spoilage_risk")
     colours = (readings.where(F.col("device_id").isNotNull())
                        .groupBy("device_id")

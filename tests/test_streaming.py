@@ -120,18 +120,19 @@ def test_stream_throttle_equals_batch(spark, data_root, tmp):
     assert_same_rows(spark.read.parquet(f"{out}/published").toPandas(), want.toPandas())
 
 
-def test_stream_dashboard_refreshes_every_view(spark, data_root, tmp):
+def test_stream_dashboard_views_equal_batch_views(spark, data_root, tmp):
+    from coldtrace.operators.views import dashboard_views
+
     tables = os.path.join(data_root, "odd")
     out = staged_in_two_steps(spark, tmp, "telemetry", TELEMETRY,
                               lambda s, o: dashboard.start_dashboard(s, tables, o))
-    counts = {r["view"]: r["row_count"] for r in
-              __import__("coldtrace.operators.views", fromlist=["stored_view_counts"])
-              .stored_view_counts(spark, f"{out}/views").collect()}
     t = read_table(spark, tables, "telemetry")
-    assert counts["temperature_timeline"] == t.count()
-    assert counts["fleet_overview"] == 1 and counts["temperature_forecast"] == 13
-    assert counts["alert_log"] == 10
-    assert F is not None
+    batch_views = dashboard_views(t, read_table(spark, tables, "location_log"))
+    for name, want in batch_views.items():
+        got = spark.read.parquet(os.path.join(out, "views", name))
+        if name == "temperature_timeline":
+            got = got.drop("batch_id")
+        assert_same_rows(got.toPandas(), want.toPandas(), rel=1e-6, ordered=name == "alert_log")
 
 
 def test_failed_sink_fails_the_batch_after_trying_the_others(spark, data_root, tmp):
