@@ -1,4 +1,4 @@
-"""Each job against its reference SQL on DuckDB, over the sf0.01 tables and the odd tables."""
+"""Each job against the SQL statement of its result on DuckDB, over the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ ORDERED = {"alert_log"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_its_sql(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
@@ -78,7 +78,7 @@ EDGE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", EDGE_CASES, ids=[c[0] for c in EDGE_CASES])
-def test_edge_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_edge_job_matches_its_sql(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
@@ -96,14 +96,14 @@ BRIDGE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", BRIDGE_CASES, ids=[c[0] for c in BRIDGE_CASES])
-def test_bridge_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_bridge_job_matches_its_sql(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
     assert_same_rows(actual, expected)
 
 
-def test_staging_quarantine_matches_reference_sql(spark, data_root):
+def test_staging_quarantine_matches_its_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
         actual = spark_rows(worker.read_staging_with_quarantine(spark, tables))
@@ -111,7 +111,7 @@ def test_staging_quarantine_matches_reference_sql(spark, data_root):
         assert_same_rows(actual, expected)
 
 
-def test_ingested_rows_match_reference_sql(spark, data_root):
+def test_ingested_rows_match_their_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
         stored = worker.ingest_staging_files(spark, tables, processed_at="2026-12-01T00:00:00.000000")
@@ -133,7 +133,7 @@ FORECAST_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", FORECAST_CASES, ids=[c[0] for c in FORECAST_CASES])
-def test_forecast_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_forecast_job_matches_its_sql(spark, data_root, folder, name, job, sql):
     tables = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, tables))
     expected = duck_rows(duck_connect(tables), sql)
