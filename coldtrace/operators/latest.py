@@ -22,12 +22,15 @@ def latest_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
     """Every row whose ``order`` equals the greatest non-null ``order`` of its ``key``.
 
     Rows with a null ``order`` are ignored; a null key is one group of its own.
+    Nulls sort last and are dropped after ranking, so the ordering value is
+    computed once per row (a filter before the window would be pushed into
+    the scan and evaluate it twice).
     """
-    w = Window.partitionBy(key).orderBy(order.desc())
-    return (df.where(order.isNotNull())
+    w = Window.partitionBy(key).orderBy(F.col("_order").desc_nulls_last())
+    return (df.withColumn("_order", order)
               .withColumn("_rank", F.rank().over(w))
-              .where(F.col("_rank") == 1)
-              .drop("_rank"))
+              .where((F.col("_rank") == 1) & F.col("_order").isNotNull())
+              .drop("_rank", "_order"))
 
 
 def latest_positions(locations: DataFrame) -> DataFrame:

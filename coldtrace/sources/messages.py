@@ -31,5 +31,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     session is set to accept them.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = messages.withColumn("_json", strict_json("payload"))
-    return parsed.where(F.col("_json").isNotNull()).withColumn("is_object", is_object(F.col("_json")))
+    parsed = messages.withColumn("_parsed", strict_json("payload"))
+    # Rows are dropped by exploding a one-element array (empty for invalid JSON)
+    # rather than by a filter: a filter on the parsed value would be pushed below
+    # this projection and parse every payload a second time.
+    kept = (parsed.withColumn("_json", F.explode(F.when(F.col("_parsed").isNotNull(), F.array(F.col("_parsed")))))
+                  .drop("_parsed"))
+    return kept.withColumn("is_object", is_object(F.col("_json")))
