@@ -123,7 +123,8 @@ def temperature_timeline(t: DataFrame, limit: float = TEMP_LIMIT) -> DataFrame:
 
 
 def truck_detail(t: DataFrame, device_id: str) -> DataFrame:
-    """Full history of one truck: the filter is pushed into the scan (and prunes lake partitions)."""
+    """Full history of one truck: the filter is pushed into the scan, and over the
+    device-partitioned lake (``sources.tables.read_lake``) it prunes to that truck's folders."""
     return (t.where(F.col("device_id") == F.lit(device_id))
              .select("device_id", epoch_to_time("timestamp").alias("event_time"),
                      nan_to_null("temp_c").alias("temp_c"), "humidity",

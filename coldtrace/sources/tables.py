@@ -29,3 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str, *, missing_ok: bool
         schema = TABLE_SCHEMAS[name]
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def read_lake(spark: SparkSession, path: str) -> DataFrame:
+    """Read the device-partitioned lake (the ten staging columns, ``device_id`` from the folder names).
+
+    A filter on ``device_id`` prunes partitions: only that truck's folders are listed and read.
+    """
+    return spark.read.parquet(path)

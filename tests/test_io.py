@@ -81,6 +81,11 @@ def test_fact_table_archives_and_lake(spark, data_root, scratch_dir):
     assert one.count() == t.where(F.col("device_id") == "truck_01").count()
     hot = [f for f in os.listdir(os.path.join(lake, "device_id=truck_01")) if f.endswith(".parquet")]
     assert len(hot) > 1
+    from coldtrace.operators.dashboard import truck_detail
+    from coldtrace.sources.tables import read_lake
+    detail = truck_detail(read_lake(spark, lake).withColumn("processed_at", F.lit(None).cast("string")), "truck_01")
+    assert "PartitionFilters: [isnotnull(device_id" in detail._jdf.queryExecution().executedPlan().toString()
+    assert detail.count() == t.where(F.col("device_id") == "truck_01").count()
 
 
 def test_replace_and_export(spark, data_root, scratch_dir):
