@@ -5,41 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.plans.worker import batch_time_text, stamp_processed_at
+from coldtrace.plans.worker import batch_time_text, fan_out, stamp_processed_at
 from coldtrace.schemas import STAGING_LINES, TELEMETRY
 from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import append_lake, export_documents
 from coldtrace.sources.staging import parse_staging_lines
-from coldtrace.streaming.common import WORKER_TRIGGER, batch_folder, read_batches, run_to_end, start, table_stream
+from coldtrace.streaming.common import WORKER_TRIGGER, read_batches, run_to_end, start, table_stream
 
 
 def fan_out_batch(out_dir: str):
-    """foreachBatch body: stamp one batch time, write the fact table, then the three archives.
+    """foreachBatch body: bind the lines, stamp one batch time, and write every sink for this batch id.
 
-    Every sink writes the batch into its own folder for this batch id, so a
-    retried batch overwrites instead of duplicating. All sinks are attempted;
-    if any failed the batch fails, and the retry fills the gap.
+    See ``coldtrace.plans.worker.fan_out``: each sink holds one folder per
+    batch id, so a retried batch overwrites instead of duplicating; all sinks
+    are attempted and a failure fails the batch, so the retry fills the gap.
     """
     def write(lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        stamp = batch_time_text()
-        fact = batch_folder(f"{out_dir}/telemetry", batch_id)
-        stamp_processed_at(parse_staging_lines(lines), stamp).write.mode("overwrite").parquet(fact)
-        stored = spark.read.parquet(fact)
-        errors = []
-        sinks = (
-            ("master_log", lambda: stored.write.mode("overwrite").option("header", True)
-                .csv(batch_folder(f"{out_dir}/master_log", batch_id))),
-            ("documents", lambda: export_documents(stored, batch_folder(f"{out_dir}/documents", batch_id))),
-            ("lake", lambda: append_lake(stored, batch_folder(f"{out_dir}/lake", batch_id), mode="overwrite")),
-        )
-        for name, sink in sinks:
-            try:
-                sink()
-            except Exception as exc:
-                errors.append(f"{name}: {exc}")
-        if errors:
-            raise RuntimeError(f"batch {batch_id} sink failures: " + "; ".join(errors))
+        fan_out(stamp_processed_at(parse_staging_lines(lines), batch_time_text()), out_dir, batch_id)
     return write
 
 
