@@ -141,27 +141,33 @@ def _latch(events):
     return out
 
 
-@pytest.mark.parametrize("chunk_ms", [10000, 15000, 600000])
-def test_chunked_scans_match_a_sequential_walk(spark, chunk_ms):
+@pytest.mark.parametrize("chunk_ms,block_bits,levels", [
+    (10000, 12, 3), (15000, 12, 3), (600000, 12, 3), (10000, 1, 3), (15000, 2, 2), (10000, 1, 0)])
+def test_chunked_scans_match_a_sequential_walk(spark, chunk_ms, block_bits, levels):
     rnd = random.Random(7)
     rows = []
-    for boot in range(3):
-        u = rnd.randrange(0, 3000)
+    for boot in range(4):
+        # the last boot starts before uptime 0; negative uptimes are never published
+        u = rnd.randrange(0, 3000) if boot < 3 else -40000
         for _ in range(150):
-            u += rnd.choice([1, 50, 400, 999, 1000, 2500, 9999, 10000, 12000])
+            u += rnd.choice([1, 50, 400, 999, 1000, 2500, 9999, 10000, 12000, 31000])
             z = 17.0 if rnd.random() < 0.05 else 9.8
             rows.append(("t", boot, u, 0.0, 0.0, z, 5.0, 40.0))
             if rnd.random() < 0.05:
                 rows.append(rows[-1])
     df = samples(spark, rows)
-    got = sequences.throttle(df, chunk_ms=chunk_ms).select("boot_no", "uptime_ms").collect()
-    latched = sequences.shock_latch(df, chunk_ms=chunk_ms).select("boot_no", "uptime_ms", "latched").collect()
-    for boot in range(3):
+    got = (sequences.throttle(df, chunk_ms=chunk_ms, block_bits=block_bits, levels=levels)
+           .select("boot_no", "uptime_ms").collect())
+    latched = (sequences.shock_latch(df.where("boot_no < 3"), chunk_ms=chunk_ms, block_bits=block_bits,
+                                     levels=levels)
+               .select("boot_no", "uptime_ms", "latched").collect())
+    for boot in range(4):
         ups = [r[2] for r in rows if r[1] == boot]
         assert sorted(r["uptime_ms"] for r in got if r["boot_no"] == boot) == _greedy(ups, 10000)
-        want = sorted(_latch([(r[2], r[5] > 16.2) for r in rows if r[1] == boot]))
-        mine = sorted((r["uptime_ms"], r["latched"]) for r in latched if r["boot_no"] == boot)
-        assert mine == want
+        if boot < 3:
+            want = sorted(_latch([(r[2], r[5] > 16.2) for r in rows if r[1] == boot]))
+            mine = sorted((r["uptime_ms"], r["latched"]) for r in latched if r["boot_no"] == boot)
+            assert mine == want
 
 
 # Payloads below are made up for the test: valid and broken JSON texts.
