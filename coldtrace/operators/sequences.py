@@ -27,9 +27,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from coldtrace.operators.scoring import is_shock_expr
 
@@ -157,8 +159,6 @@ _SUMMARY = T.StructType([
 
 # Group id of a whole short boot, in place of a block id.
 _SHORT = -1
-_PANDAS_TYPES = {"device_id": "object", "boot_no": "int32", "_unit": "int64", "_none": "bool", "_entry": "int64",
-                 "_pass": "bool", "_exit": "int64", "_last": "int64"}
 
 # The last publication time before a unit starts.
 _LAST = T.StructType([
@@ -252,16 +252,13 @@ def _units(pdf: pd.DataFrame) -> list[_Unit]:
 def _compose(interval_ms: int, parent: str = "_parent"):
     """Summary of a block from the summaries of its units, walking every option at once.
 
-    The block id is the ``parent`` column; groups with id -1 (whole short
-    boots) are not blocks and give no rows. The block's options are those of
+    The block id is the ``parent`` column. The block's options are those of
     its first unit. When that unit publishes nothing, the incoming time is at
     or before the unit's start, so the next unit (a whole chunk later) takes
     its first entry.
     """
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf[parent].iloc[0])
-        if block == _SHORT:
-            return pd.DataFrame({f.name: pd.Series(dtype=_PANDAS_TYPES[f.name]) for f in _SUMMARY.fields})
         units = _units(pdf)
         first, rest = units[0], units[1:]
         last = np.r_[first.exits, first.none_exit].astype(np.int64)
@@ -287,15 +284,9 @@ def _last_frame(device_id, boot_no, units: list[_Unit], start: int, interval_ms:
                          "_last": np.array(lasts, dtype=np.int64)})
 
 
-def _walk_top(interval_ms: int, only: str | None = None):
-    """Last publication entering each unit of a whole boot, in order; it starts at 0.
-
-    With ``only``, groups whose ``only`` column is not -1 (blocks of long
-    boots) are skipped.
-    """
+def _walk_top(interval_ms: int):
+    """Last publication entering each unit of a whole boot, in order; it starts at 0."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        if only is not None and int(pdf[only].iloc[0]) != _SHORT:
-            return pd.DataFrame({f.name: pd.Series(dtype=_PANDAS_TYPES[f.name]) for f in _LAST.fields})
         return _last_frame(pdf["device_id"].iloc[0], pdf["boot_no"].iloc[0], _units(pdf), 0, interval_ms)
     return fn
 
@@ -303,13 +294,39 @@ def _walk_top(interval_ms: int, only: str | None = None):
 def _walk_down(interval_ms: int):
     """Last publication entering each unit of a block, from the time entering the block."""
     def fn(children: pd.DataFrame, parent: pd.DataFrame) -> pd.DataFrame:
-        if children.empty or parent.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=_PANDAS_TYPES[f.name]) for f in _LAST.fields})
         return _last_frame(children["device_id"].iloc[0], children["boot_no"].iloc[0], _units(children),
                            int(parent["_last"].iloc[0]), interval_ms)
     return fn
 
 
+def _on_arrow(fn, schema: T.StructType, skip):
+    """A grouped Arrow function running the pandas function ``fn``.
+
+    A group (or pair of cogroups) for which ``skip`` is true gives no rows and
+    is never converted to pandas: the routed passes below see every group but
+    work on only some of them.
+    """
+    arrow_schema = to_arrow_schema(schema)
+    names = [f.name for f in schema.fields]
+
+    def run(tables: tuple[pa.Table, ...]) -> pa.Table:
+        if skip(*tables):
+            return arrow_schema.empty_table()
+        out = fn(*(t.to_pandas() for t in tables))
+        return pa.Table.from_pandas(out[names], schema=arrow_schema, preserve_index=False)
+
+    def grouped(table: pa.Table) -> pa.Table:
+        return run((table,))
+
+    def cogrouped(left: pa.Table, right: pa.Table) -> pa.Table:
+        return run((left, right))
+    return cogrouped if skip.__code__.co_argcount == 2 else grouped
+
+
+def _group_id(table: pa.Table, column: str = "_grp") -> int:
+    return table.column(column)[0].as_py()
+
+
 def _emit(interval_ms: int, out_columns: list[str]):
     def fn(rows: pd.DataFrame, last: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({c: pd.Series(dtype=rows[c].dtype if c in rows else "object") for c in out_columns})
@@ -353,12 +370,13 @@ def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_m
               .withColumn("_grp", F.when(short, F.lit(_SHORT)).otherwise(F.shiftright("_unit", block_bits)))
               .drop("_units"))
     by_group = routed.groupBy(*_BOOT, "_grp")
-    last = by_group.applyInPandas(_walk_top(interval_ms, only="_grp"), _LAST)
+    last = by_group.applyInArrow(_on_arrow(_walk_top(interval_ms), _LAST, lambda t: _group_id(t) != _SHORT), _LAST)
     if levels > 0:
-        blocks = by_group.applyInPandas(_compose(interval_ms, parent="_grp"), _SUMMARY)
+        blocks = by_group.applyInArrow(
+            _on_arrow(_compose(interval_ms, parent="_grp"), _SUMMARY, lambda t: _group_id(t) == _SHORT), _SUMMARY)
         entering = _last_through_levels(blocks, interval_ms, block_bits, levels - 1).withColumnRenamed("_unit", "_grp")
-        last = last.unionByName(by_group.cogroup(entering.groupBy(*_BOOT, "_grp"))
-                                .applyInPandas(_walk_down(interval_ms), _LAST))
+        down = _on_arrow(_walk_down(interval_ms), _LAST, lambda c, p: c.num_rows == 0 or p.num_rows == 0)
+        last = last.unionByName(by_group.cogroup(entering.groupBy(*_BOOT, "_grp")).applyInArrow(down, _LAST))
     out_schema = T.StructType([distinct.schema[c] for c in columns])
     return (by_chunk.cogroup(last.withColumnRenamed("_unit", "_chunk").groupBy(*_BOOT, "_chunk"))
             .applyInPandas(_emit(interval_ms, columns), out_schema))
@@ -371,9 +389,9 @@ def _last_through_levels(blocks: DataFrame, interval_ms: int, block_bits: int, l
         child = summaries[-1].withColumn("_parent", F.shiftright("_unit", block_bits))
         summaries.append(child.groupBy(*_BOOT, "_parent").applyInPandas(_compose(interval_ms), _SUMMARY))
     last = summaries[-1].groupBy(*_BOOT).applyInPandas(_walk_top(interval_ms), _LAST)
+    down = _on_arrow(_walk_down(interval_ms), _LAST, lambda c, p: c.num_rows == 0 or p.num_rows == 0)
     for child in reversed(summaries[:-1]):
         entering = last.withColumnRenamed("_unit", "_parent")
         last = (child.withColumn("_parent", F.shiftright("_unit", block_bits)).groupBy(*_BOOT, "_parent")
-                .cogroup(entering.groupBy(*_BOOT, "_parent"))
-                .applyInPandas(_walk_down(interval_ms), _LAST))
+                .cogroup(entering.groupBy(*_BOOT, "_parent")).applyInArrow(down, _LAST))
     return last
