@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from coldtrace.llm.decontamination import find_benchmark_text
 from coldtrace.llm.learning import remainder
+from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
 from coldtrace.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from coldtrace.llm.toxicity import fit_toxicity, score_toxicity
+from coldtrace.llm.web_archive import read_archives, write_archives
+from coldtrace.session import new_run_dir
 from coldtrace.sources.tables import read_table
 
 
@@ -43,3 +46,21 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     rules = fit_quality_rules(documents, read_table(spark, tables, "labels"))
     return apply_quality_rules(documents, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rule", "kept")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases in every document, their places, and the licences that it names or quotes."""
+    found = find_licenses(read_table(spark, tables, "documents").select("doc_id", "text"))
+    joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform("phrases", lambda m: m["first"])
+    every = F.concat("phrases", "notices")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(F.col("phrases")).alias("base_labels"), joined(every).alias("labels"),
+        F.coalesce(F.array_max(F.transform(every, lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every web page written to WARC archives in the shared folder and read back from them."""
+    archives = write_archives(read_table(spark, tables, "pages"), new_run_dir(spark, "archives"))
+    return read_archives(archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

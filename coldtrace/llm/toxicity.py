@@ -1,14 +1,16 @@
 """Toxicity scores from gradient-boosted trees over dense text features.
 
 The features say how dense insults are, how close they stand to a second person,
-and how much the text shouts, punctuates or disguises words. Trees are fitted on
-a bounded labelled sample, and an isotonic curve fitted on other labelled rows
+and how much the text shouts, punctuates or disguises words. The lexicon holds common
+insults and the beginnings of further words, learned from labelled texts in any
+language, so that inflected forms count. Trees are fitted on a bounded labelled sample, and an isotonic curve fitted on other labelled rows
 turns their output into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,11 +49,25 @@ _NOT_UPPER = bytes(set(range(256)) - set(range(65, 91)))
 _NOT_MARKS = bytes(set(range(256)) - set(b".,;:!?\"'()*#$%&-"))
 
 
-def describe(text: bytes, insults: frozenset[bytes], persons: frozenset[bytes], reach: int = 5) -> tuple[float, ...]:
+STEM_BYTES = range(4, 9)
+
+# Insults as whole words; first four bytes of learned stems -> the stems.
+Lexicon = tuple[frozenset[bytes], dict[bytes, tuple[bytes, ...]]]
+
+
+def lexicon(insults: Iterable[str], stems: Iterable[bytes]) -> Lexicon:
+    by_head: dict[bytes, tuple[bytes, ...]] = {}
+    for stem in stems:
+        by_head[stem[:4]] = (*by_head.get(stem[:4], ()), stem)
+    return frozenset(w.encode() for w in insults), by_head
+
+
+def describe(text: bytes, known: Lexicon, persons: frozenset[bytes], reach: int = 5) -> tuple[float, ...]:
     """The values of ``FEATURES`` for one text."""
     words = plain_words(text)
+    insults, stems = known
     n, size = max(len(words), 1), max(len(text), 1)
-    found = [i for i, w in enumerate(words) if w in insults]
+    found = [i for i, w in enumerate(words) if w in insults or w[:4] in stems and w.startswith(stems[w[:4]])]
     spoken = np.array([i for i, w in enumerate(words) if w in persons])
     near = 0
     if found and len(spoken):
@@ -66,26 +82,59 @@ def describe(text: bytes, insults: frozenset[bytes], persons: frozenset[bytes],
             float(max(map(len, _CAPITALS.findall(text)), default=0)))
 
 
-def toxicity_features(documents: DataFrame, text: str = "text", insults: list[str] | None = None) -> DataFrame:
+def toxicity_features(documents: DataFrame, known: Lexicon, text: str = "text") -> DataFrame:
     """Add the columns ``FEATURES``; a null text counts as empty."""
-    lexicon = frozenset(w.encode() for w in insults or INSULTS)
     persons = frozenset(w.encode() for w in SECOND_PERSON)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
     def described(texts: pa.Array) -> pa.Array:
-        columns = list(zip(*(describe(t, lexicon, persons) for t in text_bytes(texts)), strict=True)) or [()] * len(FEATURES)
+        columns = list(zip(*(describe(t, known, persons) for t in text_bytes(texts)), strict=True)) or [()] * len(FEATURES)
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], list(FEATURES))
 
     return with_fields(documents, described(F.col(quoted(text))), FEATURES)
 
 
+@F.arrow_udf("array<binary>")
+def _stems(texts: pa.Array) -> pa.Array:
+    found = []
+    for text in text_bytes(texts):
+        words = set(plain_words(text))
+        found.append(list({w[:size] for w in words for size in STEM_BYTES if len(w) >= size}))
+    return pa.array(found, pa.list_(pa.binary()))
+
+
+def learn_stems(sample: DataFrame, *, least: int = 4, purity: float = 0.95, candidates: int = 2_000) -> list[bytes]:
+    """Word beginnings that mark toxic texts of a labelled sample (columns ``doc_id``, ``text``, ``label``).
+
+    A candidate occurs in ``least`` toxic texts or more, and at least ``purity`` of the
+    texts that have it are toxic. Of those, each next stem is the one that explains most
+    toxic texts not explained yet, down to ``least``; words that merely come along with
+    insults in copies of one text explain nothing new and stay out.
+    """
+    listed = sample.select("doc_id", "label", F.explode(_stems("text")).alias("stem"))
+    counted = listed.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    pure = (counted.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts")))
+            .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(candidates).select("stem"))
+    marked = listed.where("label > 0").join(F.broadcast(pure), "stem").groupBy("stem").agg(F.collect_set("doc_id").alias("ids"))
+    left = {bytes(r.stem): set(r.ids) for r in marked.collect()}  # bounded by the sample and `candidates`
+    chosen = []
+    while left:
+        stem = max(left, key=lambda s: (len(left[s]), -len(s), s))
+        explained = left.pop(stem)
+        if len(explained) < least:
+            break
+        chosen.append(stem)
+        left = {s: rest for s, ids in left.items() if len(rest := ids - explained) >= least}
+    return chosen
+
+
 class ToxicityModel(NamedTuple):
     """Fitted trees and their calibration curve; ``constant`` instead where the labels hold one class only."""
 
     trees: GBTClassificationModel | None
     curve: IsotonicRegressionModel | None
     constant: float
-    insults: list[str] | None
+    known: Lexicon
 
 
 def _vector(described: DataFrame) -> DataFrame:
@@ -97,16 +146,18 @@ def _with_margin(trees: GBTClassificationModel, vectors: DataFrame) -> DataFrame
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, *, target: str = "toxic", chosen: Column | None = None,
-                 limit: int = 10_000, insults: list[str] | None = None) -> ToxicityModel:
+                 limit: int = 10_000, insults: Iterable[str] = tuple(INSULTS)) -> ToxicityModel:
     """Fit on at most ``limit`` labelled documents: three quarters for the trees, the rest for the curve.
 
     With labels of one class every score is that class; without labels it is 0.
     """
-    described = toxicity_features(labelled_sample(documents, labels, target, limit, chosen), "text", insults)
+    sample = labelled_sample(documents, labels, target, limit, chosen).persist()
+    known = lexicon(insults, learn_stems(sample))
     # Bounded: `limit` rows of a dozen numbers.
-    rows = described.select("doc_id", "label", *FEATURES).toPandas()
+    rows = toxicity_features(sample, known).select("doc_id", "label", *FEATURES).toPandas()
+    sample.unpersist()
     if rows["label"].nunique() < 2:
-        return ToxicityModel(None, None, float(rows["label"].max()) if len(rows) else 0.0, insults)
+        return ToxicityModel(None, None, float(rows["label"].max()) if len(rows) else 0.0, known)
     # By class and then by hashed id, so that each part holds its share of both classes.
     rows["order"] = pd.util.hash_array(rows.pop("doc_id").to_numpy())
     rows = rows.sort_values(["label", "order"], ignore_index=True).drop(columns="order")
@@ -115,7 +166,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, target: str = "toxi
                              for part in (rows[rows.index % 4 > 0], rows[rows.index % 4 == 0]))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=7).fit(training)
     curve = IsotonicRegression(featuresCol="margin").fit(_with_margin(trees, calibration).select("label", "margin"))
-    return ToxicityModel(trees, curve, 0.0, insults)
+    return ToxicityModel(trees, curve, 0.0, known)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -127,7 +178,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
     if model.trees is None:
         scored = rows.withColumn("score", F.lit(model.constant))
     else:
-        margins = _with_margin(model.trees, _vector(toxicity_features(rows, "text", model.insults)))
+        margins = _with_margin(model.trees, _vector(toxicity_features(rows, model.known)))
         scored = model.curve.transform(margins.select("row", "margin")).withColumn(
             "score", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)))
     others = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in ("score", "predicted")]
