@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.llm.decontamination import find_benchmark_text
+from coldtrace.llm.language_model import fit_language_model, score_likelihood
 from coldtrace.llm.learning import remainder
 from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
+from coldtrace.llm.quality_network import fit_quality_network, score_quality
 from coldtrace.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from coldtrace.llm.toxicity import fit_toxicity, score_toxicity
 from coldtrace.llm.web_archive import read_archives, write_archives
@@ -64,3 +66,20 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every web page written to WARC archives in the shared folder and read back from them."""
     archives = write_archives(read_table(spark, tables, "pages"), new_run_dir(spark, "archives"))
     return read_archives(archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document; a quarter of the documents, marked ``held_out``, lends no labels."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    network = fit_quality_network(documents, read_table(spark, tables, "labels"), chosen=remainder("doc_id", 4) != 2)
+    return score_quality(documents, network).select(
+        "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Likelihood of every document under a model of the others; a seventh, marked ``held_out``, is not learned from."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = fit_language_model(documents.where(remainder("doc_id", 7) != 2))
+    return score_likelihood(documents.select("doc_id", "text"), model).select(
+        "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
