@@ -10,8 +10,10 @@ from coldtrace.llm.language_model import fit_language_model, score_likelihood
 from coldtrace.llm.learning import remainder
 from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
+from coldtrace.llm.pieces import decode_documents, encode_documents
 from coldtrace.llm.quality_network import fit_quality_network, score_quality
 from coldtrace.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from coldtrace.llm.secrets import fit_secret_chain, tag_secrets
 from coldtrace.llm.toxicity import fit_toxicity, score_toxicity
 from coldtrace.llm.web_archive import read_archives, write_archives
 from coldtrace.session import new_run_dir
@@ -83,3 +85,21 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     return score_likelihood(documents.select("doc_id", "text"), model).select(
         "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document: how many of each pattern, and all spans with those that the chain model adds."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = tag_secrets(documents, fit_secret_chain(documents))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "secret")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its very text."""
+    encoded = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return decode_documents(encoded).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.expr("decoded <=> text").alias("restored"))
