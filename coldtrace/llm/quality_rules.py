@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from coldtrace.llm.learning import labelled_sample
 from coldtrace.llm.text import quoted, spaced_words, text_bytes, with_fields
@@ -86,7 +87,7 @@ def measure(text: bytes) -> tuple[int, ...]:
             occurrences(_UPPER), occurrences(_DIGITS), len(set(words)))
 
 
-@F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def _measured(texts: pa.Array) -> pa.Array:
     columns = list(zip(*map(measure, text_bytes(texts)), strict=True)) or [()] * len(COUNTS)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(COUNTS))

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from coldtrace.llm.text import quoted, with_fields
 
@@ -115,7 +116,7 @@ def redrawn(text: str, span: Span, draw: random.Random) -> str:
     return text[max(0, span.start - 40):span.start] + name + value + text[span.end:span.end + 20]
 
 
-@F.arrow_udf("array<array<long>>")
+@F.arrow_udf(ArrayType(ArrayType(LongType())))
 def _examples(texts: pa.Array) -> pa.Array:
     """Each run as one number per token: its features, and above them its tag by the patterns."""
     found = []

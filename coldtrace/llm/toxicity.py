@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from coldtrace.llm.learning import labelled_sample
 from coldtrace.llm.text import plain_words, quoted, text_bytes, with_fields
@@ -94,7 +95,7 @@ def toxicity_features(documents: DataFrame, known: Lexicon, text: str = "text")
     return with_fields(documents, described(F.col(quoted(text))), FEATURES)
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(BinaryType()))
 def _stems(texts: pa.Array) -> pa.Array:
     found = []
     for text in text_bytes(texts):
