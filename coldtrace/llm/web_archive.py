@@ -159,7 +159,8 @@ def write_archives(pages: DataFrame, folder: str, *, page_id: str = "page_id", u
         store, place = _store(folder)
         name = f"{uuid.uuid4().hex}.warc.zst"
         store.create_dir(place, recursive=True)
-        with store.open_output_stream(f"{place}/{name}") as out:
+        # The records are compressed here already; the name's ending would make Arrow do so again.
+        with store.open_output_stream(f"{place}/{name}", compression=None) as out:
             written = write_archive((r for part in ([first], encoded) for r in part), out)
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [written]})
 
@@ -184,7 +185,7 @@ def read_archives(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
         for path in (p for b in batches for p in b.column(0).to_pylist()):
             store, place = _store(path)
             rows, size = [], 0
-            with store.open_input_stream(place) as file:
+            with store.open_input_stream(place, compression=None) as file:
                 for row in read_archive(file):
                     rows.append(row if payloads else (*row[:-1], None))
                     size += 200 + len(rows[-1][-1] or b"")
