@@ -31,7 +31,8 @@ from coldtrace.llm.text import free_name, quoted, with_fields
 SPACE = "▁"
 MARK = "\udc81"  # stands for a literal SPACE character while encoding; no valid text has it
 CHUNK = 32_768  # characters; longer texts are cut
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+BATCH_ROWS = 1_000  # texts and their ids that a worker holds at a time
 
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 _START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
@@ -53,6 +54,7 @@ class Coder:
         self.longest = max(map(len, self.ids))
         self.first_byte = self.library.piece_to_id("<0x00>")
         self.words: dict[str, list[int]] = {}
+        self.numbers = list(range(len(self.library)))  # one object per id, however many words have it
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def prepared(self, text: str) -> str:
@@ -73,7 +75,8 @@ class Coder:
                 new = list(set(words))
             own = [w for w in new if MARK in w or w == SPACE]  # the library would read a blank, or nothing
             plain = [w for w in new if MARK not in w and w != SPACE]
-            self.words.update(zip(plain, self.library.encode([w[1:].replace(SPACE, " ") for w in plain], num_threads=1), strict=True))
+            for word, ids in zip(plain, self.library.encode([w[1:].replace(SPACE, " ") for w in plain], num_threads=1), strict=True):
+                self.words[word] = [self.numbers[i] for i in ids]
             for word in own:
                 self.words[word] = [i for piece in self.merge(word) for i in self.piece_ids(piece)]
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
@@ -166,6 +169,11 @@ def default_model() -> str:
 
 
 def _model(frame: DataFrame, path: str | None):
+    """The piece model for the workers. Also keeps the session's Arrow batches to ``BATCH_ROWS``."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    settings = frame.sparkSession.conf
+    if not 0 < int(settings.get(rows)) <= BATCH_ROWS:
+        settings.set(rows, str(BATCH_ROWS))
     with open(path or default_model(), "rb") as file:  # half a megabyte, sent to the workers
         return frame.sparkSession.sparkContext.broadcast(file.read())
 
@@ -251,7 +259,7 @@ def decode_documents(encoded: DataFrame, *, pieces: str = "pieces", text: str =
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        for ids in batches:
-            yield pa.array([None if i is None else library.decode(i) for i in ids.to_pylist()], pa.string())
+        for ids in batches:  # one text's ids at a time: as Python numbers they take nine times their room
+            yield pa.array([library.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
 
     return with_fields(encoded, F.struct(decoded(F.col(quoted(pieces))).alias(text)), (text,))
