@@ -57,6 +57,24 @@ def rfc3339_or_epoch_time(c: Column | str) -> Column:
             .when(col.rlike(_RFC3339), F.upper(col).try_cast("timestamp")))
 
 
+def position_order(c: Column | str) -> Column:
+    """A value that sorts position-log times, whatever their size; null if unreadable.
+
+    Epoch seconds can have more digits than any number type or timestamp holds,
+    so whole seconds are compared by their count of digits, then by the digits.
+    """
+    col = _col(c)
+    micros = F.unix_micros(F.when(col.rlike(_RFC3339), F.upper(col).try_cast("timestamp")))
+    second = F.lit(1_000_000)
+
+    def order(digits: Column, rest: Column) -> Column:
+        return F.struct(F.length(digits).alias("size"), digits.alias("digits"), rest.alias("micros"))
+
+    return (F.when(col.rlike(_DIGITS), order(F.regexp_replace(col, "^0+(?=.)", ""), F.lit(0).cast("long")))
+            .when(micros >= 0, order(F.floor(micros / second).cast("string"), micros % second))
+            .when(micros < 0, F.struct(F.lit(0).alias("size"), F.lit("").alias("digits"), micros.alias("micros"))))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)

@@ -33,8 +33,8 @@ def _flag_text(f: Column) -> Column:
     return F.coalesce(as_boolean(f), F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False)))
 
 
-def extract_telemetry(parsed: DataFrame, dialect: str = "bridge") -> DataFrame:
-    """Typed staging rows from messages with a ``_json`` variant column."""
+def extract_telemetry(parsed: DataFrame, dialect: str = "bridge", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staging rows from messages with a ``_json`` variant column; columns named in ``keep`` follow them."""
     if dialect not in ("bridge", "lenient"):
         raise ValueError(f"unknown dialect {dialect!r}")
     v = F.col("_json")
@@ -60,6 +60,7 @@ def extract_telemetry(parsed: DataFrame, dialect: str = "bridge") -> DataFrame:
         num("longitude").alias("longitude"),
         F.coalesce(as_integer(field(v, "timestamp")), F.lit(0).cast("long")).alias("timestamp"),
         F.col("arrived_at").alias("ingested_at"),
+        *keep,
     )
 
 
@@ -72,3 +73,11 @@ def location_feed(parsed: DataFrame) -> DataFrame:
         F.coalesce(as_number(field(v, "longitude")), F.lit(0.0)).alias("longitude"),
         utc_micros_text("arrived_at").alias("arrived_text"),
     )
+
+
+def as_telemetry(rows: DataFrame) -> DataFrame:
+    """Typed staging rows in the columns of the telemetry table, with ``first_arrived_at`` as a time and any further columns."""
+    renamed = rows.withColumn("first_arrived_at", F.col("ingested_at")).withColumn("ingested_at", utc_micros_text("ingested_at"))
+    for flag, column in (("is_shock", "ml_shock_prediction"), ("is_spoil", "ml_spoilage_risk")):
+        renamed = renamed.withColumn(flag, F.col(flag).cast("string")).withColumnRenamed(flag, column)
+    return renamed.withColumnRenamed("road_surface", "ml_road_surface")

@@ -160,3 +160,14 @@ def group_map_color(trucks: DataFrame, by: list[str]) -> DataFrame:
     agg = trucks.groupBy(*by).agg(selected_value(F.col("status")).alias("_status"),
                                   F.avg("avg_temp").alias("_avg_temp"))
     return agg.select(*by, map_color(F.col("_status"), F.col("_avg_temp")).alias("color"))
+
+
+def status_color_by_group(spoil: DataFrame, trucks: DataFrame, groupings: tuple[str, ...] = ("cargo_type", "region", "route")) -> DataFrame:
+    """The status colour of every group of trucks, for each grouping of the register.
+
+    Trucks count that have a verdict, a register entry or both; those without a value form the group null.
+    """
+    known = spoil.select("device_id", "status").join(trucks.select("device_id", *groupings), "device_id", "full")
+    groups = known.select("status", F.explode(F.array(*(
+        F.struct(F.lit(g).alias("grouping"), F.col(g).alias("group_value")) for g in groupings))).alias("g")).select("g.*", "status")
+    return status_color(groups, ["grouping", "group_value"])

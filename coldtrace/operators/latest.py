@@ -1,19 +1,19 @@
 """Latest rows per truck, and the map and ticker views built on them.
 
 "Latest" keeps every row at a truck's greatest time: ties (two positions in
-the same second) and repeated lines all survive, so this is ``rank() == 1``,
-not ``row_number``. Spark plans the filtered rank as a window group limit that
-runs once before the shuffle (each task keeps only its own rank-1 rows per
-truck) and once after it, so a truck with many rows sends only its local
-latest rows across the network.
+the same second) and repeated lines all survive. Each truck's greatest time
+comes from an aggregate that tasks prepare before the shuffle; joining it back
+needs no truck's rows in one place, so the many rows of a truck that all tie
+can be split over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.functions import exact_flag, format_gps, rfc3339_or_epoch_time
+from coldtrace.functions import exact_flag, format_gps, position_order
+from coldtrace.operators.copies import repeat_rows
 
 MARKER_ALERT, MARKER_OK = "red", "green"
 
@@ -22,22 +22,17 @@ def latest_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
     """Every row whose ``order`` equals the greatest non-null ``order`` of its ``key``.
 
     Rows with a null ``order`` are ignored; a null key is one group of its own.
-    Nulls sort last and are dropped after ranking, so the ordering value is
-    computed once per row (a filter before the window would be pushed into
-    the scan and evaluate it twice).
     """
-    w = Window.partitionBy(key).orderBy(F.col("_order").desc_nulls_last())
-    return (df.withColumn("_order", order)
-              .withColumn("_rank", F.rank().over(w))
-              .where((F.col("_rank") == 1) & F.col("_order").isNotNull())
-              .drop("_rank", "_order"))
+    ordered = df.withColumn("_order", order)
+    best = ordered.groupBy(F.col(key).alias("_key")).agg(F.max("_order").alias("_best"))
+    latest = F.col(key).eqNullSafe(F.col("_key"))
+    return ordered.join(best, latest).where(F.col("_order") == F.col("_best")).drop("_order", "_key", "_best")
 
 
 def latest_positions(locations: DataFrame) -> DataFrame:
     """Each truck's position rows at its greatest readable time (epoch digits or RFC 3339)."""
-    return (latest_rows(locations.withColumn("_time", rfc3339_or_epoch_time("timestamp")), "device_id",
-                        F.col("_time"))
-            .select("device_id", "latitude", "longitude", "timestamp"))
+    return latest_rows(locations, "device_id", position_order("timestamp")).select(
+        "device_id", "latitude", "longitude", "timestamp")
 
 
 def latest_readings(t: DataFrame) -> DataFrame:
@@ -63,14 +58,10 @@ def fleet_map_from_readings(locations: DataFrame, readings: DataFrame) -> DataFr
     """``fleet_map`` with each truck's latest readings already at hand."""
     alert = exact_flag("ml_shock_prediction") | exact_flag("ml_spoilage_risk")
     colours = (readings.where(F.col("device_id").isNotNull())
-                       .groupBy("device_id")
-                       .agg(F.count_if(alert).cast("int").alias("_red"),
-                            F.count_if(~alert).cast("int").alias("_green")))
-    joined = latest_positions(locations).join(colours, "device_id", "left")
-    markers = F.when(F.col("_red").isNotNull(),
-                     F.concat(F.array_repeat(F.lit(MARKER_ALERT), F.col("_red")),
-                              F.array_repeat(F.lit(MARKER_OK), F.col("_green"))))
-    return joined.select("device_id", "latitude", "longitude", F.explode_outer(markers).alias("marker_color"))
+                       .groupBy("device_id", F.when(alert, MARKER_ALERT).otherwise(MARKER_OK).alias("marker_color"))
+                       .agg(F.count(F.lit(1)).alias("_pairs")))
+    joined = latest_positions(locations).select("device_id", "latitude", "longitude").join(colours, "device_id", "left")
+    return repeat_rows(joined.withColumn("_pairs", F.coalesce("_pairs", F.lit(1).cast("long"))), "_pairs")
 
 
 def gps_ticker(locations: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from coldtrace.functions import epoch_to_time, exact_flag, format_usd, nan_to_null
 from coldtrace.operators import dashboard, forecast
 from coldtrace.operators.cleaning import sync_delay
+from coldtrace.operators.copies import repeat_rows
 from coldtrace.operators.latest import latest_rows
 
 ROLLUPS = ("per_device", "per_label", "sync", "regression", "alerts", "latest_readings")
@@ -131,5 +132,4 @@ def views(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def expand_latest_readings(latest: DataFrame) -> DataFrame:
     """Latest readings with repeats restored."""
-    return (latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                  .select(*_READING))
+    return repeat_rows(latest.select(*_READING, "_copies"), "_copies")

@@ -3,36 +3,26 @@ the publish throttle.
 
 Both follow one truck's samples in ``(boot_no, uptime_ms)`` order and restart
 at each boot. A window over ``(device_id, boot_no)`` would send a whole boot of
-a busy truck to one task, so both are computed as chunked scans:
-
-1. Copies of a sample (same device, boot and uptime) are collapsed first with a
-   hash aggregate, which combines map-side, and regenerated at the end.
-2. Each boot's time line is cut into chunks of ``chunk_ms``. A chunk holds at
-   most ``chunk_ms`` distinct samples (uptime is in whole milliseconds), which
-   bounds every per-chunk group.
-3. Each chunk is summarised independently (the latch's last event, the
-   throttle's entry-to-exit table). A boot with at most ``2**block_bits``
-   chunks has its summaries walked in order in one group. A longer boot has its
-   summaries combined in blocks of ``2**block_bits`` units per level, up
-   ``levels`` levels; its few top-level blocks are walked in order, and the
-   state entering every block is handed down level by level to every chunk.
-4. The state entering each chunk is applied inside the chunk.
-
-With the default 4096-unit blocks and three levels, every group holds at most
-4096 units, and a boot has at most about 230 top-level blocks for any int64
-uptime, however long the boot or busy the truck.
+a busy truck to one task, so both are computed in three steps:
+
+1. Each boot's time line is cut into chunks of ``chunk_ms``, and each chunk is
+   summarised by itself (the latch's last event, the throttle's table from the
+   first to the last publication). A chunk holds at most ``chunk_ms`` distinct
+   samples, since uptime is in whole milliseconds and copies are collapsed first.
+2. The summaries of a boot are followed in order. Ten years of uptime are about
+   526,000 chunks.
+3. The state that enters each chunk is applied inside the chunk.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from coldtrace.operators.copies import repeat_rows
 from coldtrace.operators.scoring import is_shock_expr
 
 # Display latch: a calm sample clears the latch when uptime mod 5000 ms is below 100 ms.
@@ -42,9 +32,6 @@ LATCH_RESET_MS = 100
 PUBLISH_INTERVAL_MS = 10000
 # Chunk length of the parallel scans (10 minutes of uptime).
 CHUNK_MS = 600_000
-# Units per block (as a power of two) and number of block levels above the chunks.
-BLOCK_BITS = 12
-LEVELS = 3
 
 _KEY = ["device_id", "boot_no", "uptime_ms"]
 _BOOT = ["device_id", "boot_no"]
@@ -59,61 +46,8 @@ def collapse_copies(samples: DataFrame, columns: list[str]) -> DataFrame:
     return samples.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_copies"), *aggs)
 
 
-def restore_copies(df: DataFrame) -> DataFrame:
-    """Repeat each collapsed row ``_copies`` times, generated in place without a join."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
-
-
-def _split_long_boots(units: DataFrame, block_bits: int, counted: F.Column | None = None):
-    """(short, long): rows of boots with at most / more than ``2**block_bits`` units.
-
-    ``counted`` selects the rows that count as one unit each (all rows if None).
-    """
-    ones = F.lit(1) if counted is None else F.when(counted, F.lit(1))
-    sizes = units.groupBy(*_BOOT).agg(F.count(ones).alias("_units"))
-    tagged = units.join(sizes, _BOOT)
-    short = F.col("_units") <= F.lit(1 << block_bits)
-    return tagged.where(short).drop("_units"), tagged.where(~short).drop("_units")
-
-
-def _latch_carry(last_in_chunk: DataFrame, block_bits: int, levels: int) -> DataFrame:
-    """Per chunk, the last latch event before it in its boot (null if none)."""
-    short, long = _split_long_boots(last_in_chunk, block_bits)
-    before = Window.partitionBy(*_BOOT).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    direct = short.select(*_BOOT, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return direct.unionByName(_latch_carry_levels(long, block_bits, levels))
-
-
-def _latch_carry_levels(last_in_chunk: DataFrame, block_bits: int, levels: int) -> DataFrame:
-    """Per chunk of a long boot, the last latch event before it in its boot.
-
-    ``last_in_chunk`` has one row per chunk with its last event ``_last``.
-    Each level keeps the last event of every block; the top blocks of a boot
-    are scanned in order, and each lower level takes the last event among its
-    earlier siblings, else the carry into its block.
-    """
-    tables = [last_in_chunk.withColumnRenamed("_chunk", "_unit")]
-    for _ in range(levels):
-        child = tables[-1].withColumn("_parent", F.shiftright("_unit", block_bits))
-        tables.append(child.groupBy(*_BOOT, "_parent")
-                      .agg(F.max_by("_last", F.when(F.col("_last").isNotNull(), F.col("_unit"))).alias("_last"))
-                      .withColumnRenamed("_parent", "_unit"))
-    before = Window.partitionBy(*_BOOT).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
-    carry = tables[-1].select(*_BOOT, "_unit", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    for child in reversed(tables[:-1]):
-        siblings = (Window.partitionBy(*_BOOT, "_parent").orderBy("_unit")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-        into_parent = carry.select(*_BOOT, F.col("_unit").alias("_parent"), F.col("_carry").alias("_into"))
-        carry = (child.withColumn("_parent", F.shiftright("_unit", block_bits))
-                 .join(into_parent, [*_BOOT, "_parent"], "left")
-                 .select(*_BOOT, "_unit", F.coalesce(F.last("_last", ignorenulls=True).over(siblings),
-                                                     F.col("_into")).alias("_carry")))
-    return carry.withColumnRenamed("_unit", "_chunk")
-
-
 def shock_latch(samples: DataFrame, period_ms: int = LATCH_PERIOD_MS, reset_ms: int = LATCH_RESET_MS,
-                chunk_ms: int = CHUNK_MS, keep: list[str] | None = None,
-                block_bits: int = BLOCK_BITS, levels: int = LEVELS) -> DataFrame:
+                chunk_ms: int = CHUNK_MS, keep: list[str] | None = None) -> DataFrame:
     """Adds is_shock and latched: set by a shock, cleared by a calm sample with
     ``uptime_ms % period_ms < reset_ms``, otherwise held; false at each boot.
 
@@ -131,42 +65,26 @@ def shock_latch(samples: DataFrame, period_ms: int = LATCH_PERIOD_MS, reset_ms:
     last_in_chunk = (distinct.groupBy(*_BOOT, "_chunk")
                      .agg(F.max_by("_event", F.when(F.col("_event").isNotNull(), F.col("uptime_ms")))
                           .alias("_last")))
-    carry = _latch_carry(last_in_chunk, block_bits, levels)
+    before = Window.partitionBy(*_BOOT).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_chunk.select(*_BOOT, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     within = (Window.partitionBy(*_BOOT, "_chunk").orderBy("uptime_ms")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     latched = (distinct.join(carry, [*_BOOT, "_chunk"], "left")
                .withColumn("latched", F.coalesce(F.last("_event", ignorenulls=True).over(within),
                                                  F.col("_carry"), F.lit(False)))
                .drop("_event", "_carry", "_chunk"))
-    return restore_copies(latched)
+    return repeat_rows(latched, "_copies")
 
 
 # --- Throttle ---------------------------------------------------------------
 
-# One option of a unit (a chunk or a block of units): if the unit's first
-# publication is _entry, its last publication is _exit. Every unit also has one
-# _none option, taken when no entry qualifies; with _pass it publishes nothing
-# and the last publication time passes through unchanged.
-_SUMMARY = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("boot_no", T.IntegerType()),
-    T.StructField("_unit", T.LongType()),
-    T.StructField("_none", T.BooleanType()),
-    T.StructField("_entry", T.LongType()),
-    T.StructField("_pass", T.BooleanType()),
-    T.StructField("_exit", T.LongType()),
-])
-
-# Group id of a whole short boot, in place of a block id.
-_SHORT = -1
+# If a chunk's first publication is _entry, its last one is _exit.
+_SUMMARY = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("boot_no", T.IntegerType()),
+                         T.StructField("_chunk", T.LongType()), T.StructField("_entry", T.LongType()),
+                         T.StructField("_exit", T.LongType())])
 
-# The last publication time before a unit starts.
-_LAST = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("boot_no", T.IntegerType()),
-    T.StructField("_unit", T.LongType()),
-    T.StructField("_last", T.LongType()),
-])
+# The first sample published in a chunk.
+_FIRST = T.StructType(_SUMMARY.fields[:4])
 
 
 def greedy_run(uptimes: np.ndarray, start_index: int, interval_ms: int) -> list[int]:
@@ -182,167 +100,52 @@ def greedy_run(uptimes: np.ndarray, start_index: int, interval_ms: int) -> list[
         cur = uptimes[nxt]
 
 
-def _entry_candidates(uptimes: np.ndarray, chunk_start: int, interval_ms: int) -> np.ndarray:
-    """Indexes that can be a chunk's first emission.
+def _summarise(interval_ms: int, chunk_ms: int):
+    """A chunk's last publication for each sample that can be its first.
 
-    The previous emission lies before the chunk, so the threshold it sets is
-    at most ``chunk_start + interval_ms``: the first emission is a sample
-    below that bound, or the first sample at or after it.
+    The publication before the chunk lies before its start, so the first one in it is a
+    sample within ``interval_ms`` of the start, or the first sample after that.
     """
-    bound = int(np.searchsorted(uptimes, chunk_start + interval_ms, side="left"))
-    return np.arange(min(bound + 1, len(uptimes)))
-
-
-def _summary_frame(device_id, boot_no, unit, entries, exits, none_pass: bool, none_exit: int) -> pd.DataFrame:
-    n = len(entries)
-    return pd.DataFrame({
-        "device_id": device_id, "boot_no": boot_no, "_unit": np.full(n + 1, unit, dtype=np.int64),
-        "_none": np.r_[np.zeros(n, dtype=bool), True],
-        "_entry": np.r_[np.asarray(entries, dtype=np.int64), 0],
-        "_pass": np.r_[np.zeros(n, dtype=bool), none_pass],
-        "_exit": np.r_[np.asarray(exits, dtype=np.int64), none_exit]})
-
-
-def _chunk_summary(interval_ms: int, chunk_ms: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         u = np.sort(pdf["uptime_ms"].to_numpy(dtype=np.int64))
         chunk = int(pdf["_chunk"].iloc[0])
-        cands = _entry_candidates(u, chunk * chunk_ms, interval_ms)
-        exits = [int(u[greedy_run(u, int(i), interval_ms)[-1]]) for i in cands]
-        return _summary_frame(pdf["device_id"].iloc[0], pdf["boot_no"].iloc[0], chunk, u[cands], exits, True, 0)
+        firsts = u[:int(np.searchsorted(u, chunk * chunk_ms + interval_ms, side="left")) + 1]
+        exits = [int(u[greedy_run(u, i, interval_ms)[-1]]) for i in range(len(firsts))]
+        return pd.DataFrame({"device_id": pdf["device_id"].iloc[0], "boot_no": pdf["boot_no"].iloc[0],
+                             "_chunk": chunk, "_entry": firsts, "_exit": exits})
     return fn
 
 
-class _Unit:
-    """A unit's options: entries ascending with their exits, and the none option."""
-
-    __slots__ = ("unit", "entries", "exits", "none_pass", "none_exit")
-
-    def __init__(self, unit, entries, exits, none_pass, none_exit):
-        self.unit, self.entries, self.exits = unit, entries, exits
-        self.none_pass, self.none_exit = none_pass, none_exit
-
-    def step(self, last: np.ndarray, fresh: np.ndarray, interval_ms: int) -> np.ndarray:
-        """Last publication after this unit for each incoming ``last``.
-
-        ``fresh`` marks states known to be at least ``interval_ms`` before the
-        unit's first sample, which therefore takes the first entry.
-        """
-        pos = np.searchsorted(self.entries, last + interval_ms, side="left")
-        pos[fresh] = 0
-        hit = pos < len(self.entries)
-        taken = self.exits[np.minimum(pos, len(self.entries) - 1)]
-        skipped = last if self.none_pass else np.full_like(last, self.none_exit)
-        return np.where(hit, taken, skipped)
-
-
-def _units(pdf: pd.DataFrame) -> list[_Unit]:
-    """The units of one group in order; each has real options, then its one none option."""
-    pdf = pdf.sort_values(["_unit", "_none", "_entry"], kind="stable")
-    unit = pdf["_unit"].to_numpy(dtype=np.int64)
-    entry = pdf["_entry"].to_numpy(dtype=np.int64)
-    exit_ = pdf["_exit"].to_numpy(dtype=np.int64)
-    passes = pdf["_pass"].to_numpy(dtype=bool)
-    cuts = np.flatnonzero(np.diff(unit)) + 1
-    starts, ends = np.r_[0, cuts], np.r_[cuts, len(unit)]
-    return [_Unit(int(unit[a]), entry[a:b - 1], exit_[a:b - 1], bool(passes[b - 1]), int(exit_[b - 1]))
-            for a, b in zip(starts, ends)]
-
-
-def _compose(interval_ms: int, parent: str = "_parent"):
-    """Summary of a block from the summaries of its units, walking every option at once.
-
-    The block id is the ``parent`` column. The block's options are those of
-    its first unit. When that unit publishes nothing, the incoming time is at
-    or before the unit's start, so the next unit (a whole chunk later) takes
-    its first entry.
-    """
+def _follow(interval_ms: int):
+    """The first publication in each chunk of a boot, from the summaries in order; the last time sent starts at 0."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        block = int(pdf[parent].iloc[0])
-        units = _units(pdf)
-        first, rest = units[0], units[1:]
-        last = np.r_[first.exits, first.none_exit].astype(np.int64)
-        fresh = np.r_[np.zeros(len(first.exits), dtype=bool), first.none_pass]
-        for unit in rest:
-            last = unit.step(last, fresh, interval_ms)
-            fresh = np.zeros(len(last), dtype=bool)
-        none_pass = first.none_pass and not rest
-        return _summary_frame(pdf["device_id"].iloc[0], pdf["boot_no"].iloc[0], block,
-                              first.entries, last[:-1], none_pass, 0 if none_pass else int(last[-1]))
+        pdf = pdf.sort_values("_entry")  # entries rise with their chunks
+        entries, exits = pdf["_entry"].to_numpy(), pdf["_exit"].to_numpy()
+        ends = np.searchsorted(pdf["_chunk"].to_numpy(), pdf["_chunk"].to_numpy(), side="right")
+        taken, at, last = [], 0, 0
+        while at < len(entries):
+            end = int(ends[at])
+            first = at + int(np.searchsorted(entries[at:end], last + interval_ms, side="left"))
+            if first < end:
+                taken.append(first)
+                last = int(exits[first])
+            at = end
+        return pdf.iloc[taken][_FIRST.names]
     return fn
 
 
-def _last_frame(device_id, boot_no, units: list[_Unit], start: int, interval_ms: int) -> pd.DataFrame:
-    lasts = []
-    last = np.array([start], dtype=np.int64)
-    never = np.zeros(1, dtype=bool)
-    for unit in units:
-        lasts.append(int(last[0]))
-        last = unit.step(last, never, interval_ms)
-    return pd.DataFrame({"device_id": device_id, "boot_no": boot_no,
-                         "_unit": np.array([u.unit for u in units], dtype=np.int64),
-                         "_last": np.array(lasts, dtype=np.int64)})
-
-
-def _walk_top(interval_ms: int):
-    """Last publication entering each unit of a whole boot, in order; it starts at 0."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _last_frame(pdf["device_id"].iloc[0], pdf["boot_no"].iloc[0], _units(pdf), 0, interval_ms)
-    return fn
-
-
-def _walk_down(interval_ms: int):
-    """Last publication entering each unit of a block, from the time entering the block."""
-    def fn(children: pd.DataFrame, parent: pd.DataFrame) -> pd.DataFrame:
-        return _last_frame(children["device_id"].iloc[0], children["boot_no"].iloc[0], _units(children),
-                           int(parent["_last"].iloc[0]), interval_ms)
-    return fn
-
-
-def _on_arrow(fn, schema: T.StructType, skip):
-    """A grouped Arrow function running the pandas function ``fn``.
-
-    A group (or pair of cogroups) for which ``skip`` is true gives no rows and
-    is never converted to pandas: the routed passes below see every group but
-    work on only some of them.
-    """
-    arrow_schema = to_arrow_schema(schema)
-    names = [f.name for f in schema.fields]
-
-    def run(tables: tuple[pa.Table, ...]) -> pa.Table:
-        if skip(*tables):
-            return arrow_schema.empty_table()
-        out = fn(*(t.to_pandas() for t in tables))
-        return pa.Table.from_pandas(out[names], schema=arrow_schema, preserve_index=False)
-
-    def grouped(table: pa.Table) -> pa.Table:
-        return run((table,))
-
-    def cogrouped(left: pa.Table, right: pa.Table) -> pa.Table:
-        return run((left, right))
-    return cogrouped if skip.__code__.co_argcount == 2 else grouped
-
-
-def _group_id(table: pa.Table, column: str = "_grp") -> int:
-    return table.column(column)[0].as_py()
-
-
-def _emit(interval_ms: int, out_columns: list[str]):
-    def fn(rows: pd.DataFrame, last: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({c: pd.Series(dtype=rows[c].dtype if c in rows else "object") for c in out_columns})
-        if rows.empty or last.empty:
-            return empty
-        rows = rows.sort_values("uptime_ms", kind="stable").reset_index(drop=True)
+def _publish(interval_ms: int):
+    """The samples published in a chunk, from the first one on."""
+    def fn(rows: pd.DataFrame, first: pd.DataFrame) -> pd.DataFrame:
+        if first.empty:
+            return rows.iloc[:0][_KEY]
+        rows = rows.sort_values("uptime_ms")
         u = rows["uptime_ms"].to_numpy(dtype=np.int64)
-        first = int(np.searchsorted(u, int(last["_last"].iloc[0]) + interval_ms, side="left"))
-        if first >= len(u):
-            return empty
-        return rows.iloc[greedy_run(u, first, interval_ms)][out_columns]
+        return rows.iloc[greedy_run(u, int(np.searchsorted(u, int(first["_entry"].iloc[0]))), interval_ms)][_KEY]
     return fn
 
 
-def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_ms: int = CHUNK_MS,
-             block_bits: int = BLOCK_BITS, levels: int = LEVELS) -> DataFrame:
+def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Samples a device publishes: greedy, one per ``interval_ms`` since the last one published.
 
     Per device and boot the last published uptime starts at 0; a sample is
@@ -350,48 +153,16 @@ def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_m
     collapsed) is published at most once. Returns the published samples with
     all their columns.
 
-    A sample below ``interval_ms`` is never published, so chunks before uptime
-    0 are left out; every later chunk starts at or after the last publication
-    before it, which is what lets blocks be summarised independently.
+    Only keys go through Python; the published ones are then looked up in ``samples``.
     """
     if interval_ms <= 0 or chunk_ms < interval_ms:
         raise ValueError("need 0 < interval_ms <= chunk_ms")
-    columns = samples.columns
-    # One shuffle by chunk serves the chunk summaries, the boot sizes and the emission.
-    distinct = (collapse_copies(samples.where(F.col("uptime_ms") >= 0), columns).drop("_copies")
-                .withColumn("_chunk", F.floor(F.col("uptime_ms") / F.lit(chunk_ms)).cast("long"))
-                .repartition(*_BOOT, "_chunk"))
-    by_chunk = distinct.groupBy(*_BOOT, "_chunk")
-    chunks = by_chunk.applyInPandas(_chunk_summary(interval_ms, chunk_ms), _SUMMARY)
-    sizes = by_chunk.count().groupBy(*_BOOT).agg(F.count(F.lit(1)).alias("_units"))
-    # A short boot is one group (-1); a long boot is grouped by level-1 block.
-    short = F.lit(levels == 0) | (F.col("_units") <= F.lit(1 << block_bits))
-    routed = (chunks.join(sizes, _BOOT)
-              .withColumn("_grp", F.when(short, F.lit(_SHORT)).otherwise(F.shiftright("_unit", block_bits)))
-              .drop("_units"))
-    by_group = routed.groupBy(*_BOOT, "_grp")
-    last = by_group.applyInArrow(_on_arrow(_walk_top(interval_ms), _LAST, lambda t: _group_id(t) != _SHORT), _LAST)
-    if levels > 0:
-        blocks = by_group.applyInArrow(
-            _on_arrow(_compose(interval_ms, parent="_grp"), _SUMMARY, lambda t: _group_id(t) == _SHORT), _SUMMARY)
-        entering = _last_through_levels(blocks, interval_ms, block_bits, levels - 1).withColumnRenamed("_unit", "_grp")
-        down = _on_arrow(_walk_down(interval_ms), _LAST, lambda c, p: c.num_rows == 0 or p.num_rows == 0)
-        last = last.unionByName(by_group.cogroup(entering.groupBy(*_BOOT, "_grp")).applyInArrow(down, _LAST))
-    out_schema = T.StructType([distinct.schema[c] for c in columns])
-    return (by_chunk.cogroup(last.withColumnRenamed("_unit", "_chunk").groupBy(*_BOOT, "_chunk"))
-            .applyInPandas(_emit(interval_ms, columns), out_schema))
-
-
-def _last_through_levels(blocks: DataFrame, interval_ms: int, block_bits: int, levels: int) -> DataFrame:
-    """Last publication entering each level-1 block of long boots, through ``levels`` more levels."""
-    summaries = [blocks]
-    for _ in range(levels):
-        child = summaries[-1].withColumn("_parent", F.shiftright("_unit", block_bits))
-        summaries.append(child.groupBy(*_BOOT, "_parent").applyInPandas(_compose(interval_ms), _SUMMARY))
-    last = summaries[-1].groupBy(*_BOOT).applyInPandas(_walk_top(interval_ms), _LAST)
-    down = _on_arrow(_walk_down(interval_ms), _LAST, lambda c, p: c.num_rows == 0 or p.num_rows == 0)
-    for child in reversed(summaries[:-1]):
-        entering = last.withColumnRenamed("_unit", "_parent")
-        last = (child.withColumn("_parent", F.shiftright("_unit", block_bits)).groupBy(*_BOOT, "_parent")
-                .cogroup(entering.groupBy(*_BOOT, "_parent")).applyInArrow(down, _LAST))
-    return last
+    # A sample below `interval_ms` is never published, so chunks before uptime 0 are left out.
+    keys = (samples.where(F.col("uptime_ms") >= 0).select(*_KEY).distinct()
+            .withColumn("_chunk", F.floor(F.col("uptime_ms") / F.lit(chunk_ms)).cast("long"))
+            .repartition(*_BOOT, "_chunk"))
+    by_chunk = keys.groupBy(*_BOOT, "_chunk")
+    first = by_chunk.applyInPandas(_summarise(interval_ms, chunk_ms), _SUMMARY).groupBy(*_BOOT).applyInPandas(_follow(interval_ms), _FIRST)
+    schema = T.StructType([keys.schema[c] for c in _KEY])
+    published = by_chunk.cogroup(first.groupBy(*_BOOT, "_chunk")).applyInPandas(_publish(interval_ms), schema)
+    return collapse_copies(samples.join(published, _KEY, "left_semi"), samples.columns).select(*samples.columns)

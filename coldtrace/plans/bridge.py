@@ -9,7 +9,7 @@ from coldtrace.functions.text import TELEMETRY_TOPIC_PREFIX
 from coldtrace.functions.time import utc_micros_text
 from coldtrace.operators import bridge
 from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import write_location_log, write_staging
+from coldtrace.sinks.files import replace_table, write_location_log
 from coldtrace.sources import messages as msg
 from coldtrace.sources.tables import read_table
 
@@ -90,21 +90,13 @@ def extract_telemetry_lenient(spark: SparkSession, tables_dir: str) -> DataFrame
     return bridge_rows(read_table(spark, tables_dir, "messages"), dialect="lenient")
 
 
-def bridge_location_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The position row the bridge appends for each accepted message."""
-    return bridge.location_feed(msg.parse_messages(msg.read_messages(read_table(spark, tables_dir, "messages"))))
+def bridge_location_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the position row of every accepted message to the position log, and return the stored rows.
 
-
-def bridge_ingest_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode landed messages into typed staging rows and append the staging and position logs.
-
-    The typed batch is written once as Parquet; both CSV logs are written from
-    that stored batch, so they hold exactly the same messages.
+    A rerun into the same folder replaces the rows it wrote before.
     """
-    target = out_dir or new_run_dir(spark, "bridge")
-    batch_path = f"{target}/batch.parquet"
-    bridge_rows(read_table(spark, tables_dir, "messages")).write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    write_staging(batch, f"{target}/staging")
-    write_location_log(locations_from_rows(batch), f"{target}/location_log")
-    return batch.select(*[F.col(c) for c in batch.columns])
+    target = out_dir or new_run_dir(spark, "locations")
+    accepted = msg.parse_messages(msg.read_messages(read_table(spark, tables_dir, "messages")))
+    rows = replace_table(bridge.location_feed(accepted), f"{target}/rows.parquet")
+    write_location_log(rows, f"{target}/location_log", 0)
+    return rows

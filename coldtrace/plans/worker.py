@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import append_lake, export_documents
+from coldtrace.sinks.files import append_lake, append_master_log, append_telemetry, export_documents
 from coldtrace.sources.staging import parse_staging_lines, rejects_summary
 from coldtrace.sources.tables import read_table
-from coldtrace.streaming.common import batch_folder
 
 # A staged field, by position, in DuckDB: numbers must parse whole, empty is null.
 _INT_RE = r"^\s*[+-]?[0-9]+\s*$"
@@ -71,36 +70,19 @@ def stamp_processed_at(batch: DataFrame, processed_at: str) -> DataFrame:
     return batch.withColumn("processed_at", F.lit(processed_at))
 
 
-def batch_number(processed_at: str) -> int:
-    """A sortable batch id from the batch time text: its epoch microseconds."""
-    moment = datetime.strptime(processed_at, "%Y-%m-%dT%H:%M:%S.%f").replace(tzinfo=timezone.utc)
-    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
-
-
 def fan_out(batch: DataFrame, sinks_dir: str, batch_id: int) -> DataFrame:
     """Write one stamped batch to every sink and return it as stored in the fact table.
 
-    Every sink keeps one folder per batch (``batch_id=<n>``), so the stored
-    batch is read back from its own folder, not found by scanning the whole
-    history, and a re-run of the same batch replaces its own output. The fact table is written first; the master log, the JSON documents
-    and the lake are written from the stored rows, so all sinks hold the same
-    batch. A failing sink raises after the others have been attempted, so the
-    caller can retry the batch and fill the gap.
+    The fact table is written first; the master log, the JSON documents and the
+    lake are written from the stored rows, so all sinks hold the same batch. A
+    failing sink raises after the others have been attempted. Every sink replaces
+    what it holds of this ``batch_id``, so the caller can retry the whole batch.
     """
-    spark = batch.sparkSession
-    fact_path = batch_folder(f"{sinks_dir}/telemetry", batch_id)
-    batch.write.mode("overwrite").parquet(fact_path)
-    stored = spark.read.parquet(fact_path)
+    stored = append_telemetry(batch, f"{sinks_dir}/telemetry", batch_id)
     errors = []
-    sinks = (
-        ("master_log", lambda: stored.write.mode("overwrite").option("header", True)
-            .csv(batch_folder(f"{sinks_dir}/master_log", batch_id))),
-        ("documents", lambda: export_documents(stored, batch_folder(f"{sinks_dir}/documents", batch_id))),
-        ("lake", lambda: append_lake(stored, batch_folder(f"{sinks_dir}/lake", batch_id), mode="overwrite")),
-    )
-    for name, write in sinks:
+    for name, append in (("master_log", append_master_log), ("documents", export_documents), ("lake", append_lake)):
         try:
-            write()
+            append(stored, f"{sinks_dir}/{name}", batch_id)
         except Exception as exc:
             errors.append(f"{name}: {exc}")
     if errors:
@@ -122,16 +104,6 @@ def read_staging_with_quarantine(spark: SparkSession, tables_dir: str, out_dir:
     return stored
 
 
-def ingest_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         processed_at: str | None = None) -> DataFrame:
-    """One worker cycle over the staged lines: bind, stamp, and append to all four sinks."""
-    lines = read_table(spark, tables_dir, "staging_lines")
-    stamp = processed_at or batch_time_text()
-    batch = stamp_processed_at(parse_staging_lines(lines), stamp)
-    target = out_dir or new_run_dir(spark, "worker")
-    return fan_out(batch, target, batch_number(stamp))
-
-
 def staging_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per staging file: lines read, lines quarantined, and how many for each reason."""
     return rejects_summary(read_table(spark, tables_dir, "staging_lines"))

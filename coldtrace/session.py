@@ -9,7 +9,6 @@ scratch folder of its own, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,9 +75,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unused folder under the checkpoint root for one job run."""
+    """The path of a new folder, which its first writer creates, under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"

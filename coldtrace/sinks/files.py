@@ -1,10 +1,10 @@
 """File sinks.
 
-Every sink is a plain DataFrame write. Appends go to folders of immutable
-part files; "replace" writes overwrite the whole folder. Jobs that fan one
-batch out to several sinks write the fact table first and feed the other
-sinks from what was written, so every sink gets exactly the same rows and a
-lost executor recomputes from stored files, not from the raw input.
+Every sink is a plain DataFrame write. A batch that is appended has a folder of
+its own, named by its batch id, and writing the batch again replaces that folder,
+so a retry repeats no row. Jobs that fan one batch out to several sinks write the
+fact table first and feed the other sinks from what was written, so every sink
+gets exactly the same rows.
 """
 
 from __future__ import annotations
@@ -16,43 +16,53 @@ from coldtrace.functions.time import utc_micros_text
 from coldtrace.schemas import STAGING_COLUMNS
 
 
+# Text is written as it came, blanks at its ends included.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv_text(df: DataFrame) -> DataFrame:
     """Cast every column to text so booleans and numbers are written as Spark prints them."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def write_staging(rows: DataFrame, path: str, mode: str = "append") -> None:
+def batch_folder(root: str, batch_id: int) -> str:
+    """The output folder of one batch under ``root``."""
+    return f"{root.rstrip('/')}/batch_id={batch_id}"
+
+
+def write_staging(rows: DataFrame, root: str, batch_id: int) -> None:
     """Staging log: the ten bridge columns as headerless CSV."""
     cols = ["device_id", "temp_c", "humidity", "is_shock", "road_surface", "is_spoil",
             "latitude", "longitude", "timestamp", "ingested_at"]
     out = rows.select(*cols).withColumn("ingested_at", utc_micros_text("ingested_at"))
-    _csv_text(out).write.mode(mode).option("header", False).csv(path)
+    _csv_text(out).write.mode("overwrite").options(**_KEEP_SPACES).csv(batch_folder(root, batch_id))
 
 
-def write_location_log(rows: DataFrame, path: str, mode: str = "append") -> None:
+def write_location_log(rows: DataFrame, root: str, batch_id: int) -> None:
     """Position log: device, latitude, longitude and arrival time text, headerless CSV."""
-    _csv_text(rows.select("device_id", "latitude", "longitude", "arrived_text")).write.mode(mode) \
-        .option("header", False).csv(path)
+    _csv_text(rows.select("device_id", "latitude", "longitude", "arrived_text")).write.mode("overwrite") \
+        .options(**_KEEP_SPACES).csv(batch_folder(root, batch_id))
 
 
-def append_telemetry(batch: DataFrame, path: str) -> None:
-    """Append a batch to the telemetry fact table (Parquet), creating it on first use."""
-    batch.write.mode("append").parquet(path)
+def append_telemetry(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Append a batch to the telemetry fact table and return it as stored."""
+    path = batch_folder(root, batch_id)
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
-def append_master_log(batch: DataFrame, path: str) -> None:
+def append_master_log(batch: DataFrame, root: str, batch_id: int) -> None:
     """Append to the CSV archive; every part file carries the header line."""
-    batch.write.mode("append").option("header", True).csv(path)
+    batch.write.mode("overwrite").option("header", True).csv(batch_folder(root, batch_id))
 
 
-def export_documents(batch: DataFrame, path: str) -> None:
+def export_documents(batch: DataFrame, root: str, batch_id: int) -> None:
     """One JSON document per row, null fields written out; an empty batch writes nothing.
 
     The emptiness test reads at most one row.
     """
-    if batch.isEmpty():
-        return
-    batch.write.mode("append").option("ignoreNullFields", False).json(path)
+    if not batch.isEmpty():
+        batch.write.mode("overwrite").option("ignoreNullFields", False).json(batch_folder(root, batch_id))
 
 
 # Target rows per lake file when a truck's batch is split across files.
@@ -80,10 +90,13 @@ def lake_layout(batch: DataFrame, rows_per_file: int = LAKE_ROWS_PER_FILE) -> Da
                   .drop("_row", "_n", "_salt"))
 
 
-def append_lake(batch: DataFrame, path: str, mode: str = "append",
-                rows_per_file: int = LAKE_ROWS_PER_FILE) -> None:
-    """Append the ten staging columns to a lake partitioned by ``device_id`` (see ``lake_layout``)."""
-    lake_layout(batch, rows_per_file).write.mode(mode).partitionBy("device_id").parquet(path)
+def append_lake(batch: DataFrame, path: str, batch_id: int, rows_per_file: int = LAKE_ROWS_PER_FILE) -> None:
+    """Append the ten staging columns to the lake, under ``device_id=<id>/batch_id=<n>`` (see ``lake_layout``).
+
+    Only the folders of this batch are replaced.
+    """
+    (lake_layout(batch, rows_per_file).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("device_id", "batch_id").parquet(path))
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

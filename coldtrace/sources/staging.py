@@ -63,7 +63,7 @@ def read_staging_text(spark: SparkSession, path: str) -> DataFrame:
 def read_staging_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read staged CSV files with the CSV source (headerless, permissive, positional)."""
     return (spark.read.schema(STAGING).option("header", False).option("mode", "PERMISSIVE")
-            .csv(path))
+            .csv(path).select(*STAGING.names))
 
 
 def rejects_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -76,3 +76,24 @@ def rejects_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.count_if(bad).alias("quarantined"),
         F.count_if(bad & wrong_count).alias("wrong_field_count"),
         F.count_if(bad & ~wrong_count).alias("unparsable_fields"))
+
+
+def realigned_lines(lines: DataFrame) -> DataFrame:
+    """Bind every line by its file's header where the file has one, else by position.
+
+    A file has a header if a field of its first non-empty line is ``device_id``. Unknown
+    names and surplus fields are ignored; a column that the header lacks is null. Adds
+    ``file_name``, ``line_no`` and ``has_header``.
+    """
+    filled = lines.where(F.length("line") > 0)
+    first = filled.groupBy("file_name").agg(F.min_by(F.struct("line_no", F.split("line", ",", -1).alias("names")), "line_no").alias("_first"))
+    headers = first.where(F.array_contains("_first.names", "device_id")).select("file_name", "_first.*").withColumnRenamed("line_no", "_header_no")
+    rows = (filled.join(headers, "file_name", "left").where(F.col("_header_no").isNull() | (F.col("line_no") != F.col("_header_no")))
+            .withColumn("_fields", F.split("line", ",", -1)))
+
+    def value(place: int, name: str, dtype: str) -> Column:
+        at = F.when(F.col("names").isNull(), F.lit(place)).otherwise(F.array_position("names", name).cast("int"))
+        return _typed(F.get("_fields", at - 1), dtype).alias(name)
+
+    return rows.select("file_name", "line_no", *(value(i, f.name, f.dataType.simpleString()) for i, f in enumerate(STAGING.fields, 1)),
+                       F.col("names").isNotNull().alias("has_header"))

@@ -7,33 +7,41 @@ reach the scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from coldtrace.schemas import TABLE_SCHEMAS
+from coldtrace.schemas import STAGING_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, missing_ok: bool = False) -> DataFrame:
-    """Read table ``name`` from ``folder``.
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read stored files, or an empty frame with ``schema`` where nothing has been stored yet.
 
-    With ``missing_ok`` an absent local table reads as an empty frame with the
-    table's schema, so downstream reports give no rows instead of failing.
+    Spark looks the path up in whatever store it names; any error but a missing path is raised.
     """
-    path = table_path(folder, name)
-    if missing_ok and "://" not in path and not os.path.exists(path):
-        schema = TABLE_SCHEMAS[name]
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, *, missing_ok: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder``; with ``missing_ok``, an absent table reads as an empty one."""
+    path = table_path(folder, name)
+    return read_or_empty(spark, path, TABLE_SCHEMAS[name]) if missing_ok else spark.read.parquet(path)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read the device-partitioned lake (the ten staging columns, ``device_id`` from the folder names).
+    """The ten staging columns of the lake, whose folders are ``device_id=<id>/batch_id=<n>``.
 
-    A filter on ``device_id`` prunes partitions: only that truck's folders are listed and read.
+    With a filter on ``device_id`` only that truck's files are read. Ids stay text,
+    also where all of them are digits; null and empty ids both read as null.
     """
-    return spark.read.parquet(path)
+    schema = StructType([TABLE_SCHEMAS["telemetry"][c] for c in STAGING_COLUMNS])
+    return read_or_empty(spark, path, schema).select(*STAGING_COLUMNS)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coldtrace.plans.bridge import bridge_rows, locations_from_rows
 from coldtrace.schemas import BRIDGE_ROW, MESSAGES
 from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import write_location_log, write_staging
-from coldtrace.streaming.common import batch_folder, read_batches, run_to_end, start, table_stream
+from coldtrace.sinks.files import batch_folder, write_location_log, write_staging
+from coldtrace.streaming.common import read_batches, run_to_end, start, table_stream
 
 
 def bridge_batch_writer(out_dir: str):
@@ -18,9 +18,8 @@ def bridge_batch_writer(out_dir: str):
         typed_path = batch_folder(f"{out_dir}/staged_rows", batch_id)
         bridge_rows(batch).write.mode("overwrite").parquet(typed_path)
         stored = spark.read.parquet(typed_path)
-        write_staging(stored, batch_folder(f"{out_dir}/staging", batch_id), mode="overwrite")
-        write_location_log(locations_from_rows(stored), batch_folder(f"{out_dir}/location_log", batch_id),
-                           mode="overwrite")
+        write_staging(stored, f"{out_dir}/staging", batch_id)
+        write_location_log(locations_from_rows(stored), f"{out_dir}/location_log", batch_id)
     return write
 
 
@@ -40,3 +39,11 @@ def stream_bridge(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         return query
     run_to_end(query)
     return read_batches(spark, f"{target}/staged_rows", BRIDGE_ROW)
+
+
+def bridge_ingest_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the landed messages that no earlier run into ``out_dir`` has, and stop.
+
+    Typed rows, staging log and position log get the same messages; a rerun repeats none. Returns all typed rows.
+    """
+    return stream_bridge(spark, tables_dir, out_dir or new_run_dir(spark, "bridge"))

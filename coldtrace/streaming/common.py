@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from coldtrace.sources.tables import read_or_empty
+
 # Production cadence of the worker and dashboards.
 WORKER_TRIGGER = "30 seconds"
 
@@ -23,9 +23,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).load(os.path.dirname(local))
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(location) and store.getFileStatus(location).isFile():
+        return reader.option("pathGlobFilter", location.getName()).load(location.getParent().toString())
     return reader.load(path)
 
 
@@ -54,12 +55,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """All committed micro-batch folders under ``root`` as one table (without the batch id)."""
-    local = root.removeprefix("file:")
-    if "://" not in root and not os.path.exists(local):
-        if schema is None:
-            raise FileNotFoundError(root)
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(root)
-    return df.drop("batch_id")
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All committed micro-batch folders under ``root`` as one table (without the batch id); empty before the first."""
+    return read_or_empty(spark, root, schema).select(*schema.names)

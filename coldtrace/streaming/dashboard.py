@@ -22,7 +22,8 @@ from coldtrace.operators.views import stored_view_counts
 from coldtrace.schemas import TELEMETRY
 from coldtrace.session import new_run_dir
 from coldtrace.sources.tables import read_table
-from coldtrace.streaming.common import batch_folder, run_to_end, start, table_stream
+from coldtrace.sinks.files import batch_folder
+from coldtrace.streaming.common import run_to_end, start, table_stream
 
 
 def _slot(out_dir: str, batch_id: int) -> str:

@@ -47,4 +47,13 @@ def stream_ingest_staging(spark: SparkSession, tables_dir: str, out_dir: str | N
     if trigger:
         return query
     run_to_end(query)
-    return read_batches(spark, f"{target}/telemetry", TELEMETRY).select(*[F.col(c) for c in TELEMETRY.names])
+    return read_batches(spark, f"{target}/telemetry", TELEMETRY)
+
+
+def ingest_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One worker cycle: take in the staged lines that no earlier run into ``out_dir`` has, and stop.
+
+    The checkpoint beside the sinks records what is done, so a rerun adds nothing and a run after a
+    failure continues with the batch that failed. Returns the whole fact table.
+    """
+    return stream_ingest_staging(spark, tables_dir, out_dir or new_run_dir(spark, "worker"))

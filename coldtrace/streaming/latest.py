@@ -15,18 +15,20 @@ id, so the current snapshot is the slot with the larger one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.functions import rfc3339_or_epoch_time
+from coldtrace.functions import position_order
+from coldtrace.operators.copies import repeat_rows
 from coldtrace.operators.latest import latest_rows
 from coldtrace.schemas import LOCATION_LOG
 from coldtrace.session import new_run_dir
+from coldtrace.sources.tables import read_or_empty
 from coldtrace.streaming.common import run_to_end, start, table_stream
 
 _ROW = ["device_id", "latitude", "longitude", "timestamp"]
-_SNAPSHOT_SCHEMA = ("device_id string, latitude double, longitude double, timestamp string, _time timestamp, "
+_SNAPSHOT_SCHEMA = ("device_id string, latitude double, longitude double, timestamp string, "
+                    "_time struct<size:int,digits:string,micros:long>, "
                     "_copies long, _batch long")
 
 
@@ -34,16 +36,9 @@ def _slot(root: str, batch_id: int) -> str:
     return f"{root}/slot={batch_id % 2}"
 
 
-def _read_slot(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], _SNAPSHOT_SCHEMA)
-
-
 def merge_latest(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """The new snapshot: rows at each truck's greatest time over the previous snapshot and the batch."""
-    fresh = (batch.withColumn("_time", rfc3339_or_epoch_time("timestamp"))
+    fresh = (batch.withColumn("_time", position_order("timestamp"))
                   .where(F.col("_time").isNotNull())
                   .groupBy(*_ROW, "_time").agg(F.count(F.lit(1)).alias("_copies")))
     both = previous.drop("_batch").unionByName(fresh)
@@ -54,8 +49,7 @@ def merge_latest(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFr
 
 def expand_snapshot(snapshot: DataFrame) -> DataFrame:
     """The latest rows with their repeats restored."""
-    return (snapshot.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                    .select(*_ROW))
+    return repeat_rows(snapshot.select(*_ROW, "_copies"), "_copies")
 
 
 def start_latest_positions(locations: DataFrame, out_dir: str, trigger: str | None = None):
@@ -63,7 +57,8 @@ def start_latest_positions(locations: DataFrame, out_dir: str, trigger: str | No
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _read_slot(spark, _slot(root, batch_id - 1)) if batch_id > 0 else \
+        # A batch after the first has a snapshot before it; if that is gone, reading it fails the batch.
+        previous = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(_slot(root, batch_id - 1)) if batch_id > 0 else \
             spark.createDataFrame([], _SNAPSHOT_SCHEMA)
         snapshot = merge_latest(previous, batch, batch_id)
         snapshot.write.mode("overwrite").parquet(_slot(root, batch_id))
@@ -76,7 +71,8 @@ def start_latest_positions(locations: DataFrame, out_dir: str, trigger: str | No
 def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed snapshot (empty before the first batch)."""
     root = f"{out_dir}/snapshots"
-    both = _read_slot(spark, f"{root}/slot=0").unionByName(_read_slot(spark, f"{root}/slot=1"))
+    slots = [read_or_empty(spark, f"{root}/slot={n}", _SNAPSHOT_SCHEMA) for n in (0, 1)]
+    both = slots[0].unionByName(slots[1])
     newest = both.agg(F.max("_batch")).scalar()
     return both.where(F.col("_batch") == newest)
 

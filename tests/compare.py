@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PROJECT_TABLES = ("telemetry", "messages", "staging_lines", "location_log", "samples",
+PROJECT_TABLES = ("trucks", "telemetry", "messages", "staging_lines", "location_log", "samples",
                   "shock_training", "road_training", "spoilage_training")
 
 

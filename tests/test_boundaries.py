@@ -6,12 +6,14 @@ import json
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coldtrace.operators import cleaning, dashboard, forecast, kpis, marts, scoring, sequences
+from coldtrace.operators import cleaning, dashboard, forecast, kpis, latest, marts, scoring, sequences
+from coldtrace.operators.copies import repeat_rows
 from coldtrace.plans.bridge import bridge_rows
-from coldtrace.schemas import MESSAGES, SAMPLES, TELEMETRY
+from coldtrace.schemas import LOCATION_LOG, MESSAGES, SAMPLES, TELEMETRY
 from coldtrace.sources.messages import parse_messages
 
 
@@ -141,9 +143,8 @@ def _latch(events):
     return out
 
 
-@pytest.mark.parametrize("chunk_ms,block_bits,levels", [
-    (10000, 12, 3), (15000, 12, 3), (600000, 12, 3), (10000, 1, 3), (15000, 2, 2), (10000, 1, 0)])
-def test_chunked_scans_match_a_sequential_walk(spark, chunk_ms, block_bits, levels):
+@pytest.mark.parametrize("chunk_ms", [10000, 15000, 600000])
+def test_chunked_scans_match_a_sequential_walk(spark, chunk_ms):
     rnd = random.Random(7)
     rows = []
     for boot in range(4):
@@ -156,10 +157,8 @@ def test_chunked_scans_match_a_sequential_walk(spark, chunk_ms, block_bits, leve
             if rnd.random() < 0.05:
                 rows.append(rows[-1])
     df = samples(spark, rows)
-    got = (sequences.throttle(df, chunk_ms=chunk_ms, block_bits=block_bits, levels=levels)
-           .select("boot_no", "uptime_ms").collect())
-    latched = (sequences.shock_latch(df.where("boot_no < 3"), chunk_ms=chunk_ms, block_bits=block_bits,
-                                     levels=levels)
+    got = sequences.throttle(df, chunk_ms=chunk_ms).select("boot_no", "uptime_ms").collect()
+    latched = (sequences.shock_latch(df.where("boot_no < 3"), chunk_ms=chunk_ms)
                .select("boot_no", "uptime_ms", "latched").collect())
     for boot in range(4):
         ups = [r[2] for r in rows if r[1] == boot]
@@ -209,45 +208,45 @@ def test_bridge_defaults_never_coerce(spark):
     assert lenient[0]["is_shock"] is True
 
 
-# Nine readings of one truck, some repeated: (timestamp, temp_c, spoilage flag, latitude, longitude, copies).
-SAMPLE_LOG = [
-    (1712716941, 24.0, "false", 28.6114, 77.2059, 2), (1712716951, 24.0, "false", 28.6120, 77.2050, 2),
-    (1712716961, -14.3, "true", 28.6125, 77.2047, 3), (1712716972, -14.3, "true", 28.6118, 77.2048, 2),
-    (1712716982, 1.0, "true", 28.6120, 77.2041, 2), (1712716870, 24.0, "false", 28.6139, 77.2098, 1),
-    (1712716880, 1.9, "true", 28.6135, 77.2106, 1), (1712716891, 3.6, "false", 28.6139, 77.2106, 1),
-    (1712716901, 3.6, "false", 28.6147, 77.2109, 1),
-]
-
-
-def test_sample_log_figures(spark):
-    rows = []
-    for ts, temp, flag, lat, lon, copies in SAMPLE_LOG:
-        rows += [("truck_01", temp, 40.0, "false", "Smooth", flag, lat, lon, ts,
-                  "2026-11-01T00:00:00.000000Z", "2026-11-01T00:00:20.000000")] * copies
-    t = spark.createDataFrame(rows, TELEMETRY)
+def test_one_truck_against_figures_from_numpy(spark):
+    """Made-up readings of one truck, worked out again with numpy."""
+    rnd = random.Random(12)
+    rows = [(1_800_000_000 + 37 * i, round(rnd.uniform(-4, 11), 1), rnd.random() < 0.4, 47 + rnd.random(), 8 + rnd.random())
+            for i in range(20)]
+    rows += rows[:4]
+    t = spark.createDataFrame([("truck_77", temp, 40.0, "false", "Smooth", str(flag).lower(), lat, lon, ts,
+                                "2026-11-01T00:00:00.000000Z", "2026-11-01T00:00:20.000000") for ts, temp, flag, lat, lon in rows], TELEMETRY)
+    x, y, flags, lat, lon = (np.array(c, float) for c in zip(*rows))
     s = marts.device_statistics(t).first()
-    assert s["reading_count"] == 15
-    assert math.isclose(s["avg_temp"], 3.973333, abs_tol=1e-6)
-    assert math.isclose(s["temp_variance"], 264.083524, abs_tol=1e-6)
-    assert math.isclose(s["avg_latitude"], 28.612527, abs_tol=1e-6)
-    assert math.isclose(s["avg_longitude"], 77.206373, abs_tol=1e-6)
-    assert math.isclose(marts.temp_std_dev(t).first()[1], 16.250647, abs_tol=1e-6)
+    assert s["reading_count"] == 24
+    assert np.allclose([s["avg_temp"], s["temp_variance"], s["avg_latitude"], s["avg_longitude"]], [y.mean(), y.var(ddof=1), lat.mean(), lon.mean()])
+    assert math.isclose(marts.temp_std_dev(t).first()[1], y.std(ddof=1))
     v = marts.spoilage_results(t).first()
-    assert (v["max_temp"], v["status"], v["financial_loss"]) == (24.0, "SPOILED", 50000.0)
+    assert (v["max_temp"], v["status"], v["financial_loss"]) == (y.max(), "SPOILED", 50000.0)
     o = dashboard.fleet_overview(t).first()
-    assert (o["active_trucks"], o["total_shocks"], o["spoilage_alerts"]) == (1, 0, 8)
-    assert dashboard.financial_impact(t).first()["message"] == "🚨 ASSET SPOILAGE: -$400,000 USD Revenue Loss."
-    log = dashboard.alert_log(t).collect()
-    assert len(log) == 8 and log[0]["row_no"] == 1
-    assert math.isclose(forecast.temperature_trend(t).first()["slope"], -0.170597, abs_tol=1e-6)
+    assert (o["active_trucks"], o["total_shocks"], o["spoilage_alerts"]) == (1, 0, flags.sum())
+    assert dashboard.financial_impact(t).first()["financial_loss"] == 50000 * flags.sum()
+    slope, centre = np.polyfit(x - x.mean(), y, 1)
+    assert math.isclose(forecast.temperature_trend(t).first()["slope"], slope, rel_tol=1e-6)
+    error = math.sqrt(((y - centre - slope * (x - x.mean())) ** 2).sum() / 22)
+    at = x.max() + 3600 * np.arange(13) - x.mean()
+    half = 2.0738730679 * error * np.sqrt(1 / 24 + at ** 2 / ((x - x.mean()) ** 2).sum())  # Student's t, 22 degrees, 97.5 %
     f = forecast.temperature_forecast(t).orderBy("forecast_time").collect()
-    assert len(f) == 13
-    assert math.isclose(f[0]["fit"], -2.998404, abs_tol=1e-5)
-    assert math.isclose(f[0]["lwr"], -16.068932, abs_tol=1e-5)
-    assert math.isclose(f[0]["upr"], 10.072124, abs_tol=1e-5)
-    assert math.isclose(f[12]["fit"], -7372.795871, abs_tol=1e-4)
-    assert math.isclose(f[12]["lwr"], -17738.062682, abs_tol=1e-3)
-    assert math.isclose(f[12]["upr"], 2992.470941, abs_tol=1e-3)
+    assert np.allclose([(r["fit"], r["lwr"], r["upr"]) for r in f], np.stack([centre + slope * at, centre + slope * at - half, centre + slope * at + half], 1), rtol=1e-5)
+
+
+def test_position_times_of_any_size_are_ranked(spark):
+    rows = [("a", 1.0, 1.0, "1712716982"), ("a", 2.0, 2.0, "1712716982000000"), ("b", 1.0, 1.0, "9" * 60), ("b", 2.0, 2.0, "1" + "0" * 60),
+            ("c", 1.0, 1.0, "1970-01-01T00:00:09.5Z"), ("c", 2.0, 2.0, "0010"), ("d", 1.0, 1.0, "1960-01-01T00:00:00Z"), ("d", 2.0, 2.0, "x")]
+    found = latest.latest_positions(spark.createDataFrame(rows, LOCATION_LOG)).collect()
+    assert {r["device_id"]: r["latitude"] for r in found} == {"a": 2.0, "b": 2.0, "c": 2.0, "d": 1.0}
+
+
+def test_rows_are_repeated_in_blocks(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 25), ("c", 0), ("d", None)], "k string, n long")
+    assert {r["k"]: r["count"] for r in repeat_rows(df, "n", per_block=10).groupBy("k").count().collect()} == {"a": 1, "b": 25}
+    huge = repeat_rows(spark.createDataFrame([("a", 3_000_000_000)], "k string, n long"), "n")
+    assert huge.limit(5).count() == 5
 
 
 def test_joining_stored_tables_equals_the_single_aggregation(spark, data_root):

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import functions as F
 
 from coldtrace.plans.bridge import bridge_rows, locations_from_rows
-from coldtrace.schemas import MESSAGES, TELEMETRY
+from coldtrace.schemas import STAGING_COLUMNS, MESSAGES, TELEMETRY
 from coldtrace.sinks import files
 from coldtrace.sources.location import read_location_csv, read_location_log
 from coldtrace.sources.staging import parse_staging_lines, read_staging_csv, read_staging_text
 from coldtrace.sources.tables import read_table
 from coldtrace.sources.training import read_training_set
+from coldtrace.operators.dashboard import truck_detail
+from coldtrace.sinks.lake import compact_lake
+from coldtrace.sources.tables import read_lake
 from coldtrace.streaming import ingest
 from coldtrace.streaming.common import read_batches, run_to_end
 from tests.compare import assert_same_rows
@@ -25,8 +28,9 @@ def _bridge_batch(spark, data_root):
 def test_staging_log_round_trip(spark, data_root, scratch_dir):
     rows = _bridge_batch(spark, data_root)
     path = os.path.join(scratch_dir, "staging")
-    files.write_staging(rows, path)
-    files.write_staging(rows.limit(3), path)
+    files.write_staging(rows, path, 0)
+    for _ in range(2):  # a batch that is written again repeats nothing
+        files.write_staging(rows.limit(3), path, 1)
     text = read_staging_text(spark, path)
     parsed = parse_staging_lines(text)
     assert parsed.count() == rows.count() + 3
@@ -45,8 +49,8 @@ def test_staging_log_round_trip(spark, data_root, scratch_dir):
 def test_location_log_round_trip_with_and_without_header(spark, data_root, scratch_dir):
     rows = locations_from_rows(_bridge_batch(spark, data_root))
     path = os.path.join(scratch_dir, "locations")
-    files.write_location_log(rows, path)
-    header_file = os.path.join(path, "with-header.csv")
+    files.write_location_log(rows, path, 0)
+    header_file = os.path.join(path, "batch_id=0", "with-header.csv")
     with open(header_file, "w") as f:
         # A made-up log file in the device-time form, with a header line.
         f.write("device_id,latitude,longitude,timestamp\ntruck_09,47.1,8.5,1712716982\n")
@@ -59,33 +63,38 @@ def test_location_log_round_trip_with_and_without_header(spark, data_root, scrat
 
 def test_fact_table_archives_and_lake(spark, data_root, scratch_dir):
     t = read_table(spark, os.path.join(data_root, "odd"), "telemetry")
-    fact = os.path.join(scratch_dir, "telemetry.parquet")
-    files.append_telemetry(t, fact)
-    files.append_telemetry(t, fact)
-    assert spark.read.parquet(fact).count() == 2 * t.count()
-    log = os.path.join(scratch_dir, "master_log")
-    files.append_master_log(t, log)
-    assert spark.read.option("header", True).schema(TELEMETRY).csv(log).count() == t.count()
-    docs = os.path.join(scratch_dir, "documents")
-    files.export_documents(t.where(F.lit(False)), docs)
+    fact, log, docs, lake = (os.path.join(scratch_dir, name) for name in ("telemetry", "master_log", "documents", "lake"))
+    files.export_documents(t.where(F.lit(False)), docs, 0)
     assert not os.path.exists(docs)
-    files.export_documents(t, docs)
+    for batch_id in (0, 1, 1):  # the second batch is retried
+        files.append_telemetry(t, fact, batch_id)
+        files.append_master_log(t, log, batch_id)
+        files.export_documents(t, docs, batch_id)
+        files.append_lake(t, lake, batch_id, rows_per_file=50)
+    rows = 2 * t.count()
+    assert [spark.read.parquet(fact).count(), spark.read.option("header", True).schema(TELEMETRY).csv(log).count(),
+            spark.read.json(docs).count(), read_lake(spark, lake).count()] == [rows] * 4
     first = spark.read.text(docs).first()[0]
     assert '"device_id":' in first and '"processed_at":' in first
-    lake = os.path.join(scratch_dir, "lake")
-    files.append_lake(t, lake, rows_per_file=50)
-    stored = spark.read.parquet(lake)
-    assert stored.count() == t.count()
-    one = stored.where(F.col("device_id") == "truck_01")
-    assert "PartitionFilters: [isnotnull(device_id" in one._jdf.queryExecution().executedPlan().toString()
-    assert one.count() == t.where(F.col("device_id") == "truck_01").count()
-    hot = [f for f in os.listdir(os.path.join(lake, "device_id=truck_01")) if f.endswith(".parquet")]
-    assert len(hot) > 1
-    from coldtrace.operators.dashboard import truck_detail
-    from coldtrace.sources.tables import read_lake
-    detail = truck_detail(read_lake(spark, lake).withColumn("processed_at", F.lit(None).cast("string")), "truck_01")
+    assert read_lake(spark, lake).columns == STAGING_COLUMNS
+    hot = os.listdir(os.path.join(lake, "device_id=truck_01", "batch_id=1"))
+    assert len([f for f in hot if f.endswith(".parquet")]) > 1
+    detail = truck_detail(read_lake(spark, lake), "truck_01")
     assert "PartitionFilters: [isnotnull(device_id" in detail._jdf.queryExecution().executedPlan().toString()
-    assert detail.count() == t.where(F.col("device_id") == "truck_01").count()
+    assert detail.count() == 2 * t.where(F.col("device_id") == "truck_01").count()
+
+
+def test_compaction_keeps_every_row(spark, data_root, scratch_dir):
+    t = read_table(spark, os.path.join(data_root, "odd"), "telemetry").withColumn("device_id", F.regexp_replace("device_id", "truck_01", "007"))
+    lake, target, again = (os.path.join(scratch_dir, name) for name in ("lake", "merged", "again"))
+    for batch_id in range(3):
+        files.append_lake(t, lake, batch_id, rows_per_file=100)
+    counts = compact_lake(spark, lake, target).collect()
+    assert sum(r["row_count"] for r in counts) == 3 * t.count() and {r["files_after"] for r in counts} == {1}
+    assert any(r["device_id"] == "007" and r["files_before"] > 3 for r in counts)
+    assert_same_rows(read_lake(spark, target).toPandas(), read_lake(spark, lake).toPandas())
+    assert all(r["files_after"] <= r["files_before"] for r in compact_lake(spark, target, again, file_bytes=1).collect())
+    assert read_lake(spark, again).count() == 3 * t.count()
 
 
 def test_replace_and_export(spark, data_root, scratch_dir):
@@ -121,7 +130,7 @@ def test_staged_csv_files_stream_one_batch_per_file(spark, data_root, scratch_di
     out = os.path.join(scratch_dir, "out")
     run_to_end(ingest.start_ingest(ingest.staged_text_stream(spark, landing, max_files_per_trigger=1), out,
                                    trigger=None))
-    fact = read_batches(spark, os.path.join(out, "telemetry"))
+    fact = read_batches(spark, os.path.join(out, "telemetry"), TELEMETRY)
     want = parse_staging_lines(lines.where(F.col("file_name").isin(names)))
     assert_same_rows(fact.drop("processed_at").toPandas(), want.toPandas())
     assert fact.select("processed_at").distinct().count() == len(names)

@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from coldtrace.plans import bi, bridge, dashboard, edge, forecast, marts, worker
+from coldtrace.plans import bi, bridge, dashboard, edge, forecast, lake, marts, reports, worker
+from coldtrace.streaming.bridge import bridge_ingest_messages
+from coldtrace.streaming.ingest import ingest_staging_files
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
 CASES = [
@@ -46,6 +48,11 @@ CASES = [
     ("latest_readings", dashboard.latest_readings, dashboard.LATEST_READINGS_SQL),
     ("fleet_map", dashboard.fleet_map, dashboard.FLEET_MAP_SQL),
     ("gps_ticker", dashboard.gps_ticker, dashboard.GPS_TICKER_SQL),
+    ("lake_truck_detail", lake.lake_truck_detail, dashboard.TRUCK_DETAIL_SQL),
+    ("shock_timeline", reports.shock_timeline, reports.SHOCK_TIMELINE_SQL),
+    ("temperature_breach_log", reports.temperature_breach_log, reports.TEMPERATURE_BREACH_LOG_SQL),
+    ("road_hazard_map", reports.road_hazard_map, reports.ROAD_HAZARD_MAP_SQL),
+    ("status_color_by_group", reports.status_color_by_group, reports.STATUS_COLOR_BY_GROUP_SQL),
 ]
 
 ORDERED = {"alert_log"}
@@ -88,7 +95,7 @@ def test_edge_job_matches_its_sql(spark, data_root, folder, name, job, sql):
 BRIDGE_CASES = [
     ("read_messages", bridge.read_messages, bridge.READ_MESSAGES_SQL),
     ("parse_messages", bridge.parse_messages, bridge.PARSE_MESSAGES_SQL),
-    ("bridge_ingest_messages", bridge.bridge_ingest_messages, bridge.BRIDGE_INGEST_MESSAGES_SQL),
+    ("bridge_ingest_messages", bridge_ingest_messages, bridge.BRIDGE_INGEST_MESSAGES_SQL),
     ("extract_telemetry_lenient", bridge.extract_telemetry_lenient, bridge.EXTRACT_TELEMETRY_LENIENT_SQL),
     ("bridge_location_feed", bridge.bridge_location_feed, bridge.BRIDGE_LOCATION_FEED_SQL),
 ]
@@ -114,8 +121,8 @@ def test_staging_quarantine_matches_its_sql(spark, data_root):
 def test_ingested_rows_match_their_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
-        stored = worker.ingest_staging_files(spark, tables, processed_at="2026-12-01T00:00:00.000000")
-        assert stored.select("processed_at").distinct().collect()[0][0] == "2026-12-01T00:00:00.000000"
+        stored = ingest_staging_files(spark, tables)
+        assert stored.select("processed_at").distinct().count() == 1
         actual = spark_rows(stored.drop("processed_at"))
         expected = duck_rows(duck_connect(tables), worker.STAGED_ROWS_SQL)
         assert_same_rows(actual, expected)

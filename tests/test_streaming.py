@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coldtrace.operators import latest, marts, sequences
 from coldtrace.operators.dashboard import fleet_overview
 from coldtrace.plans import bridge as bridge_jobs
-from coldtrace.schemas import LOCATION_LOG, MESSAGES, SAMPLES, STAGING_LINES, TELEMETRY
+from coldtrace.schemas import BRIDGE_ROW, LOCATION_LOG, MESSAGES, SAMPLES, STAGING_LINES, TELEMETRY
 from coldtrace.sources.staging import parse_staging_lines
 from coldtrace.sources.tables import read_table
 from coldtrace.streaming import bridge, dashboard, ingest, ordered
@@ -83,7 +83,7 @@ def test_stream_latest_positions_equal_batch(spark, data_root, tmp):
 def test_stream_bridge_equals_batch(spark, data_root, tmp):
     out = staged_in_two_steps(spark, tmp, "messages", MESSAGES, lambda s, o: bridge.start_bridge(s, o))
     msgs = read_table(spark, os.path.join(data_root, "odd"), "messages")
-    got = read_batches(spark, f"{out}/staged_rows")
+    got = read_batches(spark, f"{out}/staged_rows", BRIDGE_ROW)
     assert_same_rows(got.toPandas(), bridge_jobs.bridge_rows(msgs).toPandas())
     staged = spark.read.csv(f"{out}/staging")
     assert staged.count() == got.count()
@@ -94,7 +94,7 @@ def test_stream_ingest_equals_batch(spark, data_root, tmp):
     out = staged_in_two_steps(spark, tmp, "staging_lines", STAGING_LINES,
                               lambda s, o: ingest.start_ingest(s, o, trigger=None))
     lines = read_table(spark, os.path.join(data_root, "odd"), "staging_lines")
-    got = read_batches(spark, f"{out}/telemetry")
+    got = read_batches(spark, f"{out}/telemetry", TELEMETRY)
     assert_same_rows(got.drop("processed_at").toPandas(), parse_staging_lines(lines).toPandas())
     per_batch = got.groupBy("processed_at").count().count()
     assert per_batch >= 2
@@ -144,5 +144,22 @@ def test_failed_sink_fails_the_batch_after_trying_the_others(spark, data_root, t
         f.write("not a folder")
     with pytest.raises(Exception, match="documents"):
         ingest.fan_out_batch(out)(lines, 0)
-    assert spark.read.parquet(os.path.join(out, "lake", "batch_id=0")).count() == 50
-    assert spark.read.option("header", True).csv(os.path.join(out, "master_log", "batch_id=0")).count() == 50
+    os.rename(os.path.join(out, "documents"), os.path.join(out, "in-the-way"))
+    for _ in range(2):  # the retry fills the gap, and another one changes nothing
+        ingest.fan_out_batch(out)(lines, 0)
+        rows = parse_staging_lines(lines).count()
+        assert [spark.read.parquet(f"{out}/telemetry").count(), spark.read.option("header", True).csv(f"{out}/master_log").count(),
+                spark.read.json(f"{out}/documents").count(), spark.read.parquet(f"{out}/lake").count()] == [rows] * 4
+
+
+def test_jobs_run_again_repeat_nothing(spark, data_root, tmp):
+    tables = os.path.join(data_root, "odd")
+    lines = parse_staging_lines(read_table(spark, tables, "staging_lines")).count()
+    messages = bridge_jobs.bridge_rows(read_table(spark, tables, "messages")).count()
+    for _ in range(2):
+        assert ingest.ingest_staging_files(spark, tables, f"{tmp}/worker").count() == lines
+        assert spark.read.json(f"{tmp}/worker/documents").count() == lines
+        assert bridge.bridge_ingest_messages(spark, tables, f"{tmp}/bridge").count() == messages
+        assert spark.read.text(f"{tmp}/bridge/staging").count() == messages
+        assert bridge_jobs.bridge_location_feed(spark, tables, f"{tmp}/feed").count() == messages
+        assert spark.read.text(f"{tmp}/feed/location_log").count() == messages
