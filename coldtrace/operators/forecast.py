@@ -89,7 +89,7 @@ def forecast_from_stats(stats: DataFrame, hours: int = HORIZON_HOURS, step_secon
 BREACH_TEMP = 8.0
 # Crossing times beyond this many epoch seconds do not fit a timestamp.
 _MAX_EPOCH_SECONDS = 9.2e12
-BREACHED, RISING, STABLE = "BREACHED", "RISING", "STABLE"
+BREACHED, RISING, STABLE, NO_TREND = "BREACHED", "RISING", "STABLE", "NO TREND"
 
 
 def breach_forecast(t: DataFrame, limit: float = BREACH_TEMP, by: str = "device_id") -> DataFrame:
@@ -97,8 +97,9 @@ def breach_forecast(t: DataFrame, limit: float = BREACH_TEMP, by: str = "device_
 
     Per truck: the fit at its latest device time; BREACHED when that fit is
     above ``limit``; else RISING with the crossing time ``x* = mean_x + (limit -
-    mean_y) / slope`` when the slope is positive; else STABLE. Computed from
-    the centred sums, one aggregation per truck.
+    mean_y) / slope`` when the slope is positive; else STABLE. NO TREND where
+    no line can be fitted, as for a single reading. A crossing too far off for a
+    timestamp has hours_to_breach only. One aggregation per truck.
     """
     stats = _fit_columns(regression_stats(t.where(F.col(by).isNotNull()), [by])).where(F.col("n") > 0)
     last_x = F.col("last_timestamp").cast("double")
@@ -113,5 +114,5 @@ def breach_forecast(t: DataFrame, limit: float = BREACH_TEMP, by: str = "device_
         F.when(rising & (crossing < F.lit(_MAX_EPOCH_SECONDS)),
                F.timestamp_micros(F.floor(crossing * F.lit(1e6)))).alias("breach_time"),
         F.when(rising, (crossing - last_x) / F.lit(3600.0)).alias("hours_to_breach"),
-        F.when(fit_last > F.lit(limit), F.lit(BREACHED)).when(rising, F.lit(RISING))
+        F.when(F.col("slope").isNull(), F.lit(NO_TREND)).when(fit_last > F.lit(limit), F.lit(BREACHED)).when(rising, F.lit(RISING))
          .otherwise(F.lit(STABLE)).alias("status"))

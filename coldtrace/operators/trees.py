@@ -124,8 +124,6 @@ def tree_to_frame(spark: SparkSession, tree: Tree) -> DataFrame:
 def tree_from_frame(nodes: DataFrame, features: tuple[str, ...] | None = None) -> Tree:
     """Load a saved node table. A depth-3 tree has at most 15 nodes."""
     rows = sorted(nodes.collect(), key=lambda r: r["node_id"])
-    if len(rows) > 4096:
-        raise ValueError("node table too large to fold into one expression")
     feats = list(features or [])
     for r in rows:
         if r["feature"] is not None and r["feature"] not in feats:

@@ -78,7 +78,7 @@ SELECT device_id, n, b AS slope, fit_last AS fit_at_last,
        CASE WHEN b > 0 AND fit_last <= 8.0 AND cross_x < 9.2e12 THEN make_timestamp(floor(cross_x * 1e6)::BIGINT) END
            AS breach_time,
        CASE WHEN b > 0 AND fit_last <= 8.0 THEN (cross_x - last_ts::DOUBLE) / 3600.0 END AS hours_to_breach,
-       CASE WHEN fit_last > 8.0 THEN 'BREACHED' WHEN b > 0 AND fit_last <= 8.0 THEN 'RISING' ELSE 'STABLE' END AS status
+       CASE WHEN b IS NULL THEN 'NO TREND' WHEN fit_last > 8.0 THEN 'BREACHED' WHEN b > 0 AND fit_last <= 8.0 THEN 'RISING' ELSE 'STABLE' END AS status
 FROM g"""
 
 

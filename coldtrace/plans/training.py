@@ -18,11 +18,11 @@ def train_model(spark: SparkSession, tables_dir: str, model: str, out_dir: str |
 
     Returns (tree, node_table_path, labelled rows).
     """
-    features, label = training.EDGE_MODELS[model]
+    wanted = training.EDGE_MODELS[model]
     rows = read_table(spark, tables_dir, _TABLES[model])
-    fitted = training.fit_tree(rows, features, label)
+    fitted = training.fit_tree(rows, wanted)
     target = out_dir or new_run_dir(spark, f"train_{model}")
-    tree = training.model_to_tree(fitted, features, f"{target}/{model}_mllib")
+    tree = training.model_to_tree(fitted, wanted, f"{target}/{model}_mllib")
     node_path = f"{target}/{model}_nodes.parquet"
     tree_to_frame(spark, tree).write.mode("overwrite").parquet(node_path)
     return tree, node_path, rows
@@ -30,8 +30,7 @@ def train_model(spark: SparkSession, tables_dir: str, model: str, out_dir: str |
 
 def _report(spark: SparkSession, tables_dir: str, model: str, out_dir: str | None) -> DataFrame:
     tree, _, rows = train_model(spark, tables_dir, model, out_dir)
-    _, label = training.EDGE_MODELS[model]
-    return training.tree_accuracy(rows, tree, label).select(
+    return training.tree_accuracy(rows, tree, training.EDGE_MODELS[model].label).select(
         F.col("samples").cast("long"), F.lit(tree.depth).cast("int").alias("depth"), "accuracy")
 
 
@@ -56,8 +55,7 @@ def train_edge_models(spark: SparkSession, tables_dir: str, out_dir: str | None
     parts = []
     for model in ("shock", "road", "spoilage"):
         tree, _, rows = train_model(spark, tables_dir, model, target)
-        _, label = training.EDGE_MODELS[model]
-        parts.append(training.tree_accuracy(rows, tree, label).select(
+        parts.append(training.tree_accuracy(rows, tree, training.EDGE_MODELS[model].label).select(
             F.lit(model).alias("model"), F.col("samples").cast("long"), "accuracy"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -17,7 +17,7 @@ def test_each_tree_is_shallow_and_beats_the_majority_class(spark, data_root, scr
     tables = os.path.join(data_root, "sf0.01")
     for model in ("shock", "road", "spoilage"):
         tree, node_path, rows = jobs.train_model(spark, tables, model, scratch_dir)
-        _, label = training.EDGE_MODELS[model]
+        label = training.EDGE_MODELS[model].label
         assert tree.depth <= 3
         report = training.tree_accuracy(rows, tree, label).first()
         majority = rows.groupBy(label).count().agg(F.max("count")).first()[0] / rows.count()
@@ -31,18 +31,32 @@ def test_each_tree_is_shallow_and_beats_the_majority_class(spark, data_root, scr
 
 def test_node_table_scores_like_the_learning_library(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "odd")
-    features, label = training.EDGE_MODELS["spoilage"]
-    rows = read_table(spark, tables, "spoilage_training")
-    model = training.fit_tree(rows, features, label)
-    tree = training.model_to_tree(model, features, os.path.join(scratch_dir, "m"))
-    samples = read_table(spark, tables, "samples")
-    ours = samples.withColumn("ours", tree_probabilities(tree))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep").transform(ours)
-    theirs = model.setFeaturesCol("_features").transform(assembled).select("ours", "probability").collect()
-    for r in theirs:
-        assert [round(v, 12) for v in r["ours"]] == [round(v, 12) for v in r["probability"].toArray()]
-    mllib_acc = training.model_accuracy(model, rows, features, label).first()["accuracy"]
-    assert training.tree_accuracy(rows, tree, label).first()["accuracy"] == mllib_acc
+    wanted = training.EDGE_MODELS["spoilage"]
+    model = training.fit_tree(read_table(spark, tables, "spoilage_training"), wanted)
+    tree = training.model_to_tree(model, wanted, os.path.join(scratch_dir, "m"))
+    ours = read_table(spark, tables, "samples").withColumn("ours", tree_probabilities(tree))
+    assembled = VectorAssembler(inputCols=list(wanted.features), outputCol="_features", handleInvalid="keep").transform(ours)
+    for r in model.setFeaturesCol("_features").transform(assembled).select("ours", "prediction").collect():
+        assert r["ours"][1] == r["prediction"] and abs(sum(r["ours"]) - 1) < 1e-12
+
+
+def test_leaves_keep_their_own_probabilities(spark, scratch_dir):
+    """Made-up labels with shares of ones of 0, 5/7 and 1 along one axis."""
+    rows = [(x, 0.0, 9.8, int(i < ones)) for x, ones in ((0.0, 0), (5.0, 5), (10.0, 7)) for i in range(7)]
+    df = spark.createDataFrame(rows, "accel_x double, accel_y double, accel_z double, target_shock int")
+    wanted = training.EDGE_MODELS["shock"]
+    tree = training.model_to_tree(training.fit_tree(df, wanted), wanted, os.path.join(scratch_dir, "three"))
+    leaves = sorted(n.probabilities[1] for n in tree.nodes if n.feature < 0)
+    assert [round(p, 9) for p in leaves] == [0, round(5 / 7, 9), 1]
+
+
+def test_labels_of_one_class(spark, scratch_dir):
+    for name in ("spoilage", "road"):
+        wanted = training.EDGE_MODELS[name]
+        df = spark.createDataFrame([(float(i),) * len(wanted.features) + (0,) for i in range(9)],
+                                   ", ".join(f"{f} double" for f in wanted.features) + f", {wanted.label} int")
+        tree = training.model_to_tree(training.fit_tree(df, wanted), wanted, os.path.join(scratch_dir, name))
+        assert [n.probabilities for n in tree.nodes] == [(1.0,) + (0.0,) * (wanted.classes - 1)]
 
 
 def test_training_reports(spark, data_root, scratch_dir):
