@@ -22,7 +22,7 @@ from coldtrace.operators.views import stored_view_counts
 from coldtrace.schemas import TELEMETRY
 from coldtrace.session import new_run_dir
 from coldtrace.sources.tables import read_table
-from coldtrace.sinks.files import batch_folder
+from coldtrace.sinks.files import batch_folder, replace_table
 from coldtrace.streaming.common import run_to_end, start, table_stream
 
 
@@ -48,9 +48,10 @@ def read_state(spark: SparkSession, slot: str) -> tuple[int, dict[str, DataFrame
 def write_views(spark: SparkSession, state: dict[str, DataFrame], locations: DataFrame, views_dir: str) -> None:
     finished = rollups.views(state)
     readings = rollups.expand_latest_readings(state["latest_readings"])
-    finished["latest_positions"] = latest.latest_positions(locations)
-    finished["gps_ticker"] = latest.gps_ticker(locations)
-    finished["fleet_map"] = latest.fleet_map_from_readings(locations, readings)
+    # The position log is read once; the latest of the latest positions are the same.
+    positions = replace_table(latest.latest_positions(locations), f"{views_dir}/latest_positions")
+    finished["gps_ticker"] = latest.gps_ticker(positions)
+    finished["fleet_map"] = latest.fleet_map_from_readings(positions, readings)
     for name, view in finished.items():
         view.write.mode("overwrite").parquet(f"{views_dir}/{name}")
 

@@ -6,16 +6,18 @@ import os
 
 from pyspark.sql import functions as F
 
+from coldtrace.operators.dashboard import truck_detail
+from coldtrace.plans.bi import export_bi_tables
 from coldtrace.plans.bridge import bridge_rows, locations_from_rows
-from coldtrace.schemas import STAGING_COLUMNS, MESSAGES, TELEMETRY
+from coldtrace.plans.edge import edge_publish_readings
+from coldtrace.plans.worker import read_staging_with_quarantine
+from coldtrace.schemas import MESSAGES, STAGING_COLUMNS, TELEMETRY
 from coldtrace.sinks import files
+from coldtrace.sinks.lake import compact_lake
 from coldtrace.sources.location import read_location_csv, read_location_log
 from coldtrace.sources.staging import parse_staging_lines, read_staging_csv, read_staging_text
-from coldtrace.sources.tables import read_table
+from coldtrace.sources.tables import read_lake, read_table
 from coldtrace.sources.training import read_training_set
-from coldtrace.operators.dashboard import truck_detail
-from coldtrace.sinks.lake import compact_lake
-from coldtrace.sources.tables import read_lake
 from coldtrace.streaming import ingest
 from coldtrace.streaming.common import read_batches, run_to_end
 from tests.compare import assert_same_rows
@@ -109,6 +111,25 @@ def test_replace_and_export(spark, data_root, scratch_dir):
     assert missing.count() == 0 and missing.schema == MESSAGES
 
 
+def test_bi_export_counts_what_it_writes(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "odd")
+    counts = {r["table_name"]: r["row_count"] for r in export_bi_tables(spark, tables, scratch_dir).collect()}
+    assert counts["telemetry"] == read_table(spark, tables, "telemetry").count()
+    for name, count in counts.items():
+        assert spark.read.option("header", True).option("multiLine", True).csv(os.path.join(scratch_dir, name)).count() == count
+
+
+def test_published_messages_and_quarantined_lines_are_stored(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "odd")
+    readings = edge_publish_readings(spark, tables, scratch_dir)
+    messages = spark.read.schema("topic string, payload string").json(os.path.join(scratch_dir, "messages"))
+    sent = messages.select(F.get_json_object("payload", "$.device_id").alias("d"), F.get_json_object("payload", "$.timestamp").cast("long").alias("t"))
+    assert_same_rows(sent.toPandas(), readings.select(F.col("device_id").alias("d"), F.col("timestamp").alias("t")).toPandas())
+    parsed = read_staging_with_quarantine(spark, tables, scratch_dir)
+    aside = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert 0 < aside.count() == parsed.where("corrupt_record IS NOT NULL").count()
+
+
 def test_training_set_reader(spark, data_root, scratch_dir):
     rows = read_table(spark, os.path.join(data_root, "odd"), "spoilage_training")
     path = os.path.join(scratch_dir, "training")
