@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.llm.text import free_name, plain_words, quoted, text_bytes, with_fields
+from coldtrace.llm.text import free_name, plain_words, quoted, small_batches, text_bytes, with_fields
 from coldtrace.session import checkpoint_root
 
 # Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes,
@@ -103,7 +103,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, *, text: str
     finds nothing; an item without an id is reported under the empty id; items that
     share an id count as one. Repeated documents each get their own result.
     """
-    spark = documents.sparkSession
+    spark = small_batches(documents).sparkSession
     benchmark = benchmark.select(
         F.coalesce(F.col(quoted(item_id)).cast("string"), F.lit("")).alias("id"),
         F.col(quoted(item_text)).alias("text")).where("text is not null").distinct()

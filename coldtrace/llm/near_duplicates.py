@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.llm.components import smallest_reachable
-from coldtrace.llm.text import free_name, quoted, spaced_words, text_bytes
+from coldtrace.llm.text import free_name, quoted, small_batches, spaced_words, text_bytes
 from coldtrace.session import checkpoint_root
 
 SEED = 42
@@ -63,7 +63,7 @@ def with_fingerprints(documents: DataFrame, *, text: str = "text", shingle: int
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle) for t in text_bytes(texts)], pa.int64())
 
-    return documents.withColumn(name, hashed(F.col(quoted(text))))
+    return small_batches(documents).withColumn(name, hashed(F.col(quoted(text))))
 
 
 def _signed(value: int) -> int:

@@ -17,22 +17,22 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.llm.text import free_name, quoted, with_fields
+from coldtrace.llm.text import free_name, quoted, small_batches, with_fields
 
 SPACE = "▁"
 MARK = "\udc81"  # stands for a literal SPACE character while encoding; no valid text has it
 CHUNK = 32_768  # characters; longer texts are cut
 CACHED_WORDS = 200_000
-BATCH_ROWS = 1_000  # texts and their ids that a worker holds at a time
 
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 _START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
@@ -53,8 +53,7 @@ class Coder:
         self.ids = {self.library.id_to_piece(i): i for i in usable}
         self.longest = max(map(len, self.ids))
         self.first_byte = self.library.piece_to_id("<0x00>")
-        self.words: dict[str, list[int]] = {}
-        self.numbers = list(range(len(self.library)))  # one object per id, however many words have it
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def prepared(self, text: str) -> str:
@@ -65,21 +64,22 @@ class Coder:
         known = self.ids.get(piece)
         return [known] if known is not None else [self.first_byte + b for b in piece.replace(MARK, SPACE).encode()]
 
-    def encode_words(self, prepared: str) -> list[int]:
+    def encode_words(self, prepared: str) -> np.ndarray:
         """Ids of a stretch of whole words."""
         words = _WORDS.findall(prepared)
         new = list({w for w in words if w not in self.words})
         if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words = {}
-                new = list(set(words))
             own = [w for w in new if MARK in w or w == SPACE]  # the library would read a blank, or nothing
             plain = [w for w in new if MARK not in w and w != SPACE]
             for word, ids in zip(plain, self.library.encode([w[1:].replace(SPACE, " ") for w in plain], num_threads=1), strict=True):
-                self.words[word] = [self.numbers[i] for i in ids]
+                self.words[word] = array("i", ids).tobytes()
             for word in own:
-                self.words[word] = [i for piece in self.merge(word) for i in self.piece_ids(piece)]
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+                self.words[word] = array("i", [i for piece in self.merge(word) for i in self.piece_ids(piece)]).tobytes()
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        if len(self.words) > CACHED_WORDS:  # those seen first are the frequent ones
+            for word in new:
+                del self.words[word]
+        return ids
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text: joins the best neighbours as long as their union is a piece."""
@@ -142,7 +142,7 @@ class Coder:
         starts = [m.start() for m in _START.finditer(text, begin, end)]
         if not starts:
             return back(begin + entry[0], entry[1], goal)
-        return back(begin + entry[0], entry[1], starts[0]) + self.encode_words(text[starts[0]:starts[-1]]) + back(starts[-1], "", goal)
+        return back(begin + entry[0], entry[1], starts[0]) + self.encode_words(text[starts[0]:starts[-1]]).tolist() + back(starts[-1], "", goal)
 
 
 def multiplied(first: Matrix, second: Matrix) -> Matrix:
@@ -169,13 +169,8 @@ def default_model() -> str:
 
 
 def _model(frame: DataFrame, path: str | None):
-    """The piece model for the workers. Also keeps the session's Arrow batches to ``BATCH_ROWS``."""
-    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    settings = frame.sparkSession.conf
-    if not 0 < int(settings.get(rows)) <= BATCH_ROWS:
-        settings.set(rows, str(BATCH_ROWS))
     with open(path or default_model(), "rb") as file:  # half a megabyte, sent to the workers
-        return frame.sparkSession.sparkContext.broadcast(file.read())
+        return small_batches(frame).sparkSession.sparkContext.broadcast(file.read())
 
 
 _MATRIX = "array<struct<reach:long,piece:binary,reached:array<struct<reach:long,piece:binary>>>>"
@@ -198,7 +193,7 @@ def encode_documents(documents: DataFrame, *, text: str = "text", model: str | N
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(shared.value)
         for texts in batches:
-            yield pa.array([None if t is None else np.array(coder.encode_words(coder.prepared(t)) if t else [], np.int32)
+            yield pa.array([None if t is None else coder.encode_words(coder.prepared(t)) if t else np.array([], np.int32)
                             for t in texts.to_pylist()], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<struct<begin:int,end:int,part:binary>>")
@@ -259,7 +254,10 @@ def decode_documents(encoded: DataFrame, *, pieces: str = "pieces", text: str =
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        for ids in batches:  # one text's ids at a time: as Python numbers they take nine times their room
-            yield pa.array([library.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+        for ids in batches:
+            numbers, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+            # One text's ids at a time: as Python numbers they take nine times their room.
+            texts = (library.decode(part.tolist()) for part in np.split(numbers, ends[:-1]))
+            yield pa.array([text if known else None for text, known in zip(texts, ids.is_valid().to_pylist(), strict=True)], pa.string())
 
     return with_fields(encoded, F.struct(decoded(F.col(quoted(pieces))).alias(text)), (text,))

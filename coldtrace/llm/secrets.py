@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from coldtrace.llm.text import quoted, with_fields
+from coldtrace.llm.text import quoted, small_batches, with_fields
 
 KINDS = ("assign", "access", "hex", "secret")  # the last is what the chain adds
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -223,7 +223,7 @@ def find_secrets(chain: Chain, text: str) -> list[Span]:
 
 def fit_secret_chain(documents: DataFrame, *, text: str = "text", limit: int = 20_000) -> Chain:
     """Train on all documents, as counts of equal runs; the ``limit`` most frequent kinds of runs are used."""
-    runs = documents.select(F.explode(_examples(F.col(quoted(text)))).alias("run"))
+    runs = small_batches(documents).select(F.explode(_examples(F.col(quoted(text)))).alias("run"))
     counted = runs.groupBy("run").count().orderBy(F.desc("count"), "run").limit(limit).collect()
     return train_chain([(r[0], float(r[1])) for r in counted])
 
@@ -236,6 +236,7 @@ def tag_secrets(documents: DataFrame, chain: Chain, *, text: str = "text", mask:
     secrets and stays null.
     """
     weights = tuple(chain)
+    small_batches(documents)
 
     @F.arrow_udf("secrets array<struct<kind:string,first:long,last:long>>, masked string")
     def tagged(texts: pa.Array) -> pa.Array:

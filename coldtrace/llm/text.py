@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 1_000
+
 # Bytes of UTF-8 text as words of a-z, 0-9 and every non-ASCII character: A-Z in lower case, the rest a blank.
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -29,6 +31,18 @@ def spaced_words(text: bytes, *, lower: bool = True) -> list[bytes]:
     return (text.translate(_LOWER) if lower else text).split()
 
 
+def small_batches(frame: DataFrame) -> DataFrame:
+    """The same frame, once its session hands Python workers at most ``BATCH_ROWS`` texts at a time.
+
+    Texts can be long, and Spark's own limit counts rows only. A lower setting stays.
+    """
+    settings = frame.sparkSession.conf
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(settings.get(rows)) <= BATCH_ROWS:
+        settings.set(rows, str(BATCH_ROWS))
+    return frame
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

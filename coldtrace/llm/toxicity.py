@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from coldtrace.llm.learning import labelled_sample
-from coldtrace.llm.text import plain_words, quoted, text_bytes, with_fields
+from coldtrace.llm.text import plain_words, quoted, small_batches, text_bytes, with_fields
 
 # Common insults in English, German, French and Spanish.
 INSULTS = """
@@ -92,7 +92,7 @@ def toxicity_features(documents: DataFrame, known: Lexicon, text: str = "text")
         columns = list(zip(*(describe(t, known, persons) for t in text_bytes(texts)), strict=True)) or [()] * len(FEATURES)
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], list(FEATURES))
 
-    return with_fields(documents, described(F.col(quoted(text))), FEATURES)
+    return with_fields(small_batches(documents), described(F.col(quoted(text))), FEATURES)
 
 
 @F.arrow_udf(ArrayType(BinaryType()))
