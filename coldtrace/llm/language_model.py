@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.llm.text import free_name, quoted, spaced_words, text_bytes
@@ -246,28 +246,26 @@ def score_likelihood(documents: DataFrame, model: LanguageModel, *, text: str =
     @F.arrow_udf("n_tokens long, n_known long, counted double, score double, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
         states, common, sizes = shared.value
-        parts: list[list] = [[], [], [], [], []]
+        rows = []
         for _, contents in _grouped(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
             codes, lengths = classes_of(contents, common)
             likelihood = Batch(codes, lengths).forward(States(*states))[0] / math.log(10)
             within = np.add.reduceat(sizes[codes], np.cumsum(lengths) - lengths)
             for words, of_classes, of_words in zip(contents, likelihood, within, strict=True):
                 known = [entry for w in words if (entry := common.get(w))]
-                ranked = [math.log10(n + 1) for code, n in known if code >= OWN]
-                parts[0].append(len(words))
-                parts[1].append(len(known))
-                parts[2].append(sum(math.log10(n + 1) for code, n in known if code < OWN))
-                parts[3].append(of_classes - of_words + sum(ranked))
-                parts[2][-1] += sum(ranked)
-                parts[4].append([_signed(xxhash.xxh64_intdigest(w, 42)) for w in words if w not in common])
+                added = sum(math.log10(n + 1) for _, n in known)
+                within_classes = sum(math.log10(n + 1) for code, n in known if code >= OWN) - of_words
+                rare = [_signed(xxhash.xxh64_intdigest(w, 42)) for w in words if w not in common]
+                rows.append((len(words), len(known), added, of_classes + within_classes, rare))
         types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-        return pa.StructArray.from_arrays([pa.array(p, t) for p, t in zip(parts, types, strict=True)],
+        columns = zip(*rows, strict=True) if rows else [()] * len(types)
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                           ["n_tokens", "n_known", "counted", "score", "rare"])
 
     # Written once, so that both uses below see the same rows under the same keys.
     folder = new_run_dir(spark, "likelihood")
     others = [c for c in documents.columns if c.lower() not in ("n_tokens", "n_known", "base_score", "score")]
-    documents.select(F.struct(*map(quoted, others)).alias("row") if others else F.struct(F.lit(0)).alias("row"), F.monotonically_increasing_id().alias(key),
+    documents.select(F.struct(*map(quoted, others)).alias("row"), F.monotonically_increasing_id().alias(key),
                      scored(F.col(quoted(text))).alias(found)).write.parquet(f"{folder}/scored.parquet")
     rows = spark.read.parquet(f"{folder}/scored.parquet").select("row", key, f"{found}.*")
     rare = rows.select(key, F.explode("rare").alias("key")).join(model.counts, "key", "left")
