@@ -8,7 +8,6 @@ into nulls so aggregates skip a failed sensor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldtrace.functions import epoch_to_time, exact_flag, lenient_flag, nan_to_null, seconds_between, utc_text_time
 

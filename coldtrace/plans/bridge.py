@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldtrace.functions.text import TELEMETRY_TOPIC_PREFIX
 from coldtrace.functions.time import utc_micros_text

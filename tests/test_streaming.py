@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from coldtrace.operators import latest, marts, sequences
 from coldtrace.operators.dashboard import fleet_overview
