@@ -1,9 +1,9 @@
 """Credentials in texts, tagged by a linear-chain conditional random field.
 
 Three patterns name the certain cases: values assigned to a password or key, cloud
-access keys, and long hexadecimal strings. A chain model tags tokens as the
-beginning of a secret, inside or outside one, from their shape, their neighbours and
-the file around them. It is trained on what the patterns find in the corpus, with
+access keys, and long hexadecimal strings. A chain model tags every token as the
+beginning of a secret, inside or outside one, from its shape, its neighbours and
+the file around it. It is trained on what the patterns find in the corpus, with
 the found values also redrawn from other alphabets, so that it recognises
 credentials the patterns do not describe. Tokens that a pattern covers keep their
 tag when the chain is decoded.
@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from coldtrace.llm.text import quoted, small_batches, with_fields
 
@@ -31,17 +32,32 @@ _HEX = re.compile(r"[0-9a-f]+")
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _HEX_BYTES = bytes(104 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
-# Tokens that the chain decides on: eight characters or more with a digit. All others are outside.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+")
-_WORD = re.compile(r"\w")
-_CREDENTIAL = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|private|login", re.I)
+_CREDENTIAL = re.compile(rb"pass|pwd|secret|token|key|auth|bearer|credential|private|login")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = (
-    "always", "under 12 characters", "12 to 19", "20 to 39", "40 or more", "digits only", "hexadecimal", "capitals and digits",
-    "both cases and digits", "symbols inside", "two dots or more", "alternates often", "ten distinct characters or more",
-    "quote before", "quote after", "assigned", "credential word before", "joined to a name", "part of an address",
-    "credential word in file", "many such tokens in file")
+    "always", "under 8 characters", "8 to 11", "12 to 19", "20 to 39", "40 or more", "digits only", "hexadecimal with letters",
+    "capitals and digits", "both cases and digits", "letters of one case", "symbols inside", "two dots or more", "alternates often",
+    "12 or more and alternates often", "ten distinct characters or more", "quote before", "quote after", "in an opened quote", "assigned",
+    "credential word before", "next to a credential word", "assigned to a credential word", "holds a credential word", "part of an address",
+    "one character after the token before", "one symbol after the token before", "credential word in file", "many long tokens with digits in file")
+
+# Bytes of a token: letters, digits, + / _ . - and all that is not ASCII; also =, unless more of a token follows it.
+_IN_TOKEN = np.array([c >= 128 or chr(c).isalnum() or chr(c) in "+/_.-=" for c in range(256)])
+_DIGITS, _LOWER, _UPPER = (sum(1 << i for i in part) for part in (range(10), range(10, 36), range(36, 62)))
+_HEX_DIGITS = sum(1 << i for i in (*range(16), *range(36, 42)))
+_SYMBOL, _OTHER = 1 << 62, 1 << 63
+_CHARACTERS = np.zeros(256, np.uint64)  # a bit for each letter and digit, one for symbols and one for all that is not ASCII
+for _i, _c in enumerate(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+    _CHARACTERS[_c] = 1 << _i
+_CHARACTERS[list(b"+/_-=")] = _SYMBOL
+_CHARACTERS[128:] = _OTHER
+_CLASSES = np.array([1 if 48 <= c <= 57 else 2 if 65 <= c <= 90 else 3 if 97 <= c <= 122 or c >= 128 else 0 for c in range(256)], np.uint8)
+_QUOTE, _ASSIGN_SIGN, _ADDRESS, _BLANK, _OPENER, _SKIPPED = (1 << i for i in range(6))
+_ROLES = np.array([sum(role for role, members in ((_QUOTE, "'\""), (_ASSIGN_SIGN, ":="), (_ADDRESS, "@/:"), (_BLANK, " \t\n\r"),
+                                                  (_OPENER, " \t\n:=("), (_SKIPPED, " '\"")) if chr(c) in members) for c in range(256)], np.uint8)
+_PAD = 32  # blanks around each text: more than any feature looks back
+SLICE_BYTES = 500_000  # texts of about this size together are described at once
 
 
 class Span(NamedTuple):
@@ -65,71 +81,178 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, s.kind))
 
 
-def _features(text: str, start: int, end: int, file_features: int) -> int:
-    """The token's ``FEATURES`` as bits."""
-    token = text[start:end]
-    before, after = text[max(0, start - 24):start], text[end:end + 1]
-    gap = before.rstrip(" \"'")
-    size = len(token)
-    digit, upper, lower = (any(map(f, token)) for f in (str.isdigit, str.isupper, str.islower))
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
+class Tokens(NamedTuple):
+    """All tokens of some texts in order: places in their own text's UTF-8 bytes, and ``FEATURES`` as bits."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    bits: np.ndarray
+    bounds: np.ndarray  # the first token of each text, and the end
+
+    def of(self, text: int) -> Tokens:
+        part = slice(self.bounds[text], self.bounds[text + 1])
+        return Tokens(self.starts[part], self.ends[part], self.bits[part], np.array([0, part.stop - part.start]))
+
+
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in lists of about ``SLICE_BYTES``; null becomes empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def tokens_of(raws: list[bytes]) -> Tokens:
+    blank = b" " * _PAD
+    joined = blank + blank.join(raws) + blank
+    text = np.frombuffer(joined, np.uint8)
+    origins = _PAD + np.cumsum([0, *(len(raw) + _PAD for raw in raws)])
+    held = _IN_TOKEN[text]
+    equal = text == ord("=")
+    held[:-1] &= ~(equal[:-1] & held[1:] & ~equal[1:])
+    edges = np.flatnonzero(held[1:] != held[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    bounds = np.searchsorted(starts, origins)
+    if not len(starts):
+        return Tokens(starts, ends, starts, bounds)
+    owner = np.repeat(np.arange(len(raws)), np.diff(bounds))
+    origin = origins[owner]
+    size = ends - starts
+    characters = np.bitwise_or.reduceat(_CHARACTERS[text], edges)[::2]
+    digit, lower, upper, symbol = ((characters & np.uint64(bits)) > 0 for bits in (_DIGITS, _LOWER, _UPPER, _SYMBOL))
+    classes = _CLASSES[text]
+    changed = np.cumsum(classes[1:] != classes[:-1], dtype=np.int32)
+    alternates = (changed[ends - 2] - changed[starts - 1]) * 3 > size + 3
+    dots = np.cumsum(text == ord("."), dtype=np.int32)
+
+    before, after = _ROLES[text[starts - 1]], text[ends]
+    quotes = np.flatnonzero((text == ord("'")) | (text == ord('"')))
+    opens = np.append(_ROLES[text[quotes - 1]] & _OPENER > 0, False)
+    last_quote = np.searchsorted(quotes, starts) - 1  # -1 where there is none: the value appended to `opens`
+    quoted_here = opens[last_quote] & (np.append(quotes, -1)[last_quote] >= origin)
+    at = starts - 1
+    for _ in range(4):
+        at = at - (_ROLES[text[at]] & _SKIPPED > 0)
+    assigned = _ROLES[text[at]] & _ASSIGN_SIGN > 0
+    words = [m.span() for m in _CREDENTIAL.finditer(joined.lower())]
+    firsts, lasts = np.array([(-99, -99), *words, (len(text), len(text))]).T
+    word = np.searchsorted(lasts, starts, side="right") - 1
+    named = firsts[word] >= starts - 24
+    gap = np.full(len(starts), 9)
+    gap[1:] = starts[1:] - ends[:-1]
+    sizes = np.diff(origins) - _PAD
+    in_file = np.diff(np.searchsorted(firsts, origins)) > 0
+    many = np.bincount(owner, digit & (size >= 8), len(raws)) * 200 > sizes
     values = (
-        True, size < 12, 12 <= size < 20, 20 <= size < 40, size >= 40, digit and not (upper or lower),
-        (upper or lower) and not token.strip("0123456789abcdefABCDEF"), upper and digit and not lower, upper and lower and digit,
-        any(c in "+/_=-" for c in token), token.count(".") >= 2, changes * 5 > size, len(set(token)) >= 10,
-        before[-1:] in ("'", '"') and bool(before), after in ("'", '"') and bool(after), gap[-1:] in (":", "=") and bool(gap) or "=" in token[:-2],
-        bool(_CREDENTIAL.search(before)), before[-1:].isalnum(), before[-1:] in ("@", "/", ":") or after == "@" or "www." in token)
-    return sum(1 << i for i, value in enumerate(values) if value) | file_features
+        True, size < 8, (size >= 8) & (size < 12), (size >= 12) & (size < 20), (size >= 20) & (size < 40), size >= 40,
+        digit & ~upper & ~lower, (upper | lower) & ((characters & ~np.uint64(_HEX_DIGITS)) == 0), upper & digit & ~lower, upper & lower & digit,
+        ~digit & (upper ^ lower), symbol, dots[ends - 1] - dots[starts - 1] >= 2, alternates,
+        alternates & (size >= 12), np.bitwise_count(characters) >= 10, before & _QUOTE > 0, _ROLES[after] & _QUOTE > 0, quoted_here, assigned,
+        named, lasts[word] >= starts - 4, named & assigned, firsts[word + 1] < ends, (before & _ADDRESS > 0) | (after == ord("@")),
+        gap == 1, (gap == 1) & (before & _BLANK == 0), in_file[owner], many[owner])
+    held = np.zeros((32, len(starts)), bool)
+    for row, value in zip(held, values, strict=False):
+        row[:] = value
+    bits = np.packbits(held, axis=0, bitorder="little").T.copy().view("<u4")[:, 0].astype(np.int64)
+    return Tokens(starts - origin, ends - origin, bits, bounds)
 
 
-def chains(text: str, spans: list[Span]) -> list[list[tuple[int, int, int, int | None]]]:
-    """Runs of neighbouring tokens as start, end, features and the tag that a pattern gives them, if any.
+def character_starts(raw: bytes) -> np.ndarray:
+    """The byte at which each code point starts, and the end."""
+    return np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
 
-    Between two runs there is at least one other word, which is outside, so runs can be decoded on their own.
+
+def given_tags(tokens: Tokens, spans: list[Span], places: np.ndarray) -> np.ndarray:
+    """The tag of each token that a span covers, and ``OUTSIDE`` for all others."""
+    tags = np.full(len(tokens.starts), OUTSIDE)
+    for span in spans:
+        first = np.searchsorted(tokens.ends, places[span.value], side="right")
+        tags[first:np.searchsorted(tokens.starts, places[span.end])] = BEGIN
+    return tags
+
+
+_ALPHABETS = (
+    "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+_NAMES = ("pwd = ", "pwd: ", 'passphrase = "', "Authorization: Bearer ", "auth: ", "login = '", "credentials: ", "private_key=")
+
+
+def redrawn(text: str, span: Span, draw: random.Random) -> tuple[str, Span]:
+    """The neighbourhood of a found value with another, made-up one in its place.
+
+    Random characters stand after the same name, another one or none; words, which
+    only their name gives away, always have one.
     """
-    tokens = [m.span() for m in _TOKEN.finditer(text) if m.end() - m.start() >= 8]
-    covered = lambda a, b: any(s.value < b and a < s.end for s in spans)
-    missed = [(s.value, s.end) for s in spans if not any(a < s.end and s.value < b for a, b in tokens)]
-    tokens = sorted({*tokens, *missed})
-    if not tokens:
-        return []
-    file_features = bool(_CREDENTIAL.search(text)) << len(FEATURES) - 2 | (len(tokens) * 200 > len(text)) << len(FEATURES) - 1
-    runs: list = []
-    last = 0
-    for start, end in tokens:
-        tag = BEGIN if spans and covered(start, end) else None
-        token = (start, end, _features(text, start, end, file_features), tag)
-        if runs and not _WORD.search(text, last, start):
-            runs[-1].append(token)
-        else:
-            runs.append([token])
-        last = end
-    return runs
-
-
-def redrawn(text: str, span: Span, draw: random.Random) -> str:
-    """The neighbourhood of a found value with another, made-up one in its place, and its name left out half of the time."""
-    alphabet = draw.choice(("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
-                            "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
-    value = "".join(draw.choices(alphabet, k=draw.randint(20, 44))) + "7"
-    name = text[span.start:span.value] if draw.random() < 0.5 else draw.choice(("", '"', "key "))
-    return text[max(0, span.start - 40):span.start] + name + value + text[span.end:span.end + 20]
-
-
-@F.arrow_udf(ArrayType(ArrayType(LongType())))
-def _examples(texts: pa.Array) -> pa.Array:
-    """Each run as one number per token: its features, and above them its tag by the patterns."""
-    found = []
-    for text in texts.to_pylist():
-        spans = pattern_spans(text or "")
-        runs = chains(text or "", spans)
-        draw = random.Random(len(text or ""))
-        for span in spans:
-            changed = redrawn(text, span, draw)
-            value = max((m.span() for m in _TOKEN.finditer(changed)), key=lambda s: s[1] - s[0])
-            runs += chains(changed, [Span(0, value[0], value[1], value[0])])
-        found.append([[bits | (tag or OUTSIDE) << len(FEATURES) for _, _, bits, tag in run] for run in runs])
-    return pa.array(found, pa.list_(pa.list_(pa.int64())))
+    name = draw.choice((text[span.start:span.value], *_NAMES))
+    if draw.random() < 0.4:
+        words = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 8))) for _ in range(draw.randint(1, 4)))
+        value = draw.choice("-_.").join(words)
+    else:
+        value = "".join(draw.choices(draw.choice(_ALPHABETS), k=draw.randint(16, 44)))
+        name = name if draw.random() < 0.5 else draw.choice(("", '"', "key "))
+    before = text[max(0, span.start - 40):span.start] + name
+    quote = name[-1:] if name[-1:] in ("'", '"') else ""
+    rest = text[span.end:span.end + 20].lstrip("'\"")
+    return f"{before}{value}{quote} {rest}", Span(3, len(before), len(before) + len(value), len(before))
+
+
+_HALF = 31  # more bits than there are features
+
+
+def _runs(texts: list[str], found: list[list[Span]]) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    """Secrets with two tokens on either side, as features and above them the tag; and all other tokens, two in one number."""
+    raws = [text.encode() for text in texts]
+    tokens = tokens_of(raws)
+    others, runs = tokens.bits.copy(), []
+    for i, spans in enumerate(found):
+        if not spans:
+            continue
+        own = tokens.of(i)
+        tags = given_tags(own, spans, character_starts(raws[i]))
+        near = np.convolve(tags != OUTSIDE, np.ones(5))[2:-2] > 0
+        coded = own.bits | tags << len(FEATURES)
+        edges = np.flatnonzero(np.diff(near, prepend=False, append=False))
+        runs += [tuple(coded[a:b].tolist()) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        others[tokens.bounds[i]:tokens.bounds[i + 1]][near] = 0
+    place = np.arange(len(others)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+    follower = np.where(np.append(place[1:], 0) > 0, np.append(others[1:], 0), 0)  # none after a text's last token
+    return runs, (others << _HALF | follower)[place % 2 == 0]
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """``run`` and ``n``: short runs of tokens over all texts of the first column; tasks add up before the shuffle."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(map(list, counts), pa.list_(pa.int64())), pa.array(counts.values(), pa.int64())], ["run", "n"])
+
+        for batch in batches:
+            for texts in slices(batch.column(0).to_pylist()):
+                found = [pattern_spans(text) for text in texts]
+                runs, pairs = _runs(texts, found)
+                counts.update(runs)
+                changed = [redrawn(text, span, draw) for text, spans in zip(texts, found, strict=True) if spans
+                           for draw in [random.Random(len(text))] for span in spans for _ in range(4)]
+                if changed:
+                    counts.update(_runs([text for text, _ in changed], [[value] for _, value in changed])[0])
+                for pair, n in zip(*map(np.ndarray.tolist, np.unique(pairs, return_counts=True)), strict=True):
+                    run = tuple(bits for bits in (pair >> _HALF, pair & (1 << _HALF) - 1) if bits)
+                    if run:
+                        counts[run] += n
+            if len(counts) > 200_000:
+                yield out()
+                counts.clear()
+        if counts:
+            yield out()
+
+    return texts.mapInArrow(add_up, "run array<long>, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 class Chain(NamedTuple):
@@ -187,13 +310,8 @@ def train_chain(runs: list[tuple[list[int], float]], *, rounds: int = 150, rate:
     return Chain(weights[:-3], weights[-3:] + _FORBIDDEN)
 
 
-def decode(chain: Chain, run: list[tuple[int, int, int, int | None]]) -> list[int]:
-    """The most likely tags of a run between words outside; tokens that a pattern covers are never outside."""
-    bits = np.array([token[2] for token in run])[:, None] >> np.arange(len(FEATURES)) & 1
-    scores = bits @ chain.features
-    for t, token in enumerate(run):
-        if token[3] is not None:
-            scores[t, OUTSIDE] -= 1e6
+def decode(chain: Chain, scores: np.ndarray) -> list[int]:
+    """The most likely tags of a run between tokens outside, from its tokens' scores for each tag."""
     best, back = chain.moves[OUTSIDE] + scores[0], []
     for row in scores[1:]:
         paths = best[:, None] + chain.moves
@@ -205,26 +323,83 @@ def decode(chain: Chain, run: list[tuple[int, int, int, int | None]]) -> list[in
     return tags[::-1]
 
 
+def undecided(chain: Chain, scores: np.ndarray, given: np.ndarray) -> np.ndarray:
+    """Which tokens can be part of a secret in the most likely tags of the whole text.
+
+    A secret is tagged only if that scores more than leaving its tokens outside. Tokens
+    for which no stretch around them can reach that, with the best moves, are outside.
+    """
+    moves = chain.moves - chain.moves[OUTSIDE, OUTSIDE]
+    enter = np.array([moves[:, BEGIN].max(), moves[BEGIN:, INSIDE].max()])
+    gain = (scores[:, BEGIN:] + enter).max(axis=1) - scores[:, OUTSIDE]
+    spread = 4 * np.ptp(moves[moves > -1e3])
+    gain = np.where(given, np.abs(scores[:, BEGIN] - scores[:, INSIDE]) + spread, gain)  # tagged anyway: all it can lend to others
+    total = np.append(0, np.cumsum(gain))
+    reach = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+    return given | (reach + moves[BEGIN:, OUTSIDE].max() > 0)
+
+
+@lru_cache(maxsize=4)
+def _sums(weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+    features = np.zeros((30, 3))
+    features[:len(FEATURES)] = np.frombuffer(weights).reshape(-1, 3)
+    set_bits = (np.arange(1 << 15)[:, None] >> np.arange(15) & 1).astype(float)
+    return set_bits @ features[:15], set_bits @ features[15:]
+
+
+def chain_tables(chain: Chain) -> tuple[np.ndarray, np.ndarray]:
+    """Summed weights for every choice of the first 15 features, and of the others."""
+    return _sums(np.ascontiguousarray(chain.features, float).tobytes())
+
+
+def secrets_of(chain: Chain, texts: list[str]) -> list[list[Span]]:
+    """For each text, spans of the patterns and those tagged by the chain that no pattern covers, by place and kind."""
+    found = [pattern_spans(text) for text in texts]
+    raws = [text.encode() for text in texts]
+    tokens = tokens_of(raws)
+    if not len(tokens.starts):
+        return found
+    low, high = chain_tables(chain)
+    scores = low[tokens.bits & 0x7FFF] + high[tokens.bits >> 15]
+    given = np.zeros(len(scores), bool)
+    for i, spans in enumerate(found):
+        if spans:
+            given[tokens.bounds[i]:tokens.bounds[i + 1]] = given_tags(tokens.of(i), spans, character_starts(raws[i])) != OUTSIDE
+    maybe = undecided(chain, scores, given)
+    scores[given, OUTSIDE] -= 1e6
+    for i in np.unique(np.searchsorted(tokens.bounds, np.flatnonzero(maybe), side="right") - 1).tolist():
+        first, last = tokens.bounds[i:i + 2]
+        places = character_starts(raws[i])
+        starts, ends = (np.searchsorted(places, at[first:last]).tolist() for at in (tokens.starts, tokens.ends))
+        found[i] = sorted(found[i] + _added(chain, scores[first:last], given[first:last], maybe[first:last], starts, ends),
+                          key=lambda s: (s.start, s.kind))
+    return found
+
+
 def find_secrets(chain: Chain, text: str) -> list[Span]:
-    """Spans of the patterns, and those tagged by the chain that no pattern covers, by place and kind."""
-    spans = pattern_spans(text)
-    added = []
-    for run in chains(text, spans):
-        tags = decode(chain, run)
-        for at, ((start, end, _, given), tag) in enumerate(zip(run, tags, strict=True)):
-            if given is not None or tag == OUTSIDE:
+    """The spans of one text, as in ``secrets_of``."""
+    return secrets_of(chain, [text])[0]
+
+
+def _added(chain: Chain, scores: np.ndarray, given: np.ndarray, maybe: np.ndarray, starts: list[int], ends: list[int]) -> list[Span]:
+    """Spans of one text that the chain tags and no pattern covers."""
+    edges = np.flatnonzero(np.diff(maybe, prepend=False, append=False)).tolist()
+    added: list[Span] = []
+    for first, last in zip(edges[::2], edges[1::2], strict=True):
+        for at, tag in enumerate(decode(chain, scores[first:last]), first):
+            if given[at] or tag == OUTSIDE:
                 continue
-            if tag == INSIDE and added and at and run[at - 1][3] is None and added[-1].end == run[at - 1][1]:
-                added[-1] = added[-1]._replace(end=end)
+            if tag == INSIDE and added and added[-1].end == ends[at - 1]:
+                added[-1] = added[-1]._replace(end=ends[at])
             else:
-                added.append(Span(3, start, end, start))
-    return sorted(spans + added, key=lambda s: (s.start, s.kind))
+                added.append(Span(3, starts[at], ends[at], starts[at]))
+    return added
 
 
 def fit_secret_chain(documents: DataFrame, *, text: str = "text", limit: int = 20_000) -> Chain:
     """Train on all documents, as counts of equal runs; the ``limit`` most frequent kinds of runs are used."""
-    runs = small_batches(documents).select(F.explode(_examples(F.col(quoted(text)))).alias("run"))
-    counted = runs.groupBy("run").count().orderBy(F.desc("count"), "run").limit(limit).collect()
+    runs = count_runs(small_batches(documents).select(F.col(quoted(text)).alias("text")))
+    counted = runs.orderBy(F.desc("n"), "run").limit(limit).collect()
     return train_chain([(r[0], float(r[1])) for r in counted])
 
 
@@ -242,8 +417,9 @@ def tag_secrets(documents: DataFrame, chain: Chain, *, text: str = "text", mask:
     def tagged(texts: pa.Array) -> pa.Array:
         model = Chain(*weights)
         found, masked = [], []
-        for content in texts.to_pylist():
-            spans = find_secrets(model, content or "")
+        contents = texts.to_pylist()
+        every = (spans for part in slices(contents) for spans in secrets_of(model, part))
+        for content, spans in zip(contents, every, strict=True):
             found.append([{"kind": KINDS[s.kind], "first": s.start, "last": s.end} for s in spans])
             if mask is not None:
                 parts, at = [], 0
