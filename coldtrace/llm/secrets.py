@@ -37,10 +37,10 @@ _CREDENTIAL = re.compile(rb"pass|pwd|secret|token|key|auth|bearer|credential|pri
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = (
     "always", "under 8 characters", "8 to 11", "12 to 19", "20 to 39", "40 or more", "digits only", "hexadecimal with letters",
-    "capitals and digits", "both cases and digits", "letters of one case", "symbols inside", "two dots or more", "alternates often",
+    "capitals and digits", "both cases and digits", "plain word", "symbols inside", "two dots or more", "alternates often",
     "12 or more and alternates often", "ten distinct characters or more", "quote before", "quote after", "in an opened quote", "assigned",
     "credential word before", "next to a credential word", "assigned to a credential word", "holds a credential word", "part of an address",
-    "one character after the token before", "one symbol after the token before", "credential word in file", "many long tokens with digits in file")
+    "one character after the token before", "one symbol after the token before", "further word in an opened quote", "credential word in file", "many long tokens with digits in file")
 
 # Bytes of a token: letters, digits, + / _ . - and all that is not ASCII; also =, unless more of a token follows it.
 _IN_TOKEN = np.array([c >= 128 or chr(c).isalnum() or chr(c) in "+/_.-=" for c in range(256)])
@@ -52,7 +52,7 @@ for _i, _c in enumerate(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQR
     _CHARACTERS[_c] = 1 << _i
 _CHARACTERS[list(b"+/_-=")] = _SYMBOL
 _CHARACTERS[128:] = _OTHER
-_CLASSES = np.array([1 if 48 <= c <= 57 else 2 if 65 <= c <= 90 else 3 if 97 <= c <= 122 or c >= 128 else 0 for c in range(256)], np.uint8)
+_CLASSES = np.array([1 if 48 <= c <= 57 else 2 if 65 <= c <= 90 else 3 if 97 <= c <= 122 else 0 for c in range(256)], np.uint8)
 _QUOTE, _ASSIGN_SIGN, _ADDRESS, _BLANK, _OPENER, _SKIPPED = (1 << i for i in range(6))
 _ROLES = np.array([sum(role for role, members in ((_QUOTE, "'\""), (_ASSIGN_SIGN, ":="), (_ADDRESS, "@/:"), (_BLANK, " \t\n\r"),
                                                   (_OPENER, " \t\n:=("), (_SKIPPED, " '\"")) if chr(c) in members) for c in range(256)], np.uint8)
@@ -126,8 +126,9 @@ def tokens_of(raws: list[bytes]) -> Tokens:
     characters = np.bitwise_or.reduceat(_CHARACTERS[text], edges)[::2]
     digit, lower, upper, symbol = ((characters & np.uint64(bits)) > 0 for bits in (_DIGITS, _LOWER, _UPPER, _SYMBOL))
     classes = _CLASSES[text]
-    changed = np.cumsum(classes[1:] != classes[:-1], dtype=np.int32)
-    alternates = (changed[ends - 2] - changed[starts - 1]) * 3 > size + 3
+    changed = np.cumsum((classes[1:] != classes[:-1]) & (classes[1:] > 0) & (classes[:-1] > 0), dtype=np.int32)
+    changes = changed[ends - 2] - changed[starts - 1]
+    alternates = changes * 3 > size + 3
     dots = np.cumsum(text == ord("."), dtype=np.int32)
 
     before, after = _ROLES[text[starts - 1]], text[ends]
@@ -151,10 +152,10 @@ def tokens_of(raws: list[bytes]) -> Tokens:
     values = (
         True, size < 8, (size >= 8) & (size < 12), (size >= 12) & (size < 20), (size >= 20) & (size < 40), size >= 40,
         digit & ~upper & ~lower, (upper | lower) & ((characters & ~np.uint64(_HEX_DIGITS)) == 0), upper & digit & ~lower, upper & lower & digit,
-        ~digit & (upper ^ lower), symbol, dots[ends - 1] - dots[starts - 1] >= 2, alternates,
+        ~digit & ~symbol & (changes <= 2), symbol, dots[ends - 1] - dots[starts - 1] >= 2, alternates,
         alternates & (size >= 12), np.bitwise_count(characters) >= 10, before & _QUOTE > 0, _ROLES[after] & _QUOTE > 0, quoted_here, assigned,
         named, lasts[word] >= starts - 4, named & assigned, firsts[word + 1] < ends, (before & _ADDRESS > 0) | (after == ord("@")),
-        gap == 1, (gap == 1) & (before & _BLANK == 0), in_file[owner], many[owner])
+        gap == 1, (gap == 1) & (before & _BLANK == 0), quoted_here & (gap == 1), in_file[owner], many[owner])
     held = np.zeros((32, len(starts)), bool)
     for row, value in zip(held, values, strict=False):
         row[:] = value
@@ -168,11 +169,13 @@ def character_starts(raw: bytes) -> np.ndarray:
 
 
 def given_tags(tokens: Tokens, spans: list[Span], places: np.ndarray) -> np.ndarray:
-    """The tag of each token that a span covers, and ``OUTSIDE`` for all others."""
+    """``BEGIN`` for the first token that a span covers, ``INSIDE`` for its later ones, and ``OUTSIDE`` for all others."""
     tags = np.full(len(tokens.starts), OUTSIDE)
     for span in spans:
         first = np.searchsorted(tokens.ends, places[span.value], side="right")
-        tags[first:np.searchsorted(tokens.starts, places[span.end])] = BEGIN
+        last = np.searchsorted(tokens.starts, places[span.end])
+        tags[first:last] = INSIDE
+        tags[first:min(first + 1, last)] = BEGIN
     return tags
 
 
@@ -186,18 +189,25 @@ def redrawn(text: str, span: Span, draw: random.Random) -> tuple[str, Span]:
     """The neighbourhood of a found value with another, made-up one in its place.
 
     Random characters stand after the same name, another one or none; words, which
-    only their name gives away, always have one.
+    only their name gives away, always have one. Some values have several parts, with
+    colons or other signs between them, or blanks where quotes hold them together.
     """
     name = draw.choice((text[span.start:span.value], *_NAMES))
     if draw.random() < 0.4:
         words = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 8))) for _ in range(draw.randint(1, 4)))
-        value = draw.choice("-_.").join(words)
+        between = draw.choice("-_.: ")
+        value = between.join(words)
+        if between == " ":
+            name = name.rstrip("'\"") + '"'
     else:
-        value = "".join(draw.choices(draw.choice(_ALPHABETS), k=draw.randint(16, 44)))
+        alphabet, between = draw.choice(_ALPHABETS), draw.choice(":::!$ ")
+        parts = draw.choice((1, 1, 2, 3, 4))
+        value = between.join("".join(draw.choices(alphabet, k=draw.randint(8 if parts > 1 else 16, 44 // parts + 4))) for _ in range(parts))
         name = name if draw.random() < 0.5 else draw.choice(("", '"', "key "))
     before = text[max(0, span.start - 40):span.start] + name
     quote = name[-1:] if name[-1:] in ("'", '"') else ""
-    rest = text[span.end:span.end + 20].lstrip("'\"")
+    at = draw.randrange(len(text))  # what follows is from anywhere in the text
+    rest = text[at:at + 120].partition(" ")[2]
     return f"{before}{value}{quote} {rest}", Span(3, len(before), len(before) + len(value), len(before))
 
 
@@ -205,7 +215,7 @@ _HALF = 31  # more bits than there are features
 
 
 def _runs(texts: list[str], found: list[list[Span]]) -> tuple[list[tuple[int, ...]], np.ndarray]:
-    """Secrets with two tokens on either side, as features and above them the tag; and all other tokens, two in one number."""
+    """Secrets with two tokens before and ten after them, as features and above them the tag; and all other tokens, two in one number."""
     raws = [text.encode() for text in texts]
     tokens = tokens_of(raws)
     others, runs = tokens.bits.copy(), []
@@ -214,7 +224,7 @@ def _runs(texts: list[str], found: list[list[Span]]) -> tuple[list[tuple[int, ..
             continue
         own = tokens.of(i)
         tags = given_tags(own, spans, character_starts(raws[i]))
-        near = np.convolve(tags != OUTSIDE, np.ones(5))[2:-2] > 0
+        near = np.convolve(tags != OUTSIDE, np.ones(13))[2:-10] > 0
         coded = own.bits | tags << len(FEATURES)
         edges = np.flatnonzero(np.diff(near, prepend=False, append=False))
         runs += [tuple(coded[a:b].tolist()) for a, b in zip(edges[::2], edges[1::2], strict=True)]
