@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.llm.text import quoted, small_batches, with_fields
+from coldtrace.session import new_run_dir
 
 KINDS = ("assign", "access", "hex", "secret")  # the last is what the chain adds
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -406,11 +407,29 @@ def _added(chain: Chain, scores: np.ndarray, given: np.ndarray, maybe: np.ndarra
     return added
 
 
+def drawn_runs(counted: DataFrame, limit: int) -> list[tuple[list[int], float]]:
+    """Runs with their weights: all, or ``limit`` drawn by a hash, the frequent ones more likely.
+
+    A drawn run weighs its count, or the count at which it was sure to be drawn if
+    that is higher, so that weights add up to the same total on average.
+    """
+    share = (F.xxhash64("run").bitwiseAND(F.lit((1 << 52) - 1)) + 1) / float(1 << 52)
+    rows = counted.select("run", "n", (F.col("n") / share).alias("rank")).orderBy(F.desc("rank"), "run").limit(limit + 1).collect()
+    least = rows[limit].rank if len(rows) > limit else 0.0
+    return [(r.run, max(float(r.n), least)) for r in rows[:limit]]
+
+
 def fit_secret_chain(documents: DataFrame, *, text: str = "text", limit: int = 20_000) -> Chain:
-    """Train on all documents, as counts of equal runs; the ``limit`` most frequent kinds of runs are used."""
-    runs = count_runs(small_batches(documents).select(F.col(quoted(text)).alias("text")))
-    counted = runs.orderBy(F.desc("n"), "run").limit(limit).collect()
-    return train_chain([(r[0], float(r[1])) for r in counted])
+    """Train on all documents, as counts of equal runs.
+
+    At most ``limit`` kinds of runs with a secret and as many without one are used.
+    Counts are written to the session's shared folder.
+    """
+    folder = new_run_dir(documents.sparkSession, "secret-runs")
+    count_runs(small_batches(documents).select(F.col(quoted(text)).alias("text"))).write.parquet(f"{folder}/runs.parquet")
+    counted = documents.sparkSession.read.schema("run array<long>, n long").parquet(f"{folder}/runs.parquet")
+    secret = F.array_max("run") >= 1 << len(FEATURES)
+    return train_chain(drawn_runs(counted.where(secret), limit) + drawn_runs(counted.where(~secret), limit))
 
 
 def tag_secrets(documents: DataFrame, chain: Chain, *, text: str = "text", mask: str | None = None) -> DataFrame:
