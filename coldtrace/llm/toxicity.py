@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from coldtrace.llm.learning import labelled_sample
+from coldtrace.llm.near_duplicates import near_duplicate_groups
 from coldtrace.llm.text import plain_words, quoted, small_batches, text_bytes, with_fields
 
 # Common insults in English, German, French and Spanish.
@@ -104,20 +105,21 @@ def _stems(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.binary()))
 
 
-def learn_stems(sample: DataFrame, *, least: int = 4, purity: float = 0.95, candidates: int = 2_000) -> list[bytes]:
+def learn_stems(sample: DataFrame, *, least: int = 4, purity: float = 0.95) -> list[bytes]:
     """Word beginnings that mark toxic texts of a labelled sample (columns ``doc_id``, ``text``, ``label``).
 
-    A candidate occurs in ``least`` toxic texts or more, and at least ``purity`` of the
-    texts that have it are toxic. Of those, each next stem is the one that explains most
+    Equal and nearly equal texts with one label count as one. A candidate occurs in
+    ``least`` toxic texts or more, and at least ``purity`` of the texts that have it are toxic. Of those, each next stem is the one that explains most
     toxic texts not explained yet, down to ``least``; words that merely come along with
-    insults in copies of one text explain nothing new and stay out.
+    insults explain nothing new and stay out.
     """
-    listed = sample.select("doc_id", "label", F.explode(_stems("text")).alias("stem"))
+    once = near_duplicate_groups(sample).groupBy("component_id", "label").agg(
+        F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id"))
+    listed = once.select("doc_id", "label", F.explode(_stems("text")).alias("stem"))
     counted = listed.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    pure = (counted.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts")))
-            .orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(candidates).select("stem"))
-    marked = listed.where("label > 0").join(F.broadcast(pure), "stem").groupBy("stem").agg(F.collect_set("doc_id").alias("ids"))
-    left = {bytes(r.stem): set(r.ids) for r in marked.collect()}  # bounded by the sample and `candidates`
+    pure = counted.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("texts"))).select("stem")
+    marked = listed.where("label > 0").join(pure, "stem").groupBy("stem").agg(F.collect_set("doc_id").alias("ids"))
+    left = {bytes(r.stem): set(r.ids) for r in marked.collect()}  # bounded by the sample
     chosen = []
     while left:
         stem = max(left, key=lambda s: (len(left[s]), -len(s), s))

@@ -10,7 +10,7 @@ import pandas as pd
 from coldtrace.llm import language_model as lm
 from coldtrace.llm.quality_network import fit_quality_network, padded, score_quality, strongest
 from coldtrace.llm.quality_rules import SHARES, apply_quality_rules, fit_quality_rules, learn_rules, measure
-from coldtrace.llm.toxicity import fit_toxicity, score_toxicity
+from coldtrace.llm.toxicity import fit_toxicity, learn_stems, score_toxicity
 from tests.llm.rows import DOCUMENTS, LABELS, documents, odd_documents, prose
 
 
@@ -45,6 +45,15 @@ def test_toxicity_of_texts_that_lent_no_labels(spark):
     assert odd.count() == 8 and {r.predicted for r in odd.collect()} == {0} and dict(odd.dtypes)["score"] == "double"
 
 
+def test_copies_of_a_long_toxic_text_do_not_displace_learned_insults(spark):
+    texts, truth = toxic_corpus()
+    draw = random.Random(8)
+    copied = " ".join("x" + "".join(draw.choices("bcdfghjklm", k=8)) for _ in range(1_500))
+    rows = [(i, t, float(y)) for i, (t, y) in enumerate(zip(texts + [copied] * 200, truth + [1] * 200, strict=True))]
+    stems = learn_stems(spark.createDataFrame(rows, "doc_id long, text string, label double"))
+    assert any(s.startswith(b"grob") for s in stems) and not any(s.startswith(b"x") for s in stems)
+
+
 def test_models_without_labels_or_rows(spark):
     docs, none = documents(spark, ["a b", None]), labels(spark, [], "toxic").limit(0)
     assert [r.score for r in score_toxicity(docs, fit_toxicity(docs, none)).collect()] == [0.0, 0.0]
