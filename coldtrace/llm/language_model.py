@@ -91,6 +91,7 @@ class Batch:
 
     def __init__(self, codes: np.ndarray, lengths: np.ndarray):
         self.codes = codes
+        self.likelihood = 0.0  # natural log over all texts, set by `expected_counts`
         self.order = np.argsort(-lengths, kind="stable")
         self.starts = (np.cumsum(lengths) - lengths)[self.order]
         ordered = lengths[self.order]
@@ -118,7 +119,8 @@ class Batch:
 
     def expected_counts(self, states: States) -> States:
         """Baum-Welch: expected first states, moves and classes per state over all texts."""
-        _, weights, scales = self.forward(states, keep=True)
+        likelihood, weights, scales = self.forward(states, keep=True)
+        self.likelihood = float(likelihood.sum())
         moves = np.zeros((STATES, STATES))
         after = np.ones((0, STATES))
         for t in range(self.longest - 1, -1, -1):
@@ -178,34 +180,54 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
                 begin, size, texts = end, 0, []
 
 
-def baum_welch_pass(texts: DataFrame, common, states: States) -> States:
-    """One pass over all texts; the tasks' expected counts are summed by Spark."""
+def baum_welch_pass(texts: DataFrame, common, states: States) -> tuple[States, float]:
+    """One pass over all texts: the next states, and the log likelihood under the given ones. Spark sums up the tasks' counts."""
     shared = texts.sparkSession.sparkContext.broadcast((tuple(states), common))
     names = [f"s{s}" for s in range(STATES)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, known = shared.value
-        total = np.zeros((CLASSES + STATES + 1, STATES))
+        total = np.zeros((CLASSES + STATES + 2, STATES))
         for _, words in _grouped(batches):
-            found = Batch(*classes_of(words, known)).expected_counts(States(*now))
-            total += np.concatenate([found.classes, found.moves, found.first[None]])
+            batch = Batch(*classes_of(words, known))
+            found = batch.expected_counts(States(*now))
+            total[:-1] += np.concatenate([found.classes, found.moves, found.first[None]])
+            total[-1, 0] += batch.likelihood
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, s]) for s in range(STATES))], ["row", *names])
 
     summed = texts.mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
-    total = np.zeros((CLASSES + STATES + 1, STATES))
-    for row in summed.collect():  # at most CLASSES + STATES + 1 rows
+    total = np.zeros((CLASSES + STATES + 2, STATES))
+    for row in summed.collect():  # at most CLASSES + STATES + 2 rows
         total[row[0]] = row[1:]
     shared.unpersist()
-    return reestimated(States(total[-1], total[CLASSES:-1], total[:CLASSES]))
+    return reestimated(States(total[-2], total[CLASSES:-2], total[:CLASSES])), float(total[-1, 0])
 
 
-def fit_language_model(documents: DataFrame, *, text: str = "text", passes: int = 2, warm_texts: int = 400) -> LanguageModel:
+def spread_texts(texts: DataFrame, count: int) -> list[str]:
+    """``count`` distinct texts chosen by a hash over all rows, whatever their order."""
+    keyed = texts.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    keys = [r.key for r in keyed.select("key").distinct().orderBy("key").limit(count).collect()]
+    rows = keyed.where(F.col("key").isin(keys)).groupBy("key").agg(F.min("text").alias("text")).collect()
+    return [r.text for r in sorted(rows)]
+
+
+def fit_states(texts: DataFrame, common: dict[bytes, tuple[int, int]], states: States, rise: float = 1e-4) -> States:
+    """Passes over all texts until one raises their log likelihood by less than the share ``rise``."""
+    before = -math.inf
+    while True:
+        following, likelihood = baum_welch_pass(texts, common, states)
+        if likelihood - before <= rise * abs(likelihood):
+            return states
+        states, before = following, likelihood
+
+
+def fit_language_model(documents: DataFrame, *, text: str = "text", warm_texts: int = 400) -> LanguageModel:
     """Count words and fit the states on all given documents.
 
     A null text is an empty one and counts as its end alone. The first guess comes
-    from ``warm_texts`` texts; each of ``passes`` then covers every text. Word counts are
-    written to the session's shared folder.
+    from ``warm_texts`` distinct texts spread over all rows; passes over every text follow
+    until their likelihood stops rising. Word counts are written to the session's shared folder.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(quoted(text)).alias("text"))
@@ -222,10 +244,8 @@ def fit_language_model(documents: DataFrame, *, text: str = "text", passes: int
     for word, (code, n) in common.items():
         if code < OWN:
             sizes[ending_class(word)] -= n + 1
-    warm = [[*spaced_words((r.text or "").encode()), END] for r in texts.limit(warm_texts).collect()]
-    states = first_guess(*classes_of(warm, common))
-    for _ in range(passes):
-        states = baum_welch_pass(texts, common, states)
+    warm = [[*spaced_words(t.encode()), END] for t in spread_texts(texts, warm_texts)]
+    states = fit_states(texts, common, first_guess(*classes_of(warm, common)))
     rest = counts.select(F.xxhash64("word").alias("key"), "n")
     return LanguageModel(states, common, sizes, rest, total[0], total[1])
 

@@ -146,6 +146,18 @@ def test_each_pass_raises_the_likelihood():
     assert values == sorted(values) and values[-1] > values[0]
 
 
+def test_first_guess_does_not_depend_on_the_order_of_rows(spark):
+    texts = [prose(0)] * 50 + [prose(i) for i in range(1, 60)]
+    chosen = [lm.spread_texts(documents(spark, order), 20) for order in (texts, texts[::-1])]
+    assert chosen[0] == chosen[1] and len(set(chosen[0])) == 20
+
+
+def test_passes_go_on_until_the_likelihood_stops_rising(monkeypatch):
+    values = iter([-100.0, -90.0, -85.0, -84.0, -84.0, -10.0])
+    monkeypatch.setattr(lm, "baum_welch_pass", lambda texts, common, states: (states + 1, next(values)))
+    assert lm.fit_states(None, {}, 0) == 4
+
+
 def test_word_scores_equal_plain_counts(spark, monkeypatch):
     texts = [prose(i, 60) for i in range(80)] + ["", None]
     docs = documents(spark, texts)
