@@ -92,12 +92,13 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """Add ``fingerprint`` (16 hexadecimal digits) and ``component_id`` to every document.
+    """Add ``fingerprint`` (16 hexadecimal digits), ``component_id`` and ``component`` to every document.
 
     ``component_id`` is the smallest id among all documents reachable over links of
     at most two differing bits, the document itself included. Texts without words
     share the fingerprint zero and are linked like any others. Documents without an
     id belong to groups but never name one: a group of such only has a null ``component_id``.
+    ``component`` is one fingerprint of the group, as a long, and names every group.
     """
     key = free_name(documents.columns, "simhash")
     checkpoint_root(documents.sparkSession)
@@ -107,8 +108,8 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     linked = first.join(reached, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select(F.col("simhash").alias("named"), "component_id")
-    rest = [c for c in hashed.columns if c.lower() not in ("fingerprint", "component_id")]
+    named = linked.join(smallest, "component").select(F.col("simhash").alias("named"), "component_id", "component")
+    rest = [c for c in hashed.columns if c.lower() not in ("fingerprint", "component_id", "component")]
     return (hashed.select(*map(quoted, rest)).join(named, F.col(quoted(key)) == F.col("named"), "left")
             .withColumn("fingerprint", F.lower(F.lpad(F.hex(F.col(quoted(key))), 16, "0")))
             .drop(key, "named"))

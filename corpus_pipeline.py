@@ -26,9 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; repeated rows of it, and rows without an id, once per fingerprint."""
+    """Keep one document of each group: one with the smallest id, or any where none has an id."""
     grouped = near_duplicate_groups(docs)
-    return grouped.where("doc_id <=> component_id").dropDuplicates(["doc_id", "fingerprint"]).select(docs.columns)
+    return grouped.where("doc_id <=> component_id").dropDuplicates(["component"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

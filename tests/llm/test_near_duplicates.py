@@ -2,6 +2,8 @@ import random
 
 import xxhash
 
+import corpus_pipeline
+from coldtrace.llm import near_duplicates
 from coldtrace.llm.components import smallest_reachable
 from coldtrace.llm.near_duplicates import fingerprint, fingerprint_links, near_duplicate_groups
 from tests.llm.rows import DOCUMENTS, documents, odd_documents, prose
@@ -63,6 +65,13 @@ def test_copies_share_the_smallest_id(spark):
     assert rows[3].fingerprint == "0" * 16 and all(len(r.fingerprint) == 16 for r in rows)
 
 
+def test_one_document_of_each_group_stays_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "fingerprint", lambda text, size: int(text))
+    rows = [(None, "0"), (None, "1"), (None, "3"), (5, "4080"), (5, "4081"), (None, "4083")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCUMENTS), "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 5]
+
+
 def test_near_duplicates_take_odd_rows(spark):
     rows = near_duplicate_groups(odd_documents(spark)).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id in (1, 2, 3, 4)) == [(1, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
