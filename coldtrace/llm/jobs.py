@@ -10,6 +10,7 @@ from coldtrace.llm.language_model import fit_language_model, score_likelihood
 from coldtrace.llm.learning import remainder
 from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
+from coldtrace.llm.phrases import mine_phrases
 from coldtrace.llm.pieces import decode_documents, encode_documents
 from coldtrace.llm.quality_network import fit_quality_network, score_quality
 from coldtrace.llm.quality_rules import apply_quality_rules, fit_quality_rules
@@ -103,3 +104,8 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     encoded = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
     return decode_documents(encoded).select(
         "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.expr("decoded <=> text").alias("restored"))
+
+
+def strong_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words most rarely stand apart."""
+    return mine_phrases(read_table(spark, tables, "documents"))
