@@ -10,6 +10,7 @@ from coldtrace.llm.language_model import fit_language_model, score_likelihood
 from coldtrace.llm.learning import remainder
 from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
+from coldtrace.llm.personal_data import fit_personal_data, tag_personal_data
 from coldtrace.llm.phrases import mine_phrases
 from coldtrace.llm.pieces import decode_documents, encode_documents
 from coldtrace.llm.quality_network import fit_quality_network, score_quality
@@ -91,12 +92,7 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: how many of each pattern, and all spans with those that the chain model adds."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = tag_secrets(documents, fit_secret_chain(documents))
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
-    base = F.filter("secrets", lambda s: s["kind"] != "secret")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    return _span_counts(tag_secrets(documents, fit_secret_chain(documents)), "secrets", ("assign", "access", "hex"))
 
 
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,3 +105,17 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
 def strong_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The 2,000 phrases of two or three words in each language whose words most rarely stand apart."""
     return mine_phrases(read_table(spark, tables, "documents"))
+
+
+def personal_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: how much of each pattern, and all spans with those that the network adds."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
+    return _span_counts(tag_personal_data(documents, fit_personal_data(documents)), "personal", ("email", "ip", "card", "phone"))
+
+
+def _span_counts(found: DataFrame, spans: str, patterns: tuple[str, ...]) -> DataFrame:
+    """How many spans of each pattern a document has, a digest of these, and all its spans as ``kind:first:last``."""
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda part: F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+    base = F.filter(spans, lambda s: s["kind"].isin(*patterns))
+    return found.select("doc_id", *map(count, patterns), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans"))
