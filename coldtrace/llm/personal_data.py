@@ -27,7 +27,7 @@ from coldtrace.llm.text import quoted, small_batches, with_fields
 
 KINDS = ("email", "ip", "card", "phone", "personal")  # the last is what the network adds
 UNITS = 8  # of the network, in each direction
-CORE, MARGIN = 208, 24  # characters that a window decides on, and those that it sees on each side
+CORE, MARGIN = 240, 16  # characters that a window decides on, and those that it sees on each side
 SIDE_BY_SIDE = 1_024  # windows
 STRETCH = 96  # characters of a training example
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -94,10 +94,11 @@ def symbols(text: str) -> np.ndarray:
 class Direction(NamedTuple):
     """An LSTM read one way: what each symbol and each unit adds to the gates, and what units add to the tags.
 
-    Gates and states are squashed by ``x / (1 + |x|)``, which takes a quarter of the time of ``tanh``.
+    A unit forgets as much as it takes in, so it has two gates. Gates and states are
+    squashed by ``x / (1 + |x|)``, which takes a quarter of the time of ``tanh``.
     """
 
-    symbols: np.ndarray  # for each symbol, in this order: input, forget and output gates, candidates
+    symbols: np.ndarray  # for each symbol, in this order: input gates, output gates, candidates
     units: np.ndarray
     tags: np.ndarray
 
@@ -125,16 +126,18 @@ def read(way: Direction, codes: np.ndarray, scores: np.ndarray, keep: list | Non
     """Add to the tag scores (place, tag, window) what the units say after each row of ``codes``; ``keep`` gets all states."""
     units = way.units.shape[1]
     h = c = np.zeros((units, codes.shape[1]), way.units.dtype)
-    for t, seen in enumerate(codes):
+    for t, seen in enumerate(codes.astype(np.intp)):
         felt = np.take(way.symbols, seen, axis=1)
         felt += way.units @ h
         squashed = _squashed(felt)
-        gates = squashed[:3 * units] * 0.5
+        gates = squashed[:2 * units] * 0.5
         gates += 0.5
         before, state = h, c
-        c = gates[units:2 * units] * c + gates[:units] * squashed[3 * units:]
+        c = squashed[2 * units:] - state
+        c *= gates[:units]
+        c += state
         out = _squashed(c)
-        h = gates[2 * units:] * out
+        h = gates[units:] * out
         scores[t] += way.tags @ h
         if keep is not None:
             keep.append((squashed, gates, before, state, out, h))
@@ -170,6 +173,16 @@ def best_tags(moves: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return tags
 
 
+def window_tags(network: Network, codes: np.ndarray) -> np.ndarray:
+    """The tags of all windows. Those where every tag but outside loses, even with the best moves around it, need no decoding."""
+    scores = tag_scores(network, codes)
+    moves = network.moves - network.moves[OUTSIDE, OUTSIDE]
+    open_ = (np.maximum(scores[:, BEGIN], scores[:, INSIDE]) - scores[:, OUTSIDE]).max(axis=0) + 2 * max(moves.max(), 0) >= 0
+    tags = np.zeros(codes.shape, np.uint8)
+    tags[:, open_] = best_tags(network.moves, scores[:, :, open_])
+    return tags
+
+
 def text_tags(network: Network, texts: list[str]) -> Iterator[np.ndarray]:
     """The tags of each text's characters, from overlapping windows."""
     length = CORE + 2 * MARGIN
@@ -186,7 +199,7 @@ def text_tags(network: Network, texts: list[str]) -> Iterator[np.ndarray]:
     tags = np.empty((len(starts), CORE), np.uint8)
     for at in range(0, len(starts), SIDE_BY_SIDE):
         codes = joined[starts[at:at + SIDE_BY_SIDE] + np.arange(length)[:, None]]
-        tags[at:at + SIDE_BY_SIDE] = best_tags(network.moves, tag_scores(network, codes))[MARGIN:-MARGIN].T
+        tags[at:at + SIDE_BY_SIDE] = window_tags(network, codes)[MARGIN:-MARGIN].T
     flat, at = tags.reshape(-1), 0
     for n in sizes:
         yield flat[at:at + n]
@@ -266,20 +279,20 @@ def labelled(stretch: str, draw: random.Random) -> tuple[np.ndarray, np.ndarray]
 def _read_back(way: Direction, codes: np.ndarray, kept: list, slope: np.ndarray) -> Direction:
     """Gradients of one direction from those of the tag scores."""
     units, n = way.units.shape[1], codes.shape[1]
-    after = np.empty((4 * units, len(codes), n))
+    after = np.empty((3 * units, len(codes), n))
     of_units, of_tags = np.zeros_like(way.units), np.zeros_like(way.tags)
     dh, dc = np.zeros((units, n)), np.zeros((units, n))
     for t in range(len(codes) - 1, -1, -1):
         squashed, gates, before, state, out, h = kept[t]
         of_tags += slope[t] @ h.T
         dh = dh + way.tags.T @ slope[t]
-        dc = dc + dh * gates[2 * units:] * (1 - np.abs(out)) ** 2
-        change = np.concatenate([dc * squashed[3 * units:] / 2, dc * state / 2, dh * out / 2, dc * gates[:units]]) * (1 - np.abs(squashed)) ** 2
+        dc = dc + dh * gates[units:] * (1 - np.abs(out)) ** 2
+        change = np.concatenate([dc * (squashed[2 * units:] - state) / 2, dh * out / 2, dc * gates[:units]]) * (1 - np.abs(squashed)) ** 2
         after[:, t] = change
         of_units += change @ before.T
-        dh, dc = way.units.T @ change, dc * gates[units:2 * units]
+        dh, dc = way.units.T @ change, dc * (1 - gates[:units])
     seen = codes.reshape(-1)
-    return Direction(np.stack([np.bincount(seen, row, SYMBOLS) for row in after.reshape(4 * units, -1)]), of_units, of_tags)
+    return Direction(np.stack([np.bincount(seen, row, SYMBOLS) for row in after.reshape(3 * units, -1)]), of_units, of_tags)
 
 
 def slopes(network: Network, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
@@ -322,7 +335,7 @@ def _network(arrays: list[np.ndarray]) -> Network:
 
 
 def first_network(draw: np.random.Generator) -> Network:
-    way = lambda: [draw.normal(0, 0.5, (4 * UNITS, SYMBOLS)), draw.normal(0, 0.4, (4 * UNITS, UNITS)), draw.normal(0, 0.4, (3, UNITS))]
+    way = lambda: [draw.normal(0, 0.5, (3 * UNITS, SYMBOLS)), draw.normal(0, 0.4, (3 * UNITS, UNITS)), draw.normal(0, 0.4, (3, UNITS))]
     return _network([*way(), *way(), np.array([2.0, -1.0, 0.0]), _FORBIDDEN.copy()])
 
 

@@ -122,29 +122,31 @@ def _places(words: Words, codes: np.ndarray, size: int, marks: list[np.ndarray])
     return np.flatnonzero(held)
 
 
+def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct phrases that start at some places, as one column of numbers for each word, and how often each is there."""
+    if size == 1:
+        n = np.bincount(codes[at])
+        return [np.flatnonzero(n)], n[n > 0]
+    low = np.int64((1 << 32) - 1)
+    keys = codes[at].astype(np.int64) << 32 | codes[at + 1]
+    if size == 2:
+        pairs, n = np.unique(keys, return_counts=True)
+        return [pairs >> 32, pairs & low], n
+    pairs, number = np.unique(keys, return_inverse=True)
+    triples, n = np.unique(number.astype(np.int64) << 32 | codes[at + 2], return_counts=True)
+    pairs = pairs[triples >> 32]
+    return [pairs >> 32, pairs & low, triples & low], n
+
+
 def _counted(words: Words, codes: np.ndarray, size: int, marks: list[np.ndarray]) -> pa.RecordBatch:
-    at = _places(words, codes, size, marks)
-    keys = codes[at].astype(np.int64)
-    for step in range(1, size):
-        if step > 1:  # numbers of the shorter phrases, so that two numbers fit in one
-            keys = np.unique(keys, return_inverse=True)[1].astype(np.int64)
-        keys = keys << 32 | codes[at + step]
-    _, first, n = np.unique(keys, return_index=True, return_counts=True) if size > 1 else (None, *_singles(codes, at))
-    used, inverse = np.unique(codes[at[first][:, None] + np.arange(size)], return_inverse=True)
-    texts = pa.array([words.texts[c] for c in used.tolist()], pa.binary())
-    inverse = inverse.reshape(-1, size)
-    parts = [texts.take(pa.array(inverse[:, i])) for i in range(size)]
+    columns, n = _distinct(codes, _places(words, codes, size, marks), size)
+    texts = pa.array(words.texts, pa.binary())
+    parts = [texts.take(pa.array(c)) for c in columns]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
-    langs = pa.array([words.langs[c] for c in used.tolist()], pa.string()).take(pa.array(inverse[:, 0]))
+    langs = pa.array(words.langs, pa.string()).take(pa.array(columns[0]))
     return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
 
-def _singles(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An index into ``at`` and a count for every number that occurs."""
-    _, first, n = np.unique(codes[at], return_index=True, return_counts=True)
-    return first, n
-
-
 def count_phrases(texts: DataFrame, size: int, marks: list[np.ndarray] | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``n``: all runs of ``size`` words within pieces, overlapping ones included.
 

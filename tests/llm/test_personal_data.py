@@ -71,6 +71,8 @@ def test_the_network_finds_made_up_values_in_forms_without_a_pattern(spark):
     found = [any(s.start < 40 * i + 1 + len(values[i % 4]) and s.end > 40 * i + 1 for s in spans) for i, spans in enumerate(personal_spans(network, texts))]
     assert sum(found) >= 13
     assert sum(map(len, personal_spans(network, clean))) <= 2
+    codes = np.array([personal_data.symbols(t[:120]) for t in texts]).T
+    assert (personal_data.window_tags(network, codes) == best_tags(network.moves, personal_data.tag_scores(network, codes))).all()
     # Neighbouring texts and the place of a text among them change nothing.
     assert personal_spans(network, texts) == [personal_spans(network, [t])[0] for t in texts]
 
