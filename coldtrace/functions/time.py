@@ -50,11 +50,16 @@ def utc_text_time(c: Column | str) -> Column:
     return F.when(col.rlike(_UTC_TEXT), F.concat(F.regexp_replace(col, "Z$", ""), F.lit("Z")).try_cast("timestamp"))
 
 
+def rfc3339_time(c: Column | str) -> Column:
+    """An RFC 3339 date-time with its offset as an instant; null for any other text."""
+    col = _col(c)
+    return F.when(col.rlike(_RFC3339), F.upper(col).try_cast("timestamp"))
+
+
 def rfc3339_or_epoch_time(c: Column | str) -> Column:
     """Position-log time: ASCII digits are epoch seconds, else an RFC 3339 instant."""
     col = _col(c)
-    return (F.when(col.rlike(_DIGITS), epoch_to_time(col.try_cast("long")))
-            .when(col.rlike(_RFC3339), F.upper(col).try_cast("timestamp")))
+    return F.when(col.rlike(_DIGITS), epoch_to_time(col.try_cast("long"))).otherwise(rfc3339_time(col))
 
 
 def position_order(c: Column | str) -> Column:
@@ -64,7 +69,7 @@ def position_order(c: Column | str) -> Column:
     so whole seconds are compared by their count of digits, then by the digits.
     """
     col = _col(c)
-    micros = F.unix_micros(F.when(col.rlike(_RFC3339), F.upper(col).try_cast("timestamp")))
+    micros = F.unix_micros(rfc3339_time(col))
     second = F.lit(1_000_000)
 
     def order(digits: Column, rest: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.json import as_boolean, as_integer, as_number, as_string, field
 from coldtrace.functions.time import utc_micros_text
+from coldtrace.sources.messages import parse_messages
 
 # Per-field defaults of the bridge.
 DEFAULT_DEVICE = "unknown"
@@ -75,6 +76,21 @@ def location_feed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def accelerometer_readings(messages: DataFrame) -> DataFrame:
+    """One row per different message with a number for at least one axis; anything missing or of another type is null.
+
+    A message delivered again is the same reading, and keeps its first arrival.
+    """
+    once = messages.groupBy("topic", "payload").agg(F.min("arrived_at").alias("arrived_at"))
+    v = F.col("_json")
+    typed = {"timestamp": as_integer, "accel_x": as_number, "accel_y": as_number, "accel_z": as_number,
+             "ml_state": as_integer, "ml_label": as_string, "ml_reason": as_string, "ml_confidence": as_number}
+    rows = parse_messages(once).select(
+        F.coalesce(as_string(field(v, "device_id")), F.lit(DEFAULT_DEVICE)).alias("device_id"),
+        *(read(field(v, name)).alias(name) for name, read in typed.items()), "arrived_at")
+    return rows.where("coalesce(accel_x, accel_y, accel_z) IS NOT NULL")
+
+
 def as_telemetry(rows: DataFrame) -> DataFrame:
     """Typed staging rows in the columns of the telemetry table, with ``first_arrived_at`` as a time and any further columns."""
     renamed = rows.withColumn("first_arrived_at", F.col("ingested_at")).withColumn("ingested_at", utc_micros_text("ingested_at"))

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coldtrace.functions.text import TELEMETRY_TOPIC_PREFIX
 from coldtrace.functions.time import utc_micros_text
 from coldtrace.operators import bridge
-from coldtrace.session import new_run_dir
-from coldtrace.sinks.files import replace_table, write_location_log
 from coldtrace.sources import messages as msg
 from coldtrace.sources.tables import read_table
 
@@ -87,15 +85,3 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_telemetry_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings in every producer dialect, also accepting the ml_* flag keys."""
     return bridge_rows(read_table(spark, tables_dir, "messages"), dialect="lenient")
-
-
-def bridge_location_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the position row of every accepted message to the position log, and return the stored rows.
-
-    A rerun into the same folder replaces the rows it wrote before.
-    """
-    target = out_dir or new_run_dir(spark, "locations")
-    accepted = msg.parse_messages(msg.read_messages(read_table(spark, tables_dir, "messages")))
-    rows = replace_table(bridge.location_feed(accepted), f"{target}/rows.parquet")
-    write_location_log(rows, f"{target}/location_log", 0)
-    return rows

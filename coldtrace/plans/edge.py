@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from coldtrace.functions import device_topic, nan_to_null, round_half_away, uptime_to_epoch
 from coldtrace.operators import scoring, sequences
@@ -196,8 +197,13 @@ MESSAGE_FIELDS = ("device_id", "temp_c", "humidity", "ml_shock_prediction", "ml_
 
 
 def encode(readings: DataFrame) -> DataFrame:
-    """Nine-field JSON payload (flags as strings, null fields kept) and topic per reading."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in MESSAGE_FIELDS]), {"ignoreNullFields": "false"})
+    """Nine-field JSON payload (flags as strings, null fields kept) and topic per reading.
+
+    JSON has no NaN and no infinity: a failed sensor's value is null.
+    """
+    numbers = {f.name for f in readings.schema if isinstance(f.dataType, DoubleType)}
+    finite = lambda c: F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) if c in numbers else F.col(c)
+    payload = F.to_json(F.struct(*map(finite, MESSAGE_FIELDS)), {"ignoreNullFields": "false"})
     return readings.select(*_ID, "topic", payload.alias("payload"))
 
 

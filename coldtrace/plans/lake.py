@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ def lake_truck_detail(spark: SparkSession, tables_dir: str, device_id: str = "tr
 
 
 def compact_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
-    """Store the staged lines in a lake in several batches, merge each truck's files, and report both file counts."""
+    """Store the staged lines in a lake in several batches, merge each truck's files, and report both file counts.
+
+    Every run merges into a new folder, so one that failed can be run again.
+    """
     target = out_dir or new_run_dir(spark, "lake")
     lines = read_table(spark, tables_dir, "staging_lines")
     for batch_id in range(batches):
         own = F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch_id
         append_lake(parse_staging_lines(lines.where(own)), f"{target}/lake", batch_id)
-    return lake.compact_lake(spark, f"{target}/lake", f"{target}/compacted")
+    return lake.compact_lake(spark, f"{target}/lake", f"{target}/compacted-{uuid.uuid4().hex[:12]}")

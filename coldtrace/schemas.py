@@ -73,6 +73,14 @@ BRIDGE_ROW = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# A row of the position log as the bridge writes it.
+LOCATION_ROW = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("arrived_text", T.StringType()),
+])
+
 DEVICE_STATISTICS = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("reading_count", T.LongType()),

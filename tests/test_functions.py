@@ -86,5 +86,6 @@ def test_encoded_messages_carry_the_nine_fields(spark, data_root):
         want = readings[(m["device_id"], m["boot_no"], m["uptime_ms"])]
         assert m["topic"] == "fleet/telemetry/" + m["device_id"]
         for k in edge.MESSAGE_FIELDS:
-            assert payload[k] == want[k]
+            assert payload[k] == (None if want[k] != want[k] else want[k])
+        assert "NaN" not in m["payload"]
         assert payload["ml_shock_prediction"] in ("true", "false")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from coldtrace.plans import bi, bridge, dashboard, edge, forecast, lake, marts, reports, worker
-from coldtrace.streaming.bridge import bridge_ingest_messages
+from coldtrace.streaming.bridge import bridge_ingest_messages, bridge_location_feed
 from coldtrace.streaming.ingest import ingest_staging_files
 from tests.compare import assert_same_rows, duck_connect, duck_rows, spark_rows
 
@@ -97,7 +97,7 @@ BRIDGE_CASES = [
     ("parse_messages", bridge.parse_messages, bridge.PARSE_MESSAGES_SQL),
     ("bridge_ingest_messages", bridge_ingest_messages, bridge.BRIDGE_INGEST_MESSAGES_SQL),
     ("extract_telemetry_lenient", bridge.extract_telemetry_lenient, bridge.EXTRACT_TELEMETRY_LENIENT_SQL),
-    ("bridge_location_feed", bridge.bridge_location_feed, bridge.BRIDGE_LOCATION_FEED_SQL),
+    ("bridge_location_feed", bridge_location_feed, bridge.BRIDGE_LOCATION_FEED_SQL),
 ]
 
 

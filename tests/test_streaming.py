@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coldtrace.operators import latest, marts, sequences
 from coldtrace.operators.dashboard import fleet_overview
 from coldtrace.plans import bridge as bridge_jobs
+from coldtrace.plans import lake
 from coldtrace.schemas import BRIDGE_ROW, LOCATION_LOG, MESSAGES, SAMPLES, STAGING_LINES, TELEMETRY
 from coldtrace.sources.staging import parse_staging_lines
 from coldtrace.sources.tables import read_table
-from coldtrace.streaming import bridge, dashboard, ingest, ordered
+from coldtrace.streaming import alerts, bridge, dashboard, ingest, ordered
 from coldtrace.streaming import latest as latest_stream
 from coldtrace.streaming import marts as marts_stream
 from coldtrace.streaming.common import file_stream, read_batches, run_to_end
@@ -160,5 +164,54 @@ def test_jobs_run_again_repeat_nothing(spark, data_root, tmp):
         assert spark.read.json(f"{tmp}/worker/documents").count() == lines
         assert bridge.bridge_ingest_messages(spark, tables, f"{tmp}/bridge").count() == messages
         assert spark.read.text(f"{tmp}/bridge/staging").count() == messages
-        assert bridge_jobs.bridge_location_feed(spark, tables, f"{tmp}/feed").count() == messages
+        assert bridge.bridge_location_feed(spark, tables, f"{tmp}/feed").count() == messages
         assert spark.read.text(f"{tmp}/feed/location_log").count() == messages
+
+
+def test_runs_over_further_messages_extend_the_position_log(spark, data_root, tmp):
+    messages = read_table(spark, os.path.join(data_root, "odd"), "messages")
+    for part in (0, 1):
+        messages.where(F.crc32("payload") % 2 == part).write.parquet(f"{tmp}/{part}/messages.parquet")
+        stored = bridge.bridge_location_feed(spark, f"{tmp}/{part}", f"{tmp}/feed")
+    assert stored.count() == bridge_jobs.bridge_rows(messages).count() == spark.read.text(f"{tmp}/feed/location_log").count()
+
+
+def test_compaction_can_be_run_again(spark, data_root, tmp):
+    tables = os.path.join(data_root, "odd")
+    first, second = (sorted(map(str, lake.compact_lake(spark, tables, f"{tmp}/lake").collect())) for _ in range(2))
+    assert first == second and first
+
+
+def test_silence_alerts_are_raised_once_and_completed(spark, tmp):
+    # Made-up arrivals in minutes: truck a falls silent twice, b once for good, and a late row ends one of b's gaps.
+    at = lambda minutes: f"2026-11-01T{minutes // 60:02d}:{minutes % 60:02d}:00.000000Z"
+    batches = [[("a", 0), ("a", 10), ("b", 0), ("b", 5)], [("a", 12), ("b", 20), ("b", 20), (None, 40), ("c", None)], [("a", 40), ("b", 13), ("b", 12)], [("a", 51)]]
+    seen = []
+    for number, rows in enumerate(batches):
+        frame = spark.createDataFrame([(d, m if m is None else at(m)) for d, m in rows], "device_id string, ingested_at string")
+        frame.coalesce(1).write.mode("append").parquet(f"{tmp}/telemetry")
+        run_to_end(alerts.start_silence_alerts(file_stream(spark, f"{tmp}/telemetry", frame.schema), f"{tmp}/out"))
+        changed = spark.read.schema(alerts.SILENCE_SCHEMA).parquet(f"{tmp}/out/alerts/batch_id={number}").collect()
+        minutes = lambda t: t and t.hour * 60 + t.minute
+        seen.append(sorted((r.device_id, minutes(r.silent_since), minutes(r.alert_at), minutes(r.resumed_at)) for r in changed))
+    assert seen == [[], [("b", 5, 15, 20)], [("a", 12, 22, 40), ("b", 20, 30, None)], [("a", 40, 50, 51)]]
+    assert len(alerts.current_silences(spark, f"{tmp}/out").collect()) == 3
+
+
+def test_messages_pass_once_in_ten_minutes_whatever_the_batches(spark, tmp):
+    draw = random.Random(6)
+    start = datetime(2026, 11, 1)
+    times = sorted(draw.choice((draw.uniform(0, 90), float(draw.randrange(90)))) for _ in range(400))
+    rows = [(f"fleet/telemetry/{draw.choice('ab')}", draw.choice(("nope", "{}", "x")), start + timedelta(minutes=m)) for m in times]
+    rows += [("fleet/status/a", "{}", start)]
+    expected, passed = [], {}
+    for topic, payload, moment in rows[:-1]:
+        if (topic, payload) not in passed or moment - passed[topic, payload] > timedelta(minutes=10):
+            passed[topic, payload] = moment
+            expected.append((topic, payload, moment))
+    for name, cuts in (("one", [0, 401]), ("many", [0, 3, 90, 91, 250, 401])):
+        for a, b in zip(cuts, cuts[1:]):
+            spark.createDataFrame(rows[a:b], MESSAGES).coalesce(1).write.mode("append").parquet(f"{tmp}/{name}/in")
+            run_to_end(alerts.start_messages_once(file_stream(spark, f"{tmp}/{name}/in", MESSAGES), f"{tmp}/{name}/out"))
+        found = read_batches(spark, f"{tmp}/{name}/out/messages", MESSAGES).collect()
+        assert sorted(map(tuple, found)) == sorted(expected)
