@@ -84,7 +84,7 @@ def text_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Likelihood of every document under a model of the others; a seventh, marked ``held_out``, is not learned from."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     model = fit_language_model(documents.where(remainder("doc_id", 7) != 2))
-    return score_likelihood(documents.select("doc_id", "text"), model).select(
+    return score_likelihood(documents, model, keep=["doc_id"]).select(
         "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

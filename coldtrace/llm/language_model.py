@@ -2,8 +2,10 @@
 
 Latent states emit word classes: each frequent word is a class of its own, other
 words share a class with those that end alike. Within a class, a word is as likely
-as its count in the corpus. Baum-Welch passes over all training texts fit the
-states; tasks add up expected counts, Spark sums them by class, and only sums of
+as its count in the corpus. Baum-Welch fits the states on all training texts, whose
+classes are stored once. The texts are dealt to slices; after each slice its expected
+counts replace those it had before, and the states follow, so two sweeps do the work
+of many passes. Tasks add up expected counts, Spark sums them by class, and only sums of
 fixed size reach the driver. The scaled forward recursion then gives each text's
 exact likelihood.
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrace.llm.text import free_name, quoted, spaced_words, text_bytes
+from coldtrace.llm.text import free_name, quoted, small_batches, spaced_words, text_bytes
 from coldtrace.session import new_run_dir
 
 END = b"\n"  # closes every text; no word can look like this
@@ -34,7 +36,9 @@ COMMON = 65_536  # words whose counts every task holds, about 10 MB
 OWN = 8_192  # of these, words that are a class of their own
 ENDINGS = 2_048  # classes of the other words, by their last three bytes
 CLASSES = OWN + ENDINGS
-BATCH_TOKENS = 2_000_000
+SLICES, SWEEPS = 8, 2
+STRETCH = 2_048  # tokens; in training, longer texts are read in stretches of this length
+BATCH_TOKENS = 1_000_000
 
 
 class States(NamedTuple):
@@ -168,69 +172,85 @@ def first_guess(codes: np.ndarray, lengths: np.ndarray, rounds: int = 40, seed:
     return states
 
 
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Slices of at most about ``BATCH_TOKENS`` tokens, with their texts as words and an end."""
-    for batch in batches:
-        begin, size, texts = 0, 0, []
-        for end, text in enumerate(text_bytes(batch.column(batch.num_columns - 1)), 1):
-            texts.append([*spaced_words(text), END])
-            size += len(texts[-1])
-            if size >= BATCH_TOKENS or end == batch.num_rows:
-                yield batch.slice(begin, end - begin), texts
-                begin, size, texts = end, 0, []
+def store_classes(texts: DataFrame, common: dict[bytes, tuple[int, int]], path: str) -> DataFrame:
+    """Write the classes of every text's tokens, as 16-bit numbers, and the ``slice`` that a hash gives the text."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
-
-def baum_welch_pass(texts: DataFrame, common, states: States) -> tuple[States, float]:
-    """One pass over all texts: the next states, and the log likelihood under the given ones. Spark sums up the tasks' counts."""
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(states), common))
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [classes_of([[*spaced_words(text), END]], shared.value)[0].astype(np.uint16).tobytes() for text in text_bytes(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["slice", "classes"])
+
+    part = F.pmod(F.xxhash64("text"), F.lit(SLICES)).cast("int").alias("slice")
+    texts.select(part, "text").mapInArrow(coded, "slice int, classes binary").write.parquet(path)
+    return texts.sparkSession.read.schema("slice int, classes binary").parquet(path)
+
+
+def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    """Stored texts in groups of about ``BATCH_TOKENS`` tokens."""
+    held, lengths, size = [], [], 0
+    for text in (text for batch in batches for text in batch.column(0).to_pylist()):
+        held.append(np.frombuffer(text, np.uint16))
+        n = len(held[-1])
+        lengths += [STRETCH] * (n // STRETCH) + [n % STRETCH] * (n % STRETCH > 0)
+        size += n
+        if size >= BATCH_TOKENS:
+            yield Batch(np.concatenate(held).astype(np.int32), np.array(lengths))
+            held, lengths, size = [], [], 0
+    if held:
+        yield Batch(np.concatenate(held).astype(np.int32), np.array(lengths))
+
+
+def summed_counts(classes: DataFrame, states: States) -> np.ndarray:
+    """Expected counts over all stored texts: a row for each class, for moves from each state, and for first states."""
+    shared = classes.sparkSession.sparkContext.broadcast(tuple(states))
     names = [f"s{s}" for s in range(STATES)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, known = shared.value
-        total = np.zeros((CLASSES + STATES + 2, STATES))
-        for _, words in _grouped(batches):
-            batch = Batch(*classes_of(words, known))
-            found = batch.expected_counts(States(*now))
-            total[:-1] += np.concatenate([found.classes, found.moves, found.first[None]])
-            total[-1, 0] += batch.likelihood
+        total = np.zeros((CLASSES + STATES + 1, STATES))
+        for batch in _side_by_side(batches):
+            found = batch.expected_counts(States(*shared.value))
+            total += np.concatenate([found.classes, found.moves, found.first[None]])
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, s]) for s in range(STATES))], ["row", *names])
 
-    summed = texts.mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
-    total = np.zeros((CLASSES + STATES + 2, STATES))
-    for row in summed.collect():  # at most CLASSES + STATES + 2 rows
+    summed = classes.select("classes").mapInArrow(expect, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
+    total = np.zeros((CLASSES + STATES + 1, STATES))
+    for row in summed.collect():  # at most CLASSES + STATES + 1 rows
         total[row[0]] = row[1:]
     shared.unpersist()
-    return reestimated(States(total[-2], total[CLASSES:-2], total[:CLASSES])), float(total[-1, 0])
+    return total
 
 
 def spread_texts(texts: DataFrame, count: int) -> list[str]:
     """``count`` distinct texts chosen by a hash over all rows, whatever their order."""
     keyed = texts.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     keys = [r.key for r in keyed.select("key").distinct().orderBy("key").limit(count).collect()]
-    rows = keyed.where(F.col("key").isin(keys)).groupBy("key").agg(F.min("text").alias("text")).collect()
+    rows = keyed.where(F.col("key").isin(keys)).groupBy("key").agg(F.min(F.substring("text", 1, 20_000)).alias("text")).collect()
     return [r.text for r in sorted(rows)]
 
 
-def fit_states(texts: DataFrame, common: dict[bytes, tuple[int, int]], states: States, rise: float = 1e-4) -> States:
-    """Passes over all texts until one raises their log likelihood by less than the share ``rise``."""
-    before = -math.inf
-    while True:
-        following, likelihood = baum_welch_pass(texts, common, states)
-        if likelihood - before <= rise * abs(likelihood):
-            return states
-        states, before = following, likelihood
+def fit_states(classes: DataFrame, states: States, sweeps: int = SWEEPS) -> States:
+    """Follow the expected counts of all slices, each counted anew in every sweep and the states updated after each."""
+    counts = np.zeros((SLICES, CLASSES + STATES + 1, STATES))
+    for _ in range(sweeps):
+        for part in range(SLICES):
+            counts[part] = summed_counts(classes.where(F.col("slice") == part), states)
+            total = counts.sum(axis=0)
+            states = reestimated(States(total[-1], total[CLASSES:-1], total[:CLASSES]))
+    return states
 
 
 def fit_language_model(documents: DataFrame, *, text: str = "text", warm_texts: int = 400) -> LanguageModel:
     """Count words and fit the states on all given documents.
 
     A null text is an empty one and counts as its end alone. The first guess comes
-    from ``warm_texts`` distinct texts spread over all rows; passes over every text follow
-    until their likelihood stops rising. Word counts are written to the session's shared folder.
+    from ``warm_texts`` distinct texts spread over all rows, of which it reads 20,000 characters
+    at most; then every text counts, whole, in each of two sweeps. Word counts and classes are written to the
+    session's shared folder.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(quoted(text)).alias("text"))
+    texts = small_batches(documents, rows=10_000).select(F.col(quoted(text)).alias("text"))
     folder = new_run_dir(spark, "word-counts")
     count_words(texts).write.parquet(f"{folder}/counts.parquet")
     counts = spark.read.parquet(f"{folder}/counts.parquet")
@@ -245,38 +265,43 @@ def fit_language_model(documents: DataFrame, *, text: str = "text", warm_texts:
         if code < OWN:
             sizes[ending_class(word)] -= n + 1
     warm = [[*spaced_words(t.encode()), END] for t in spread_texts(texts, warm_texts)]
-    states = fit_states(texts, common, first_guess(*classes_of(warm, common)))
+    states = fit_states(store_classes(texts, common, f"{folder}/classes.parquet"), first_guess(*classes_of(warm, common)))
     rest = counts.select(F.xxhash64("word").alias("key"), "n")
     return LanguageModel(states, common, sizes, rest, total[0], total[1])
 
 
-def score_likelihood(documents: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
+def score_likelihood(documents: DataFrame, model: LanguageModel, *, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add the likelihood of every whole text.
 
     New columns: ``n_tokens`` (words and an end), ``n_known`` (tokens that the training
     texts have), ``base_score`` (log10 probability by word frequency alone, with one
     added to each count) and ``score`` (log10 probability under the model; a word that
     training never saw counts as one added word of its class). Columns of these names are
-    replaced. A null text is an empty one. Repeated rows are each scored.
+    replaced, and of the others only those in ``keep`` stay, if it is given. A null text is an empty one.
+    Repeated rows are each scored.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((tuple(model.states), model.common, np.log10(model.ending_sizes)))
+    own, counted = np.array([*model.common.values(), (0, 0)]).T  # classes and counts; the last stands for all other words
+    numbers = {word: i for i, word in enumerate(model.common)}
+    shared = spark.sparkContext.broadcast((tuple(model.states), numbers, own, np.log10(counted + 1), np.log10(model.ending_sizes)))
     key, found = free_name(documents.columns, "row_key"), free_name(documents.columns, "found")
 
     @F.arrow_udf("n_tokens long, n_known long, counted double, score double, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        states, common, sizes = shared.value
-        rows = []
-        for _, contents in _grouped(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
-            codes, lengths = classes_of(contents, common)
-            likelihood = Batch(codes, lengths).forward(States(*states))[0] / math.log(10)
-            within = np.add.reduceat(sizes[codes], np.cumsum(lengths) - lengths)
-            for words, of_classes, of_words in zip(contents, likelihood, within, strict=True):
-                known = [entry for w in words if (entry := common.get(w))]
-                added = sum(math.log10(n + 1) for _, n in known)
-                within_classes = sum(math.log10(n + 1) for code, n in known if code >= OWN) - of_words
-                rare = [_signed(xxhash.xxh64_intdigest(w, 42)) for w in words if w not in common]
-                rows.append((len(words), len(known), added, of_classes + within_classes, rare))
+        states, numbers, own, logs, sizes = shared.value
+        rows, codes = [], []
+        for text in text_bytes(texts):
+            words = [*spaced_words(text), END]
+            number = np.array([numbers.get(w, -1) for w in words])
+            rare = np.flatnonzero(number < 0).tolist()
+            classes = own[number]
+            classes[rare] = [ending_class(words[i]) for i in rare]
+            codes.append(classes.astype(np.int32))
+            within = logs[number][classes >= OWN].sum() - sizes[classes].sum()
+            rows.append((len(words), len(words) - len(rare), logs[number].sum(), within, [_signed(xxhash.xxh64_intdigest(words[i], 42)) for i in rare]))
+        if rows:
+            likelihood = Batch(np.concatenate(codes), np.array([len(c) for c in codes])).forward(States(*states))[0] / math.log(10)
+            rows = [(*row[:3], row[3] + of_classes, row[4]) for row, of_classes in zip(rows, likelihood, strict=True)]
         types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
         columns = zip(*rows, strict=True) if rows else [()] * len(types)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
@@ -284,8 +309,8 @@ def score_likelihood(documents: DataFrame, model: LanguageModel, *, text: str =
 
     # Written once, so that both uses below see the same rows under the same keys.
     folder = new_run_dir(spark, "likelihood")
-    others = [c for c in documents.columns if c.lower() not in ("n_tokens", "n_known", "base_score", "score")]
-    documents.select(F.struct(*map(quoted, others)).alias("row"), F.monotonically_increasing_id().alias(key),
+    others = [c for c in keep or documents.columns if c.lower() not in ("n_tokens", "n_known", "base_score", "score")]
+    small_batches(documents, rows=10_000).select(F.struct(*map(quoted, others)).alias("row"), F.monotonically_increasing_id().alias(key),
                      scored(F.col(quoted(text))).alias(found)).write.parquet(f"{folder}/scored.parquet")
     rows = spark.read.parquet(f"{folder}/scored.parquet").select("row", key, f"{found}.*")
     rare = rows.select(key, F.explode("rare").alias("key")).join(model.counts, "key", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCH_ROWS = 1_000
+BATCH_BYTES = 16 << 20
 
 # Bytes of UTF-8 text as words of a-z, 0-9 and every non-ASCII character: A-Z in lower case, the rest a blank.
 _WORD_BYTES = bytes(
@@ -31,15 +32,16 @@ def spaced_words(text: bytes, *, lower: bool = True) -> list[bytes]:
     return (text.translate(_LOWER) if lower else text).split()
 
 
-def small_batches(frame: DataFrame) -> DataFrame:
-    """The same frame, once its session hands Python workers at most ``BATCH_ROWS`` texts at a time.
+def small_batches(frame: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
+    """The same frame, once its session hands Python workers at most ``rows`` texts and about ``BATCH_BYTES`` at a time.
 
-    Texts can be long, and Spark's own limit counts rows only. A lower setting stays.
+    Texts can be long, and Spark's own limits are wide. Lower settings stay, and these stay in the session.
     """
     settings = frame.sparkSession.conf
-    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(settings.get(rows)) <= BATCH_ROWS:
-        settings.set(rows, str(BATCH_ROWS))
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", BATCH_BYTES)):
+        name = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(settings.get(name).rstrip("bB")) <= most:
+            settings.set(name, str(most))
     return frame
 
 

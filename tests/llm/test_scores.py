@@ -152,10 +152,36 @@ def test_first_guess_does_not_depend_on_the_order_of_rows(spark):
     assert chosen[0] == chosen[1] and len(set(chosen[0])) == 20
 
 
-def test_passes_go_on_until_the_likelihood_stops_rising(monkeypatch):
-    values = iter([-100.0, -90.0, -85.0, -84.0, -84.0, -10.0])
-    monkeypatch.setattr(lm, "baum_welch_pass", lambda texts, common, states: (states + 1, next(values)))
-    assert lm.fit_states(None, {}, 0) == 4
+def test_sweeps_over_slices_fit_as_well_as_many_passes_over_all_texts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lm, "STRETCH", 50)  # some texts are longer
+    texts = [prose(i, 20 + i % 60, [f"{w}{i % 3}" for w in "ane bor cil dun eth fal".split()]) for i in range(300)]
+    split = [[*t.lower().encode().split(), lm.END] for t in texts]
+    common = {w: (i, 1) for i, w in enumerate(sorted({w for t in split for w in t}))}
+    codes, lengths = lm.classes_of(split, {w: (c % lm.OWN, n) for w, (c, n) in common.items()})
+    first = lm.first_guess(codes[:lengths[:20].sum()], lengths[:20], rounds=2)
+    stored = lm.store_classes(documents(spark, texts).select("text"), {w: (c % lm.OWN, n) for w, (c, n) in common.items()}, f"{scratch_dir}/classes")
+    swept = lm.fit_states(stored, first)
+    batch, passed = lm.Batch(codes, lengths), first
+    for _ in range(5):
+        passed = lm.reestimated(batch.expected_counts(passed))
+    likelihood = lambda states: batch.forward(states)[0].sum()
+    assert likelihood(swept) > likelihood(passed) - 0.002 * abs(likelihood(passed)) and likelihood(swept) > likelihood(first)
+
+
+def scores_by_hand(model, text):
+    """log10 of the sum over states of a text's probability, token by token, in plain Python."""
+    words = [*text.lower().encode().split(), lm.END]
+    rest = {r.key: r.n for r in model.counts.collect()}
+    weights, total = None, 0.0
+    for word in words:
+        code, n = model.common.get(word, (lm.ending_class(word), rest.get(lm._signed(lm.xxhash.xxh64_intdigest(word, 42)), 0)))
+        within = (n + 1) / model.ending_sizes[code] if code >= lm.OWN else 1.0
+        before = model.states.first if weights is None else [sum(weights[i] * model.states.moves[i][j] for i in range(lm.STATES)) for j in range(lm.STATES)]
+        weights = [float(b) * float(model.states.classes[code][j]) for j, b in enumerate(before)]
+        scale = sum(weights)
+        weights = [w / scale for w in weights]
+        total += math.log10(scale) + math.log10(within)
+    return total
 
 
 def test_word_scores_equal_plain_counts(spark, monkeypatch):
@@ -172,7 +198,8 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
             tokens = [*(row.text or "").lower().split(), None]
             assert row.n_tokens == len(tokens) and row.n_known == sum(t in counts for t in tokens)
             assert math.isclose(row.base_score, sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in tokens), rel_tol=1e-9)
-            assert row.score < 0
+            if row.doc_id % 16 == 0:
+                assert math.isclose(row.score, scores_by_hand(model, row.text or ""), rel_tol=1e-4)
         monkeypatch.undo()
 
 
