@@ -12,7 +12,7 @@ from coldtrace.llm.licenses import find_licenses
 from coldtrace.llm.near_duplicates import near_duplicate_groups
 from coldtrace.llm.personal_data import fit_personal_data, tag_personal_data
 from coldtrace.llm.phrases import mine_phrases
-from coldtrace.llm.pieces import decode_documents, encode_documents
+from coldtrace.llm.pieces import encode_documents
 from coldtrace.llm.quality_network import fit_quality_network, score_quality
 from coldtrace.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from coldtrace.llm.secrets import fit_secret_chain, tag_secrets
@@ -98,8 +98,7 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its very text."""
     encoded = encode_documents(read_table(spark, tables, "documents").select("doc_id", "text"))
-    return decode_documents(encoded).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.expr("decoded <=> text").alias("restored"))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
 
 
 def strong_phrases(spark: SparkSession, tables: str) -> DataFrame:

@@ -99,6 +99,7 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     share the fingerprint zero and are linked like any others. Documents without an
     id belong to groups but never name one: a group of such only has a null ``component_id``.
     ``component`` is one fingerprint of the group, as a long, and names every group.
+    Repeated rows all stay, in one group. Columns of these three names are replaced.
     """
     key = free_name(documents.columns, "simhash")
     checkpoint_root(documents.sparkSession)
@@ -108,8 +109,9 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     linked = first.join(reached, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select(F.col("simhash").alias("named"), "component_id", "component")
+    named = free_name([*documents.columns, key], "named")
+    names = linked.join(smallest, "component").select(F.col("simhash").alias(named), "component_id", "component")
     rest = [c for c in hashed.columns if c.lower() not in ("fingerprint", "component_id", "component")]
-    return (hashed.select(*map(quoted, rest)).join(named, F.col(quoted(key)) == F.col("named"), "left")
+    return (hashed.select(*map(quoted, rest)).join(names, F.col(quoted(key)) == F.col(quoted(named)), "left")
             .withColumn("fingerprint", F.lower(F.lpad(F.hex(F.col(quoted(key))), 16, "0")))
-            .drop(key, "named"))
+            .drop(key, named))

@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from coldtrace.llm.text import free_name, quoted, small_batches, with_fields
 SPACE = "▁"
 MARK = "\udc81"  # stands for a literal SPACE character while encoding; no valid text has it
 CHUNK = 32_768  # characters; longer texts are cut
-CACHED_WORDS = 200_000
+CACHE_BYTES = 24 << 20  # of words that a worker keeps encoded
+CACHED_PAIRS = 50_000
 
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 _START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
@@ -54,6 +56,7 @@ class Coder:
         self.longest = max(map(len, self.ids))
         self.first_byte = self.library.piece_to_id("<0x00>")
         self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.held = 0  # bytes of these, about
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def prepared(self, text: str) -> str:
@@ -76,22 +79,38 @@ class Coder:
             for word in own:
                 self.words[word] = array("i", [i for piece in self.merge(word) for i in self.piece_ids(piece)]).tobytes()
         ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-        if len(self.words) > CACHED_WORDS:  # those seen first are the frequent ones
-            for word in new:
-                del self.words[word]
+        self.held += sum(150 + 2 * len(w) + len(self.words[w]) for w in new)
+        if self.held > CACHE_BYTES:  # those seen first are the frequent ones
+            self.held -= sum(150 + 2 * len(w) + len(self.words.pop(w)) for w in new)
         return ids
 
     def merge(self, text: str) -> list[str]:
-        """Byte-pair encoding of a short text: joins the best neighbours as long as their union is a piece."""
-        parts = list(text)
-        score = lambda i: self.library.get_score(self.ids[parts[i] + parts[i + 1]])
-        while joinable := [i for i in range(len(parts) - 1) if parts[i] + parts[i + 1] in self.ids]:
-            at = max(joinable, key=lambda i: (score(i), -i))
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Byte-pair encoding: joins the best neighbours, the leftmost of equals, as long as their union is a piece."""
+        parts, after, before = list(text), list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        joinable: list[tuple[float, int, str]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < len(parts) and (union := parts[at] + parts[after[at]]) in self.ids:
+                heappush(joinable, (-self.library.get_score(self.ids[union]), at, union))
+
+        for at in range(len(parts)):
+            offer(at)
+        while joinable:
+            _, at, union = heappop(joinable)
+            if not parts[at] or after[at] >= len(parts) or parts[at] + parts[after[at]] != union:
+                continue  # one of the two has been joined since
+            gone = after[at]
+            parts[at], parts[gone], after[at] = union, "", after[gone]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            offer(before[at])
+            offer(at)
+        return [p for p in parts if p]
 
     def stays(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces are what their union is encoded as."""
+        if len(self.pairs) > CACHED_PAIRS:
+            self.pairs.clear()
         if (left, right) not in self.pairs:
             self.pairs[left, right] = self.merge(left + right) == [p for p in (left, right) if p]
         return self.pairs[left, right]
@@ -183,18 +202,24 @@ _state = lambda row: (row["reach"], row["piece"].decode("utf-8", "surrogatepass"
 def encode_documents(documents: DataFrame, *, text: str = "text", model: str | None = None, chunk: int = CHUNK) -> DataFrame:
     """Add ``pieces``, the ids of each whole text, exactly as the model's own library encodes it.
 
-    Texts of more than ``chunk`` characters are cut, and their chunks spread over all
-    tasks. A literal U+2581, which the library takes for a blank, is kept as bytes. A null
-    text has null pieces, an empty one has none. A column of that name is replaced.
+    Also adds ``restored``: whether decoding these ids gives the text again. Texts of more than ``chunk``
+    characters are cut, and their chunks spread over all tasks. A literal U+2581, which the library takes for a
+    blank, is kept as bytes. A null text has null pieces, which stand for it; an empty one has none.
+    Repeated rows are each encoded. Columns of these names are replaced.
     """
     shared = _model(documents, model)
 
-    @F.arrow_udf("array<int>")
+    # Encoded and decoded in one step: two would keep two workers with a model each for every core.
+    @F.arrow_udf("pieces array<int>, restored boolean")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(shared.value)
         for texts in batches:
-            yield pa.array([None if t is None else coder.encode_words(coder.prepared(t)) if t else np.array([], np.int32)
-                            for t in texts.to_pylist()], pa.list_(pa.int32()))
+            encoded, restored = [], []
+            for t in texts:
+                t = t.as_py()
+                encoded.append(None if t is None else coder.encode_words(coder.prepared(t)) if t else np.array([], np.int32))
+                restored.append(t is None or coder.library.decode(encoded[-1].tolist()) == t)
+            yield pa.StructArray.from_arrays([pa.array(encoded, pa.list_(pa.int32())), pa.array(restored)], ["pieces", "restored"])
 
     @F.arrow_udf("array<struct<begin:int,end:int,part:binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -242,9 +267,11 @@ def encode_documents(documents: DataFrame, *, text: str = "text", model: str | N
     traced = chunks.join(cuts, ["id", "number"]).select("id", "number", trace("part", "begin", "end", "cut.entry", "cut.leave").alias("ids"))
     joined = traced.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("number", "ids"))).alias("all")).select(
         F.col("id").alias(key), F.flatten(F.transform("all", lambda c: c["ids"])).alias(ids))
-    rest = [quoted(c) for c in documents.columns if c.lower() != "pieces"]
-    return documents.where(~giant).select(*rest, whole(content).alias("pieces")).union(
-        giants.join(joined, key).select(*rest, F.col(ids).alias("pieces")))
+    rest = [c for c in documents.columns if c.lower() not in ("pieces", "restored")]
+    short = with_fields(documents.where(~giant), whole(content), ("pieces", "restored"))
+    back = free_name([*documents.columns, key, ids], "back")
+    long = decode_documents(giants.join(joined, key), pieces=ids, text=back, model=model)
+    return short.union(long.select(*map(quoted, rest), F.col(quoted(ids)).alias("pieces"), (F.col(quoted(back)) == content).alias("restored")))
 
 
 def decode_documents(encoded: DataFrame, *, pieces: str = "pieces", text: str = "decoded", model: str | None = None) -> DataFrame:

@@ -15,7 +15,6 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -350,17 +349,19 @@ def undecided(chain: Chain, scores: np.ndarray, given: np.ndarray) -> np.ndarray
     return given | (reach + moves[BEGIN:, OUTSIDE].max() > 0)
 
 
-@lru_cache(maxsize=4)
-def _sums(weights: bytes) -> tuple[np.ndarray, np.ndarray]:
-    features = np.zeros((30, 3))
-    features[:len(FEATURES)] = np.frombuffer(weights).reshape(-1, 3)
-    set_bits = (np.arange(1 << 15)[:, None] >> np.arange(15) & 1).astype(float)
-    return set_bits @ features[:15], set_bits @ features[15:]
+_TABLES: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}  # of the chain last used; a plain value, so workers get it without this package
 
 
 def chain_tables(chain: Chain) -> tuple[np.ndarray, np.ndarray]:
     """Summed weights for every choice of the first 15 features, and of the others."""
-    return _sums(np.ascontiguousarray(chain.features, float).tobytes())
+    weights = np.ascontiguousarray(chain.features, float).tobytes()
+    if weights not in _TABLES:
+        features = np.zeros((30, 3))
+        features[:len(FEATURES)] = chain.features
+        set_bits = (np.arange(1 << 15)[:, None] >> np.arange(15) & 1).astype(float)
+        _TABLES.clear()
+        _TABLES[weights] = set_bits @ features[:15], set_bits @ features[15:]
+    return _TABLES[weights]
 
 
 def secrets_of(chain: Chain, texts: list[str]) -> list[list[Span]]:
@@ -437,7 +438,7 @@ def tag_secrets(documents: DataFrame, chain: Chain, *, text: str = "text", mask:
 
     With ``mask``, the text column has it in place of every credential found; names
     such as ``password =`` stay. A column of that name is replaced. A null text has no
-    secrets and stays null.
+    secrets and stays null. Repeated rows are each tagged.
     """
     weights = tuple(chain)
     small_batches(documents)

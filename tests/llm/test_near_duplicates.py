@@ -77,3 +77,9 @@ def test_near_duplicates_take_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id in (1, 2, 3, 4)) == [(1, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
     assert [r.component_id for r in rows if r.doc_id is None] == [None] and len(rows) == 8
     assert near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_columns_may_be_named_like_those_used_inside(spark):
+    rows = spark.createDataFrame([(1, "one two three", "a", 5), (2, "one two three", "b", 6)], "doc_id long, text string, named string, simhash long")
+    found = near_duplicate_groups(rows).orderBy("doc_id").collect()
+    assert [(r.component_id, r["named"], r.simhash) for r in found] == [(1, "a", 5), (1, "b", 6)]
