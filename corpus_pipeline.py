@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.llm.decontamination import find_benchmark_text
 from coldtrace.llm.near_duplicates import near_duplicate_groups
-from coldtrace.llm.pieces import decode_documents, encode_documents
+from coldtrace.llm.pieces import encode_documents
 from coldtrace.llm.secrets import fit_secret_chain, tag_secrets
 from coldtrace.llm.toxicity import fit_toxicity, score_toxicity
 from coldtrace.session import new_run_dir
@@ -46,8 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    decoded = decode_documents(encode_documents(docs))
-    return decoded.select("doc_id", "lang", "source", "pieces", F.expr("decoded <=> text").alias("restored"))
+    return encode_documents(docs).select("doc_id", "lang", "source", "pieces", "restored")
 
 
 STAGES = [
