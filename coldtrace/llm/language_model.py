@@ -37,7 +37,7 @@ OWN = 8_192  # of these, words that are a class of their own
 ENDINGS = 2_048  # classes of the other words, by their last three bytes
 CLASSES = OWN + ENDINGS
 SLICES, SWEEPS = 8, 2
-STRETCH = 2_048  # tokens; in training, longer texts are read in stretches of this length
+STRETCH = 512  # tokens; in training, longer texts are read in stretches of this length
 BATCH_TOKENS = 1_000_000
 
 
@@ -182,8 +182,8 @@ def store_classes(texts: DataFrame, common: dict[bytes, tuple[int, int]], path:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["slice", "classes"])
 
     part = F.pmod(F.xxhash64("text"), F.lit(SLICES)).cast("int").alias("slice")
-    texts.select(part, "text").mapInArrow(coded, "slice int, classes binary").write.parquet(path)
-    return texts.sparkSession.read.schema("slice int, classes binary").parquet(path)
+    texts.select(part, "text").mapInArrow(coded, "slice int, classes binary").write.partitionBy("slice").parquet(path)
+    return texts.sparkSession.read.schema("classes binary, slice int").parquet(path)
 
 
 def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
