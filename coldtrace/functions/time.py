@@ -62,14 +62,15 @@ def rfc3339_or_epoch_time(c: Column | str) -> Column:
     return F.when(col.rlike(_DIGITS), epoch_to_time(col.try_cast("long"))).otherwise(rfc3339_time(col))
 
 
-def position_order(c: Column | str) -> Column:
+def position_order(c: Column | str, micros: Column | str) -> Column:
     """A value that sorts position-log times, whatever their size; null if unreadable.
 
     Epoch seconds can have more digits than any number type or timestamp holds,
     so whole seconds are compared by their count of digits, then by the digits.
+    ``micros`` is the column of ``rfc3339_time(c)`` in microseconds; it is used
+    several times, so a projection of its own keeps the text from being parsed again.
     """
-    col = _col(c)
-    micros = F.unix_micros(rfc3339_time(col))
+    col, micros = _col(c), _col(micros)
     second = F.lit(1_000_000)
 
     def order(digits: Column, rest: Column) -> Column:

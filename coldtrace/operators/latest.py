@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.functions import exact_flag, format_gps, position_order
+from coldtrace.functions.time import rfc3339_time
 from coldtrace.operators.copies import repeat_rows
 
 MARKER_ALERT, MARKER_OK = "red", "green"
@@ -26,12 +27,20 @@ def latest_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
     ordered = df.withColumn("_order", order)
     best = ordered.groupBy(F.col(key).alias("_key")).agg(F.max("_order").alias("_best"))
     latest = F.col(key).eqNullSafe(F.col("_key"))
-    return ordered.join(best, latest).where(F.col("_order") == F.col("_best")).drop("_order", "_key", "_best")
+    # Null-safe, as a plain comparison would first filter the rows by `order` and so work it out once more.
+    greatest = F.col("_best").isNotNull() & F.col("_order").eqNullSafe(F.col("_best"))
+    return ordered.join(best, latest & greatest).drop("_order", "_key", "_best")
+
+
+def with_position_order(locations: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``, which sorts positions by their time; null if that is unreadable."""
+    parsed = locations.withColumn("_micros", F.unix_micros(rfc3339_time("timestamp")))
+    return parsed.withColumn(name, position_order("timestamp", "_micros")).drop("_micros")
 
 
 def latest_positions(locations: DataFrame) -> DataFrame:
     """Each truck's position rows at its greatest readable time (epoch digits or RFC 3339)."""
-    return latest_rows(locations, "device_id", position_order("timestamp")).select(
+    return latest_rows(with_position_order(locations, "_time"), "device_id", F.col("_time")).select(
         "device_id", "latitude", "longitude", "timestamp")
 
 

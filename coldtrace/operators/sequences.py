@@ -47,12 +47,13 @@ def collapse_copies(samples: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def shock_latch(samples: DataFrame, period_ms: int = LATCH_PERIOD_MS, reset_ms: int = LATCH_RESET_MS,
-                chunk_ms: int = CHUNK_MS, keep: list[str] | None = None) -> DataFrame:
+                chunk_ms: int = CHUNK_MS, keep: list[str] | None = None, entering: DataFrame | None = None) -> DataFrame:
     """Adds is_shock and latched: set by a shock, cleared by a calm sample with
     ``uptime_ms % period_ms < reset_ms``, otherwise held; false at each boot.
 
     ``latched`` is the value after the sample. Extra columns in ``keep`` are
-    carried through. One output row per input row, copies included.
+    carried through. One output row per input row, copies included. ``entering``
+    (device_id, boot_no, latched) holds the value before these samples, where a boot has one.
     """
     keep = [c for c in (keep or []) if c not in _KEY]
     scored = samples.select(*_KEY, *keep, is_shock_expr().alias("is_shock"))
@@ -67,6 +68,9 @@ def shock_latch(samples: DataFrame, period_ms: int = LATCH_PERIOD_MS, reset_ms:
                           .alias("_last")))
     before = Window.partitionBy(*_BOOT).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_chunk.select(*_BOOT, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    if entering is not None:
+        before_all = entering.select(*_BOOT, F.col("latched").alias("_entering"))
+        carry = carry.join(before_all, _BOOT, "left").withColumn("_carry", F.coalesce("_carry", "_entering")).drop("_entering")
     within = (Window.partitionBy(*_BOOT, "_chunk").orderBy("uptime_ms")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     latched = (distinct.join(carry, [*_BOOT, "_chunk"], "left")
@@ -145,21 +149,26 @@ def _publish(interval_ms: int):
     return fn
 
 
-def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
+def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_ms: int = CHUNK_MS,
+             entering: DataFrame | None = None) -> DataFrame:
     """Samples a device publishes: greedy, one per ``interval_ms`` since the last one published.
 
     Per device and boot the last published uptime starts at 0; a sample is
     published when ``uptime_ms - last >= interval_ms``. Each sample (copies
     collapsed) is published at most once. Returns the published samples with
-    all their columns.
+    all their columns. ``entering`` (device_id, boot_no, uptime_ms) holds the sample
+    last published before these, where a boot has one.
 
     Only keys go through Python; the published ones are then looked up in ``samples``.
     """
     if interval_ms <= 0 or chunk_ms < interval_ms:
         raise ValueError("need 0 < interval_ms <= chunk_ms")
     # A sample below `interval_ms` is never published, so chunks before uptime 0 are left out.
-    keys = (samples.where(F.col("uptime_ms") >= 0).select(*_KEY).distinct()
-            .withColumn("_chunk", F.floor(F.col("uptime_ms") / F.lit(chunk_ms)).cast("long"))
+    keys = samples.where(F.col("uptime_ms") >= 0).select(*_KEY).distinct()
+    if entering is not None:
+        due = entering.select(*_BOOT, (F.col("uptime_ms") + interval_ms).alias("_due"))
+        keys = keys.join(due, _BOOT, "left").where(F.col("_due").isNull() | (F.col("uptime_ms") >= F.col("_due"))).drop("_due")
+    keys = (keys.withColumn("_chunk", F.floor(F.col("uptime_ms") / F.lit(chunk_ms)).cast("long"))
             .repartition(*_BOOT, "_chunk"))
     by_chunk = keys.groupBy(*_BOOT, "_chunk")
     first = by_chunk.applyInPandas(_summarise(interval_ms, chunk_ms), _SUMMARY).groupBy(*_BOOT).applyInPandas(_follow(interval_ms), _FIRST)

@@ -4,7 +4,8 @@ Each micro-batch is summarised (``coldtrace.operators.rollups``), merged into
 the summaries kept so far, and every view is finished from the merged
 summaries, so a refresh costs O(batch + state), not a scan of the history.
 The timeline view, which is every row, is appended one folder per batch id.
-Position views read the position log as it is at refresh time.
+Position views come from a snapshot of the latest positions, into which each
+refresh merges only the position files that are new since the last one.
 
 The summaries alternate between two slots: batch *k* reads slot (k - 1) mod 2
 and overwrites slot k mod 2, so a replayed batch rebuilds the same state from
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from coldtrace.operators import dashboard, latest, rollups
 from coldtrace.operators.views import stored_view_counts
-from coldtrace.schemas import TELEMETRY
+from coldtrace.schemas import LOCATION_LOG, TELEMETRY
 from coldtrace.session import new_run_dir
-from coldtrace.sources.tables import read_table
 from coldtrace.sinks.files import batch_folder, replace_table
 from coldtrace.streaming.common import run_to_end, start, table_stream
+from coldtrace.streaming.latest import current_snapshot, expand_snapshot, start_latest_positions
 
 
 def _slot(out_dir: str, batch_id: int) -> str:
@@ -45,11 +46,11 @@ def read_state(spark: SparkSession, slot: str) -> tuple[int, dict[str, DataFrame
                       for name in rollups.ROLLUPS}
 
 
-def write_views(spark: SparkSession, state: dict[str, DataFrame], locations: DataFrame, views_dir: str) -> None:
+def write_views(spark: SparkSession, state: dict[str, DataFrame], positions: DataFrame, views_dir: str) -> None:
     finished = rollups.views(state)
     readings = rollups.expand_latest_readings(state["latest_readings"])
-    # The position log is read once; the latest of the latest positions are the same.
-    positions = replace_table(latest.latest_positions(locations), f"{views_dir}/latest_positions")
+    # The latest of the latest positions are the same.
+    positions = replace_table(positions, f"{views_dir}/latest_positions")
     finished["gps_ticker"] = latest.gps_ticker(positions)
     finished["fleet_map"] = latest.fleet_map_from_readings(positions, readings)
     for name, view in finished.items():
@@ -78,7 +79,9 @@ def start_dashboard(telemetry: DataFrame, tables_dir: str, out_dir: str, trigger
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("overwrite").parquet(f"{slot}/_batch")
         _, state = read_state(spark, slot)
-        write_views(spark, state, read_table(spark, tables_dir, "location_log"), f"{out_dir}/views")
+        locations = table_stream(spark, tables_dir, "location_log", LOCATION_LOG)
+        run_to_end(start_latest_positions(locations, f"{out_dir}/positions"))
+        write_views(spark, state, expand_snapshot(current_snapshot(spark, f"{out_dir}/positions")), f"{out_dir}/views")
 
     writer = (telemetry.writeStream.foreachBatch(write)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))

@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.functions import position_order
 from coldtrace.operators.copies import repeat_rows
-from coldtrace.operators.latest import latest_rows
+from coldtrace.operators.latest import latest_rows, with_position_order
 from coldtrace.schemas import LOCATION_LOG
 from coldtrace.session import new_run_dir
 from coldtrace.sources.tables import read_or_empty
@@ -38,7 +37,7 @@ def _slot(root: str, batch_id: int) -> str:
 
 def merge_latest(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """The new snapshot: rows at each truck's greatest time over the previous snapshot and the batch."""
-    fresh = (batch.withColumn("_time", position_order("timestamp"))
+    fresh = (with_position_order(batch, "_time")
                   .where(F.col("_time").isNotNull())
                   .groupBy(*_ROW, "_time").agg(F.count(F.lit(1)).alias("_copies")))
     both = previous.drop("_batch").unionByName(fresh)

@@ -1,82 +1,58 @@
 """Shock latch and publish throttle on a stream of raw samples.
 
-Both keep one small state per (device_id, boot_no) in the checkpoint, the
-latch value or the last published uptime, through ``applyInPandasWithState``.
-Each micro-batch hands a key's new samples to one call, sorted there by
-uptime; a key's work per batch is bounded by the batch size, which
-``maxFilesPerTrigger`` on the source controls. Stream equals batch when each
-truck's samples arrive in ``(boot_no, uptime_ms)`` order, as devices send them.
+Each micro-batch goes through the batch operators, which cut boots into short
+chunks, so no task holds more than one chunk of a busy truck. What a batch
+leaves to the next is one row per truck: the latch, or the last sample sent, of
+its newest boot. Stream equals batch when each truck's samples arrive in
+``(boot_no, uptime_ms)`` order, as devices send them.
+
+These rows alternate between two slots: batch *k* reads slot (k - 1) mod 2 and
+overwrites slot k mod 2, so a batch that is replayed finds its predecessor's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from coldtrace.operators.scoring import is_shock_expr
-from coldtrace.operators.sequences import LATCH_PERIOD_MS, LATCH_RESET_MS, PUBLISH_INTERVAL_MS, greedy_run
+from coldtrace.operators.sequences import shock_latch, throttle
 from coldtrace.schemas import SAMPLES
 from coldtrace.session import new_run_dir
-from coldtrace.streaming.common import run_to_end, start, table_stream
-
-LATCH_OUTPUT = "device_id string, boot_no int, uptime_ms long, is_shock boolean, latched boolean"
-LATCH_STATE = "latched boolean"
-THROTTLE_OUTPUT = ("device_id string, boot_no int, uptime_ms long, temp_c double, humidity double, "
-                   "latitude double, longitude double")
-THROTTLE_STATE = "last_sent long"
-
-
-def latch_step(period_ms: int = LATCH_PERIOD_MS, reset_ms: int = LATCH_RESET_MS):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("uptime_ms", kind="stable")
-        start_value = bool(state.get[0]) if state.exists else False
-        shock = rows["is_shock"].to_numpy(dtype=bool)
-        calm_reset = (rows["uptime_ms"].to_numpy() % period_ms) < reset_ms
-        event = pd.Series(np.where(shock, 1.0, np.where(calm_reset, 0.0, np.nan)))
-        latched = event.ffill().fillna(1.0 if start_value else 0.0).astype(bool).to_numpy()
-        if len(latched):
-            state.update((bool(latched[-1]),))
-        yield pd.DataFrame({"device_id": rows["device_id"].to_numpy(), "boot_no": rows["boot_no"].to_numpy(),
-                            "uptime_ms": rows["uptime_ms"].to_numpy(), "is_shock": shock, "latched": latched})
-    return step
-
-
-def throttle_step(interval_ms: int = PUBLISH_INTERVAL_MS):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = (pd.concat(list(batches), ignore_index=True)
-                  .sort_values("uptime_ms", kind="stable")
-                  .drop_duplicates("uptime_ms", keep="first")
-                  .reset_index(drop=True))
-        last = int(state.get[0]) if state.exists else 0
-        u = rows["uptime_ms"].to_numpy(dtype=np.int64)
-        first = int(np.searchsorted(u, last + interval_ms, side="left"))
-        if first < len(u):
-            picked = greedy_run(u, first, interval_ms)
-            state.update((int(u[picked[-1]]),))
-            yield rows.iloc[picked][["device_id", "boot_no", "uptime_ms", "temp_c", "humidity",
-                                      "latitude", "longitude"]]
-    return step
+from coldtrace.sinks.files import replace_table
+from coldtrace.streaming.common import batch_folder, read_batches, run_to_end, start, table_stream
+
+_KEY = ("device_id", "boot_no", "uptime_ms")
+LATCHED = StructType([*(SAMPLES[c] for c in _KEY), StructField("is_shock", BooleanType()), StructField("latched", BooleanType())])
+PUBLISHED = StructType([SAMPLES[c] for c in (*_KEY, "temp_c", "humidity", "latitude", "longitude")])
+
+
+def _start_ordered(samples: DataFrame, out_dir: str, name: str, schema: StructType, state: list[str],
+                   operator: Callable[[DataFrame, DataFrame], DataFrame], trigger: str | None):
+    """Store ``operator(batch, state so far)`` per batch; the state is the ``state`` columns of each truck's newest result row."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = StructType([schema["device_id"], *(schema[c] for c in state)])
+        slot = lambda number: f"{out_dir}/state/slot={number % 2}"
+        entering = spark.read.schema(kept).parquet(slot(batch_id - 1)) if batch_id else spark.createDataFrame([], kept)
+        replace_table(operator(batch, entering).select(*schema.names), batch_folder(f"{out_dir}/{name}", batch_id))
+        done = spark.read.schema(schema).parquet(batch_folder(f"{out_dir}/{name}", batch_id))
+        newest = entering.union(done.select(*kept.names)).groupBy("device_id").agg(F.max(F.struct(*state)).alias("newest"))
+        replace_table(newest.select("device_id", "newest.*"), slot(batch_id))
+
+    return start(samples.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint"), trigger)
 
 
 def start_shock_latch(samples: DataFrame, out_dir: str, trigger: str | None = None):
-    scored = samples.select("device_id", "boot_no", "uptime_ms", is_shock_expr().alias("is_shock"))
-    latched = scored.groupBy("device_id", "boot_no").applyInPandasWithState(
-        latch_step(), LATCH_OUTPUT, LATCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (latched.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out_dir}/latched").option("checkpointLocation", f"{out_dir}/checkpoint"))
-    return start(writer, trigger)
+    return _start_ordered(samples, out_dir, "latched", LATCHED, ["boot_no", "uptime_ms", "latched"],
+                          lambda batch, entering: shock_latch(batch, entering=entering), trigger)
 
 
 def start_throttle(samples: DataFrame, out_dir: str, trigger: str | None = None):
-    sent = samples.groupBy("device_id", "boot_no").applyInPandasWithState(
-        throttle_step(), THROTTLE_OUTPUT, THROTTLE_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (sent.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out_dir}/published").option("checkpointLocation", f"{out_dir}/checkpoint"))
-    return start(writer, trigger)
+    return _start_ordered(samples, out_dir, "published", PUBLISHED, ["boot_no", "uptime_ms"],
+                          lambda batch, entering: throttle(batch, entering=entering), trigger)
 
 
 def stream_shock_latch(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -88,7 +64,7 @@ def stream_shock_latch(spark: SparkSession, tables_dir: str, out_dir: str | None
     if trigger:
         return query
     run_to_end(query)
-    return spark.read.parquet(f"{target}/latched")
+    return read_batches(spark, f"{target}/latched", LATCHED)
 
 
 def stream_throttle_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -100,5 +76,4 @@ def stream_throttle_readings(spark: SparkSession, tables_dir: str, out_dir: str
     if trigger:
         return query
     run_to_end(query)
-    return spark.read.parquet(f"{target}/published")
-
+    return read_batches(spark, f"{target}/published", PUBLISHED)

@@ -111,7 +111,7 @@ def test_stream_shock_latch_equals_batch(spark, data_root, tmp):
                               order=["boot_no", "uptime_ms"])
     samples = read_table(spark, os.path.join(data_root, "odd"), "samples")
     want = sequences.shock_latch(samples).select("device_id", "boot_no", "uptime_ms", "is_shock", "latched")
-    assert_same_rows(spark.read.parquet(f"{out}/latched").toPandas(), want.toPandas())
+    assert_same_rows(read_batches(spark, f"{out}/latched", ordered.LATCHED).toPandas(), want.toPandas())
 
 
 def test_stream_throttle_equals_batch(spark, data_root, tmp):
@@ -120,7 +120,7 @@ def test_stream_throttle_equals_batch(spark, data_root, tmp):
     samples = read_table(spark, os.path.join(data_root, "odd"), "samples")
     want = sequences.throttle(samples).select("device_id", "boot_no", "uptime_ms", "temp_c", "humidity",
                                               "latitude", "longitude")
-    assert_same_rows(spark.read.parquet(f"{out}/published").toPandas(), want.toPandas())
+    assert_same_rows(read_batches(spark, f"{out}/published", ordered.PUBLISHED).toPandas(), want.toPandas())
 
 
 def test_stream_dashboard_views_equal_batch_views(spark, data_root, tmp):
