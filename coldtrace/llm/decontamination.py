@@ -27,8 +27,9 @@ FOUND = "n_words long, spans array<struct<first:long,last:long>>, items array<st
 
 # Windows of one length, prepared for search; plain tuples, which workers can read without this package:
 # length; words in a block; block -> words to jump;
-# last block of a window -> first word of the window -> (number of the item, place of the first word in it).
-Patterns = tuple[int, int, dict[tuple, int], dict[tuple, dict[bytes, list[tuple[int, int]]]]]
+# last block of a window -> first word of the window -> (number of the item, place of the first word in it);
+# such a place -> numbers of further items with the same window. Equal windows are stored once.
+Patterns = tuple[int, int, dict[tuple, int], dict[tuple, dict[bytes, list[tuple[int, int]]]], dict[tuple[int, int], set[int]]]
 
 
 def prepare(items: list[list[bytes]], window: int) -> list[Patterns]:
@@ -42,21 +43,27 @@ def prepare(items: list[list[bytes]], window: int) -> list[Patterns]:
         block = min(2, length)
         shifts: dict = {}
         buckets: dict = defaultdict(lambda: defaultdict(list))
+        known: dict = {}
+        further: dict = defaultdict(set)
         for number in numbers:
             words = items[number]
             for start in range(len(words) - length + 1):
                 for end in range(block, length + 1):
                     key = tuple(words[start + end - block:start + end])
                     shifts[key] = min(shifts.get(key, length), length - end)
-                buckets[tuple(words[start + length - block:start + length])][words[start]].append((number, start))
-        prepared.append((length, block, shifts, {k: dict(v) for k, v in buckets.items()}))
+                place = known.setdefault(tuple(words[start:start + length]), (number, start))
+                if place == (number, start):
+                    buckets[tuple(words[start + length - block:start + length])][words[start]].append(place)
+                elif place[0] != number:
+                    further[place].add(number)
+        prepared.append((length, block, shifts, {k: dict(v) for k, v in buckets.items()}, dict(further)))
     return prepared
 
 
 def search(words: list[bytes], items: list[list[bytes]], prepared: list[Patterns]) -> tuple[list, set[int]]:
     """Places (first and last word) where any window occurs, and the numbers of the items that have one."""
     places, found = [], set()
-    for length, block, shifts, buckets in prepared:
+    for length, block, shifts, buckets, further in prepared:
         longest_jump = length - block + 1
         at = length - 1
         while at < len(words):
@@ -67,13 +74,12 @@ def search(words: list[bytes], items: list[list[bytes]], prepared: list[Patterns
                 continue
             start = at - length + 1
             here = words[start:at + 1]
-            hit = False
             for number, first in buckets[key].get(here[0], ()):
                 if items[number][first:first + length] == here:
                     found.add(number)
-                    hit = True
-            if hit:
-                places.append((start, at))
+                    found.update(further.get((number, first), ()))
+                    places.append((start, at))
+                    break
             at += 1
     return places, found
 

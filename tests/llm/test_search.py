@@ -1,7 +1,7 @@
 import random
 import re
 
-from coldtrace.llm.decontamination import find_benchmark_text
+from coldtrace.llm.decontamination import find_benchmark_text, prepare, search
 from coldtrace.llm.licenses import PHRASES, find_licenses
 from tests.llm.rows import DOCUMENTS, documents, odd_documents
 
@@ -76,3 +76,25 @@ def test_licence_search_takes_odd_rows(spark):
     found = find_licenses(odd_documents(spark))
     assert sorted((r.doc_id or 0, r.n_words) for r in found.collect()) == [(0, 3), (1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (5, 80_000), (6, 4)]
     assert find_licenses(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_repetitive_items_are_found_like_by_comparing_every_place():
+    # Made-up texts of two words, so that items share and repeat their windows.
+    draw = random.Random(1)
+    text = lambda most: [draw.choice([b"a", b"b"]) for _ in range(draw.randrange(most))]
+    for _ in range(1000):
+        items, words, window = [text(12) for _ in range(draw.randrange(1, 6))], text(30), draw.randrange(1, 6)
+        places, found = set(), set()
+        for number, item in enumerate(items):
+            length = min(window, len(item))
+            wanted = {tuple(item[i:i + length]) for i in range(len(item) - length + 1)} if length else set()
+            here = {(i, i + length - 1) for i in range(len(words) - length + 1) if tuple(words[i:i + length]) in wanted}
+            places |= here
+            found |= {number} if here else set()
+        got, numbers = search(words, items, prepare(items, window))
+        assert sorted(got) == sorted(places) and numbers == found
+
+
+def test_equal_windows_are_stored_once():
+    (_, _, _, buckets, further), = prepare([[b"x"] * 3000, [b"x"] * 20], 10)
+    assert buckets == {(b"x", b"x"): {b"x": [(0, 0)]}} and further == {(0, 0): {1}}
