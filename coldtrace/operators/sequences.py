@@ -175,3 +175,22 @@ def throttle(samples: DataFrame, interval_ms: int = PUBLISH_INTERVAL_MS, chunk_m
     schema = T.StructType([keys.schema[c] for c in _KEY])
     published = by_chunk.cogroup(first.groupBy(*_BOOT, "_chunk")).applyInPandas(_publish(interval_ms), schema)
     return collapse_copies(samples.join(published, _KEY, "left_semi"), samples.columns).select(*samples.columns)
+
+
+def throttle_scattered(times: DataFrame, interval_ms: int, chunk_ms: int) -> DataFrame:
+    """The device, boot and uptime of what ``throttle`` publishes, for very many devices with few samples each.
+
+    Samples are joined to runs wherever less than ``interval_ms`` lies between neighbours. Of a
+    run shorter than that only the first sample is published, which takes no walk through
+    the samples; ``throttle`` follows the boots that have longer runs.
+    """
+    # A sample below `interval_ms` is never published. Samples in one span are less than the interval apart.
+    spans = (times.where(F.col("uptime_ms") >= interval_ms).groupBy(*_BOOT, F.floor(F.col("uptime_ms") / interval_ms).alias("_span"))
+             .agg(F.min("uptime_ms").alias("_first"), F.max("uptime_ms").alias("_last")))
+    in_order = Window.partitionBy(*_BOOT).orderBy("_span")
+    apart = F.col("_first") - F.lag("_last").over(in_order) >= interval_ms
+    runs = (spans.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_run", F.sum("_apart").over(in_order))
+            .groupBy(*_BOOT, "_run").agg(F.min("_first").alias("uptime_ms"), F.max("_last").alias("_last"))
+            .withColumn("_walk", F.max(F.col("_last") - F.col("uptime_ms") >= interval_ms).over(Window.partitionBy(*_BOOT))))
+    walked = times.join(runs.where("_walk").select(*_BOOT).distinct(), _BOOT, "left_semi").select(*_KEY)
+    return runs.where("NOT _walk").select(*_KEY).union(throttle(walked, interval_ms, chunk_ms))

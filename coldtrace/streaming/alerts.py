@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.text import TELEMETRY_TOPIC_PREFIX
 from coldtrace.operators.coverage import arrivals, merge_stretches, silences, stretches_of
-from coldtrace.operators.sequences import throttle
+from coldtrace.operators.sequences import throttle_scattered
 from coldtrace.schemas import MESSAGES, TELEMETRY
 from coldtrace.session import new_run_dir
 from coldtrace.sources.messages import read_messages
@@ -85,7 +85,9 @@ def start_messages_once(messages: DataFrame, out_dir: str, trigger: str | None =
         before = _kept(batch.sparkSession, out_dir, batch_id, PASSED_SCHEMA)
         # The throttle of a truck's readings, with messages for trucks and microseconds for milliseconds.
         times = before.union(rows.select("device_id", "uptime_ms")).withColumn("boot_no", F.lit(0))
-        passed = throttle(times, REDELIVERY_US + 1, _HOUR_US).select("device_id", "uptime_ms")
+        slot = f"{out_dir}/passed/slot={batch_id % 2}"
+        throttle_scattered(times, REDELIVERY_US + 1, _HOUR_US).select("device_id", "uptime_ms").write.mode("overwrite").parquet(slot)
+        passed = batch.sparkSession.read.schema(PASSED_SCHEMA).parquet(slot)
         recent = F.col("uptime_ms") >= times.agg(F.max("uptime_ms")).scalar() - REDELIVERY_US
         fresh = passed.join(before, ["device_id", "uptime_ms"], "left_anti")
         rows.join(fresh, ["device_id", "uptime_ms"], "left_semi").select(*MESSAGES.names).distinct().write.mode("overwrite").parquet(

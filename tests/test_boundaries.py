@@ -271,3 +271,14 @@ def test_colours_by_group(spark):
     assert status == {"a": "#E74C3C", "b": "#27AE60", "c": "#95A5A6"}
     mapped = {r["fleet"]: r["color"] for r in kpis.group_map_color(trucks, ["fleet"]).collect()}
     assert mapped == {"a": "#E74C3C", "b": "#F39C12", "c": "#27AE60"}
+
+
+def test_only_devices_with_long_runs_are_walked_through(spark, monkeypatch):
+    # Made-up samples: device d has a run that is longer than the interval, the 300 others have one or two samples.
+    rows = [(f"m{i}", 0, 5_000 * i + late) for i in range(1, 301) for late in (0, 900)[:1 + i % 2]] + [("d", 0, t) for t in range(2_000, 9_000, 300)]
+    samples = spark.createDataFrame(rows, "device_id string, boot_no int, uptime_ms long")
+    walked, follow = [], sequences.throttle
+    monkeypatch.setattr(sequences, "throttle", lambda times, *args: walked.append(times) or follow(times, *args))
+    found = sequences.throttle_scattered(samples, 1_000, 3_000)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, follow(samples, 1_000, 3_000).collect()))
+    assert {r.device_id for r in walked[0].collect()} == {"d"}
