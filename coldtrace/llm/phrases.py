@@ -29,8 +29,9 @@ BREAK = b"\xff"  # stands between pieces of text; UTF-8 never has this byte
 SCALE = 1_000_000  # the score of words that never stand apart
 MARK_BITS = 25  # a bitmap has two to this power of bits, 4 MB
 BUCKET_BITS = 15  # of which Spark puts so many in one value
-FLUSH_TOKENS = 2_000_000
+FLUSH_TOKENS = 1_000_000
 HELD_WORDS = 500_000
+BATCH_ROWS = 50_000
 
 # A-Z in lower case, a line feed where a piece of text ends, a blank for a tab.
 _PIECES = bytes(c + 32 if 65 <= c <= 90 else 10 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c for c in range(256))
@@ -138,13 +139,15 @@ def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[list[np.nda
     return [pairs >> 32, pairs & low, triples & low], n
 
 
-def _counted(words: Words, codes: np.ndarray, size: int, marks: list[np.ndarray]) -> pa.RecordBatch:
+def _counted(words: Words, codes: np.ndarray, size: int, marks: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The phrases of ``size`` words among some texts, spelled out a few at a time."""
     columns, n = _distinct(codes, _places(words, codes, size, marks), size)
-    texts = pa.array(words.texts, pa.binary())
-    parts = [texts.take(pa.array(c)) for c in columns]
-    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
-    langs = pa.array(words.langs, pa.string()).take(pa.array(columns[0]))
-    return pa.RecordBatch.from_arrays([langs, phrases.cast(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+    texts, langs = pa.array(words.texts, pa.binary()), pa.array(words.langs, pa.string())
+    for start in range(0, len(n), BATCH_ROWS):
+        rows = slice(start, start + BATCH_ROWS)
+        parts = [texts.take(pa.array(column[rows])) for column in columns]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
+        yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0][rows])), phrases.cast(pa.string()), pa.array(n[rows], pa.int64())], ["lang", "phrase", "n"])
 
 
 def count_phrases(texts: DataFrame, size: int, marks: list[np.ndarray] | None = None) -> DataFrame:
@@ -164,11 +167,11 @@ def count_phrases(texts: DataFrame, size: int, marks: list[np.ndarray] | None =
                 held += [np.array(codes, np.int32), np.zeros(1, np.int32)]
                 size_held += len(codes)
                 if size_held >= FLUSH_TOKENS:
-                    yield _counted(words, np.concatenate(held), size, shared.value)
+                    yield from _counted(words, np.concatenate(held), size, shared.value)
                     held, size_held = [], 0
                     words = Words() if len(words.texts) > HELD_WORDS else words
         if held:
-            yield _counted(words, np.concatenate(held), size, shared.value)
+            yield from _counted(words, np.concatenate(held), size, shared.value)
 
     return texts.mapInArrow(add_up, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

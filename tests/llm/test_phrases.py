@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from coldtrace.llm import phrases
 from coldtrace.llm.phrases import mine_phrases
 from tests.llm.rows import odd_documents
 
@@ -61,3 +63,14 @@ def test_odd_rows_and_empty_tables_are_mined(spark):
     rows = [(r.phrase, r.lang) for r in mine_phrases(odd, lang="score", least=2).collect()]
     assert rows and all(lang == "was here" for _, lang in rows)
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tasks_pass_phrases_on_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH_ROWS", 3)
+    words = phrases.Words()
+    codes = np.array([words.of("en")[w] for w in phrases.words_and_breaks(b"a b c d a b. e f g h a b")], np.int32)
+    every = np.full(1 << phrases.MARK_BITS - 3, 255, np.uint8)
+    batches = list(phrases._counted(words, codes, 2, [every]))
+    assert [b.num_rows for b in batches] == [3, 3, 2]
+    counts = {r["phrase"]: r["n"] for b in batches for r in b.to_pylist()}
+    assert counts == {"a b": 3, "b c": 1, "c d": 1, "d a": 1, "e f": 1, "f g": 1, "g h": 1, "h a": 1}
