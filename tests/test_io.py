@@ -164,3 +164,15 @@ def test_messages_with_unknown_topics_are_not_staged(spark):
             ("fleet/telemetry/", '{"device_id":"truck_02"}', None)]
     staged = bridge_rows(spark.createDataFrame(rows, MESSAGES)).collect()
     assert [r["device_id"] for r in staged] == ["truck_02"]
+
+
+def test_a_lake_batch_that_was_cut_short_is_replaced(spark, scratch_dir):
+    rows = spark.range(60).select((F.col("id") % 7).cast("string").alias("device_id"), *(F.lit(None).cast(TELEMETRY[c].dataType).alias(c) for c in STAGING_COLUMNS[1:]))
+    noted, older = os.path.join(scratch_dir, "noted"), os.path.join(scratch_dir, "older")
+    files.lake_layout(rows).withColumn("batch_id", F.lit(1)).write.partitionBy("device_id", "batch_id").parquet(older)
+    assert [files._first_attempt(spark, noted, 0), files._first_attempt(spark, noted, 0), files._first_attempt(spark, older, 1)] == [True, False, False]
+    for lake in (noted, older):
+        files.append_lake(rows.limit(20), lake, 1)  # stands for what a failed run has left
+        files.append_lake(rows, lake, 1)
+        files.append_lake(rows, lake, 2)
+        assert read_lake(spark, lake).count() == 120
