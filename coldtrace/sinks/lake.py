@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.schemas import STAGING_COLUMNS
 from coldtrace.session import apply_settings
-from coldtrace.sinks.files import MOVED_BY_TASKS
+from coldtrace.sinks.files import MANY_FOLDERS
 from coldtrace.sources.tables import read_lake
 
 TARGET_FILE_BYTES = 128 << 20
@@ -36,7 +36,7 @@ def compact_lake(spark, path: str, target: str, file_bytes: int = TARGET_FILE_BY
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.withColumn("_file", F.pmod("_row", "_files")).repartition(parts, "device_id", "_file")
      .select(*STAGING_COLUMNS, F.lit(COMPACTED).cast("long").alias("batch_id"))
-     .write.options(**MOVED_BY_TASKS).partitionBy("device_id", "batch_id").parquet(target))
+     .write.options(**MANY_FOLDERS).partitionBy("device_id", "batch_id").parquet(target))
     after = lake_files(read_lake(spark, target)).select(F.col("device_id").alias("_device"), F.col("files").alias("files_after"))
     return before.join(after, F.col("device_id").eqNullSafe(F.col("_device"))).select(
         "device_id", "row_count", F.col("files").alias("files_before"), "files_after")

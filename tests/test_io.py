@@ -176,3 +176,14 @@ def test_a_lake_batch_that_was_cut_short_is_replaced(spark, scratch_dir):
         files.append_lake(rows, lake, 1)
         files.append_lake(rows, lake, 2)
         assert read_lake(spark, lake).count() == 120
+
+
+def test_a_truck_in_the_lake_costs_one_file(spark, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    rows = spark.range(30).select((F.col("id") % 3).cast("string").alias("device_id"), *(F.lit(None).cast(TELEMETRY[c].dataType).alias(c) for c in STAGING_COLUMNS[1:]))
+    for batch_id in (0, 1, 1):  # the second batch is retried
+        files.append_lake(rows, lake, batch_id)
+    for truck in "012":
+        for batch_id in (0, 1):
+            (name,) = os.listdir(os.path.join(lake, f"device_id={truck}", f"batch_id={batch_id}"))
+            assert name.endswith(".parquet")
