@@ -23,7 +23,7 @@ def lake_truck_detail(spark: SparkSession, tables_dir: str, device_id: str = "tr
     """One truck's history for the drill-through page, read from its own folder of a lake of all telemetry."""
     path = f"{out_dir or new_run_dir(spark, 'lake')}/lake"
     append_lake(read_table(spark, tables_dir, "telemetry"), path, 0)
-    return dashboard.truck_detail(read_lake(spark, path), device_id)
+    return dashboard.truck_detail(read_lake(spark, path, device_id), device_id)
 
 
 def compact_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import functions as F
 
@@ -187,3 +188,18 @@ def test_a_truck_in_the_lake_costs_one_file(spark, scratch_dir):
         for batch_id in (0, 1):
             (name,) = os.listdir(os.path.join(lake, f"device_id={truck}", f"batch_id={batch_id}"))
             assert name.endswith(".parquet")
+
+
+def test_one_truck_is_read_from_its_own_folder(spark, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    # Made-up ids with every character that a folder name may have to spell otherwise.
+    ids = ["truck_01", "TRUCK_01", " truck_01", "007", "ü}", string.printable, "%7B", "\x01\x7f", None]
+    rows = spark.createDataFrame([(i,) for i in ids for _ in range(2)], "device_id string").select(
+        "device_id", *(F.lit(None).cast(TELEMETRY[c].dataType).alias(c) for c in STAGING_COLUMNS[1:]))
+    files.append_lake(rows, lake, 0)
+    for device_id in ids[:-1]:
+        truck = read_lake(spark, lake, device_id)
+        assert [r["device_id"] for r in truck.collect()] == [device_id] * 2
+        assert len(truck.inputFiles()) == 1
+    assert read_lake(spark, lake, "truck_02").count() == read_lake(spark, lake, "").count() == 0
+    assert read_lake(spark, lake).count() == 2 * len(ids)
