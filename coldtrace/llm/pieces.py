@@ -9,16 +9,15 @@ cross its end; the matrices are multiplied in order, which fixes the piece at ev
 cut; and every chunk is then traced back on its own.
 
 No piece continues over the start of a word, so between the first and the last word
-of a chunk there is one state only, and words in between are looked up or encoded
-one by one.
+of a chunk there is one state only. Whole words are encoded by the model's library,
+each different word of a batch of texts once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 
 import numpy as np
@@ -33,10 +32,9 @@ from coldtrace.llm.text import free_name, quoted, small_batches, with_fields
 SPACE = "▁"
 MARK = "\udc81"  # stands for a literal SPACE character while encoding; no valid text has it
 CHUNK = 32_768  # characters; longer texts are cut
-CACHE_BYTES = 24 << 20  # of words that a worker keeps encoded
+WORDS_AT_ONCE = 50_000  # whose ids are held as Python numbers
 CACHED_PAIRS = 50_000
 
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 _START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 
 # A state at a cut: how far the piece before it reaches beyond the cut, and the piece.
@@ -44,9 +42,11 @@ State = tuple[int, str]
 BEGIN: State = (0, "")
 Matrix = dict[State, set[State]]  # entries of 0; all others are minus infinity
 
+_IDS = pa.list_(pa.int32())
+
 
 class Coder:
-    """A piece model in a worker, with the words it has encoded."""
+    """A piece model in a worker."""
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -55,34 +55,49 @@ class Coder:
         self.ids = {self.library.id_to_piece(i): i for i in usable}
         self.longest = max(map(len, self.ids))
         self.first_byte = self.library.piece_to_id("<0x00>")
-        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self.held = 0  # bytes of these, about
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def prepared(self, text: str) -> str:
         return SPACE + text.replace(SPACE, MARK).replace(" ", SPACE)
 
+    def plain(self, prepared: str) -> str:
+        return prepared[1:].replace(SPACE, " ").replace(MARK, SPACE)
+
     def piece_ids(self, piece: str) -> list[int]:
         """A piece's id, or the ids of its bytes where it is a character that the model lacks."""
         known = self.ids.get(piece)
         return [known] if known is not None else [self.first_byte + b for b in piece.replace(MARK, SPACE).encode()]
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text, null for null. A word is encoded once however often these texts have it."""
+        known = pc.fill_null(texts.cast(pa.string()), "")
+        spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(known, ""), "", " "), known, "")
+        _, ends, content = spaced.buffers()
+        ends = np.frombuffer(ends, np.int32, len(spaced) + 1)
+        if not ends[-1]:
+            return pa.array([[] if t else None for t in texts.is_valid().to_pylist()], _IDS)
+        # Words begin where blanks begin, and with their text.
+        blank = np.frombuffer(content, np.uint8, ends[-1]) == ord(" ")
+        begins = np.append(True, blank[1:] & ~blank[:-1])
+        begins[ends[:-1][np.diff(ends) > 0]] = True
+        starts = np.append(np.flatnonzero(begins), ends[-1]).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content).dictionary_encode()
+        some = (words.dictionary[at:at + WORDS_AT_ONCE] for at in range(0, len(words.dictionary), WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self.word_ids(w.to_numpy(zero_copy_only=False)) for w in some]).take(words.indices)
+        text_ends = ids.offsets.to_numpy()[np.searchsorted(starts, ends)]
+        return pa.ListArray.from_arrays(pa.array(text_ends), ids.values, mask=texts.is_null())
+
+    def word_ids(self, words: Sequence[str]) -> pa.ListArray:
+        """Ids of single words, each given with the blanks before it."""
+        ids = self.library.encode([w[1:] for w in words], num_threads=1)
+        for number, word in enumerate(words):
+            if word == " " or SPACE in word:  # the library reads nothing, or a blank
+                ids[number] = [i for piece in self.merge(self.prepared(word[1:])) for i in self.piece_ids(piece)]
+        return pa.array(ids, _IDS)
+
     def encode_words(self, prepared: str) -> np.ndarray:
         """Ids of a stretch of whole words."""
-        words = _WORDS.findall(prepared)
-        new = list({w for w in words if w not in self.words})
-        if new:
-            own = [w for w in new if MARK in w or w == SPACE]  # the library would read a blank, or nothing
-            plain = [w for w in new if MARK not in w and w != SPACE]
-            for word, ids in zip(plain, self.library.encode([w[1:].replace(SPACE, " ") for w in plain], num_threads=1), strict=True):
-                self.words[word] = array("i", ids).tobytes()
-            for word in own:
-                self.words[word] = array("i", [i for piece in self.merge(word) for i in self.piece_ids(piece)]).tobytes()
-        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-        self.held += sum(150 + 2 * len(w) + len(self.words[w]) for w in new)
-        if self.held > CACHE_BYTES:  # those seen first are the frequent ones
-            self.held -= sum(150 + 2 * len(w) + len(self.words.pop(w)) for w in new)
-        return ids
+        return self.encode(pa.array([self.plain(prepared)])).values.to_numpy()
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair encoding: joins the best neighbours, the leftmost of equals, as long as their union is a piece."""
@@ -143,8 +158,8 @@ class Coder:
         after = exits(self.paths(text, starts[-1], "", end))
         return {s: after for s in entries if any(p == starts[0] for p, _ in self.paths(text, begin + s[0], s[1], starts[0]))}
 
-    def trace(self, text: str, begin: int, end: int, entry: State, leave: State) -> list[int]:
-        """Ids of the pieces that start in the chunk, given the states at both cuts."""
+    def trace(self, text: str, begin: int, end: int, entry: State, leave: State) -> tuple[list[int], str, list[int]]:
+        """What starts in the chunk, given the states at both cuts: ids of first pieces, the whole words after them, ids of last pieces."""
 
         def back(start: int, piece: str, goal: tuple[int, str] | int) -> list[int]:
             found = self.paths(text, start, piece, goal if isinstance(goal, int) else end)
@@ -157,11 +172,11 @@ class Coder:
 
         goal = (end + leave[0], leave[1])
         if begin + entry[0] >= end:
-            return []
+            return [], "", []
         starts = [m.start() for m in _START.finditer(text, begin, end)]
         if not starts:
-            return back(begin + entry[0], entry[1], goal)
-        return back(begin + entry[0], entry[1], starts[0]) + self.encode_words(text[starts[0]:starts[-1]]).tolist() + back(starts[-1], "", goal)
+            return back(begin + entry[0], entry[1], goal), "", []
+        return back(begin + entry[0], entry[1], starts[0]), self.plain(text[starts[0]:starts[-1]]), back(starts[-1], "", goal)
 
 
 def multiplied(first: Matrix, second: Matrix) -> Matrix:
@@ -192,6 +207,14 @@ def _model(frame: DataFrame, path: str | None):
         return small_batches(frame).sparkSession.sparkContext.broadcast(file.read())
 
 
+def _texts(library: sentencepiece.SentencePieceProcessor, encoded: pa.ListArray) -> pa.Array:
+    """The text that each list of ids stands for, null for null."""
+    numbers, ends = encoded.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(encoded), 0).to_numpy())
+    # One text's ids at a time: as Python numbers they take nine times their room.
+    texts = (library.decode(part.tolist()) for part in np.split(numbers, ends[:-1]))
+    return pa.array([text if known else None for text, known in zip(texts, encoded.is_valid().to_pylist(), strict=True)], pa.string())
+
+
 _MATRIX = "array<struct<reach:long,piece:binary,reached:array<struct<reach:long,piece:binary>>>>"
 _STATE = pa.struct([("reach", pa.int64()), ("piece", pa.binary())])
 _raw = lambda piece: piece.encode("utf-8", "surrogatepass")
@@ -214,12 +237,9 @@ def encode_documents(documents: DataFrame, *, text: str = "text", model: str | N
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = Coder(shared.value)
         for texts in batches:
-            encoded, restored = [], []
-            for t in texts:
-                t = t.as_py()
-                encoded.append(None if t is None else coder.encode_words(coder.prepared(t)) if t else np.array([], np.int32))
-                restored.append(t is None or coder.library.decode(encoded[-1].tolist()) == t)
-            yield pa.StructArray.from_arrays([pa.array(encoded, pa.list_(pa.int32())), pa.array(restored)], ["pieces", "restored"])
+            encoded = coder.encode(texts)
+            restored = pc.fill_null(pc.equal(_texts(coder.library, encoded), texts), True)
+            yield pa.StructArray.from_arrays([encoded, restored], ["pieces", "restored"])
 
     @F.arrow_udf("array<struct<begin:int,end:int,part:binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -248,8 +268,11 @@ def encode_documents(documents: DataFrame, *, text: str = "text", model: str | N
     def trace(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         coder = Coder(shared.value)
         for columns in batches:
-            yield pa.array([coder.trace(part.decode("utf-8", "surrogatepass"), begin, end, _state(entry), _state(leave))
-                            for part, begin, end, entry, leave in zip(*(c.to_pylist() for c in columns), strict=True)], pa.list_(pa.int32()))
+            found = [coder.trace(part.decode("utf-8", "surrogatepass"), begin, end, _state(entry), _state(leave))
+                     for part, begin, end, entry, leave in zip(*(c.to_pylist() for c in columns), strict=True)]
+            words = coder.encode(pa.array([words for _, words, _ in found], pa.string()))
+            yield pa.array([np.concatenate([np.array(first, np.int32), ids.values.to_numpy(), np.array(last, np.int32)])
+                            for (first, _, last), ids in zip(found, words, strict=True)], _IDS)
 
     content = F.col(quoted(text))
     key, ids = (free_name(documents.columns, n) for n in ("giant", "giant_ids"))
@@ -282,9 +305,6 @@ def decode_documents(encoded: DataFrame, *, pieces: str = "pieces", text: str =
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for ids in batches:
-            numbers, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
-            # One text's ids at a time: as Python numbers they take nine times their room.
-            texts = (library.decode(part.tolist()) for part in np.split(numbers, ends[:-1]))
-            yield pa.array([text if known else None for text, known in zip(texts, ids.is_valid().to_pylist(), strict=True)], pa.string())
+            yield _texts(library, ids)
 
     return with_fields(encoded, F.struct(decoded(F.col(quoted(pieces))).alias(text)), (text,))
